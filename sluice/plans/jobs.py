@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import series
-from sluice.schemas import FEEDS, RAW_SERIES, raw_table_name, staged_model_name
+from sluice.plans import checks, series, shop
+from sluice.schemas import (FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, RAW_SERIES,
+                            raw_table_name, staged_model_name)
 from sluice.sources.warehouse import scan_source
 
 
@@ -57,3 +58,103 @@ def raw_series_parse_errors(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Shop ---------------------------------------------------------------------
+
+def _shop_raw(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {
+        "raw_customers": scan_source(spark, "raw_customers", base).select(*RAW_CUSTOMERS.fieldNames()),
+        "raw_orders": scan_source(spark, "raw_orders", base).select(*RAW_ORDERS.fieldNames()),
+        "raw_payments": scan_source(spark, "raw_payments", base).select(*RAW_PAYMENTS.fieldNames()),
+    }
+
+
+def _shop_staged(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    raw = _shop_raw(spark, base)
+    return {
+        "stg_customers": shop.stg_customers(raw["raw_customers"]),
+        "stg_orders": shop.stg_orders(raw["raw_orders"]),
+        "stg_payments": shop.stg_payments(raw["raw_payments"]),
+    }
+
+
+def stg_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Staged customers."""
+    return _shop_staged(spark, base)["stg_customers"]
+
+
+def stg_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Staged orders."""
+    return _shop_staged(spark, base)["stg_orders"]
+
+
+def stg_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Staged payments in dollars."""
+    return _shop_staged(spark, base)["stg_payments"]
+
+
+def int_customer_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders enriched with their customer's names."""
+    m = _shop_staged(spark, base)
+    return shop.int_customer_orders(m["stg_orders"], m["stg_customers"])
+
+
+def _dim(spark: SparkSession, base: str, distinct: bool) -> DataFrame:
+    m = _shop_staged(spark, base)
+    orders = shop.int_customer_orders(m["stg_orders"], m["stg_customers"])
+    return shop.dim_customers(m["stg_customers"], orders, m["stg_payments"], distinct_orders=distinct)
+
+
+def dim_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customer dimension counting joined order rows."""
+    return _dim(spark, base, distinct=False)
+
+
+def dim_customers_distinct_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Customer dimension counting distinct orders."""
+    return _dim(spark, base, distinct=True)
+
+
+def shop_unique_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated identifiers in the staged shop models."""
+    return shop.unique_violations(_shop_staged(spark, base))
+
+
+def shop_accepted_value_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Statuses and payment methods outside their accepted lists."""
+    return shop.accepted_value_violations(_shop_staged(spark, base))
+
+
+def quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """All twelve declared column checks in one report."""
+    models = {staged_model_name(f): series.stage_series(_raw_series(spark, base, f)) for f in FEEDS}
+    models.update(_shop_staged(spark, base))
+    return checks.quality_report(models)
+
+
+def _order_feed(spark: SparkSession, base: str) -> DataFrame:
+    raw = scan_source(spark, "order_batches", base).select(*ORDER_BATCHES.fieldNames())
+    return shop.order_batches_as_staged(raw)
+
+
+def fct_orders_over_batches(spark: SparkSession, base: str) -> DataFrame:
+    """The order fact after applying every daily order batch in order."""
+    fact, _ = shop.fct_orders(_order_feed(spark, base))
+    return fact
+
+
+def new_orders_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per daily batch, the rows the order fact takes and process or skip."""
+    _, per_batch = shop.fct_orders(_order_feed(spark, base))
+    return per_batch
+
+
+def orders_snapshot_over_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 order history after every daily order batch."""
+    return shop.orders_snapshot(_order_feed(spark, base))
+
+
+def orders_snapshot_from_seed(spark: SparkSession, base: str) -> DataFrame:
+    """First run of the order history over the staged order seed."""
+    return shop.orders_snapshot(shop.single_batch(stg_orders(spark, base)))
