@@ -87,10 +87,33 @@ def check_failures(df: DataFrame, check: Check) -> DataFrame:
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Report of every check: ``model, column, check, failures, status``.
 
-    All checks form one plan, so ``collect`` runs them as one Spark job; only
-    the small report reaches the driver.
+    Not-null and accepted-values checks of one model share a single
+    aggregate, so each model is scanned once for them; each unique check is
+    one grouped count. All of it is one plan, and only the small report
+    reaches the driver.
     """
-    parts = [check_failures(tables[ch.model], ch) for ch in checks]
+    parts = []
+    by_model: dict[str, list[Check]] = {}
+    for ch in checks:
+        if ch.kind == "unique":
+            parts.append(check_failures(tables[ch.model], ch))
+        elif ch.kind in ("not_null", "accepted_values"):
+            by_model.setdefault(ch.model, []).append(ch)
+        else:
+            raise ValueError(f"unknown check {ch.kind!r}")
+    for model, model_checks in by_model.items():
+        aggs = []
+        for i, ch in enumerate(model_checks):
+            c = F.col(ch.column)
+            if ch.kind == "not_null":
+                aggs.append(F.count_if(c.isNull()).alias(f"f{i}"))
+            else:
+                aggs.append(F.count_distinct(F.when(~c.isin(list(ch.values)), c)).alias(f"f{i}"))
+        wide = tables[model].agg(*aggs)
+        rows = F.array(*[F.struct(F.lit(ch.model).alias("model"), F.lit(ch.column).alias("column"),
+                                  F.lit(ch.kind).alias("check"), F.col(f"f{i}").cast("bigint").alias("failures"))
+                         for i, ch in enumerate(model_checks)])
+        parts.append(wide.select(F.inline(rows)))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

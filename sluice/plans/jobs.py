@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import checks, series, shop
-from sluice.schemas import (FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, RAW_SERIES,
-                            raw_table_name, staged_model_name)
-from sluice.sources.warehouse import scan_source
+from sluice.plans import checks, crew, loads, series, shop
+from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
+                            RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
+from sluice.session import new_work_dir
+from sluice.sources import payloads
+from sluice.sources.warehouse import Warehouse, path_exists, scan_source
 
 
 def _raw_series(spark: SparkSession, base: str, feed: str) -> DataFrame:
@@ -158,3 +160,58 @@ def orders_snapshot_over_batches(spark: SparkSession, base: str) -> DataFrame:
 def orders_snapshot_from_seed(spark: SparkSession, base: str) -> DataFrame:
     """First run of the order history over the staged order seed."""
     return shop.orders_snapshot(shop.single_batch(stg_orders(spark, base)))
+
+
+# Landed series pages and loads -------------------------------------------
+
+def _series_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return scan_source(spark, "series_payloads", base).select(*SERIES_PAYLOADS.fieldNames())
+
+
+def unwrap_series_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Landed API pages as one row per series record, fields as text."""
+    return payloads.unwrap_series_payloads(_series_payloads(spark, base))
+
+
+def quarantine_series_records(spark: SparkSession, base: str) -> DataFrame:
+    """Unusable pages and invalid records, with the reason each is kept out."""
+    return payloads.quarantine_series_records(_series_payloads(spark, base))
+
+
+def empty_fetch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Records delivered per landed page, flagging empty and unusable fetches."""
+    return payloads.empty_fetch_report(_series_payloads(spark, base))
+
+
+def series_load_cursor(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed, the start date of the next API request."""
+    raws = {f: (_raw_series(spark, base, f) if path_exists(spark, f"{base}/{raw_table_name(f)}.parquet") else None)
+            for f in FEEDS}
+    return loads.cursor_table(spark, raws)
+
+
+def initial_series_load(spark: SparkSession, base: str) -> DataFrame:
+    """First run of every feed into a new, empty warehouse."""
+    wh = Warehouse(spark, new_work_dir(spark, "initial-series-load"))
+    return loads.load_series(wh, _series_payloads(spark, base))
+
+
+# Crew responses ---------------------------------------------------------
+
+def _crew_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return scan_source(spark, "crew_payloads", base).select(*CREW_PAYLOADS.fieldNames())
+
+
+def crew_roster_or_default(spark: SparkSession, base: str) -> DataFrame:
+    """Roster per crew response, with the default roster where a fetch failed."""
+    return crew.crew_roster_or_default(_crew_payloads(spark, base))
+
+
+def crew_count(spark: SparkSession, base: str) -> DataFrame:
+    """Reported head count and people listed per crew response."""
+    return crew.crew_count(_crew_payloads(spark, base))
+
+
+def crew_greetings(spark: SparkSession, base: str) -> DataFrame:
+    """One greeting sentence per person on the roster."""
+    return crew.crew_greetings(crew.crew_roster_or_default(_crew_payloads(spark, base)))
