@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import checks, crew, loads, series, shop
+from sluice.plans import checks, crew, loads, pipelines, series, shop
 from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
                             RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
 from sluice.session import new_work_dir
@@ -18,23 +18,23 @@ from sluice.sources import payloads
 from sluice.sources.warehouse import Warehouse, path_exists, scan_source
 
 
-def _raw_series(spark: SparkSession, base: str, feed: str) -> DataFrame:
+def raw_series_table(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return scan_source(spark, raw_table_name(feed), base).select(*RAW_SERIES.fieldNames())
 
 
 def stg_petroleum_consumption(spark: SparkSession, base: str) -> DataFrame:
     """Typed, deduplicated weekly product-supplied series."""
-    return series.stage_series(_raw_series(spark, base, "consumption"))
+    return series.stage_series(raw_series_table(spark, base, "consumption"))
 
 
 def stg_petroleum_import_export(spark: SparkSession, base: str) -> DataFrame:
     """Typed, deduplicated weekly import and export series."""
-    return series.stage_series(_raw_series(spark, base, "import_export"))
+    return series.stage_series(raw_series_table(spark, base, "import_export"))
 
 
 def stg_petroleum_input_utilization(spark: SparkSession, base: str) -> DataFrame:
     """Typed, deduplicated weekly refinery input and utilization series."""
-    return series.stage_series(_raw_series(spark, base, "input_utilization"))
+    return series.stage_series(raw_series_table(spark, base, "input_utilization"))
 
 
 def consumption_monthly_mart(spark: SparkSession, base: str) -> DataFrame:
@@ -49,13 +49,13 @@ def newest_consumption_page(spark: SparkSession, base: str) -> DataFrame:
 
 def staged_null_violations(spark: SparkSession, base: str) -> DataFrame:
     """Staged series rows failing the declared not-null checks."""
-    staged = {staged_model_name(f): series.stage_series(_raw_series(spark, base, f)) for f in FEEDS}
+    staged = {staged_model_name(f): series.stage_series(raw_series_table(spark, base, f)) for f in FEEDS}
     return series.series_null_violations(staged)
 
 
 def raw_series_parse_errors(spark: SparkSession, base: str) -> DataFrame:
     """Raw series rows whose period or value text would fail staging."""
-    parts = [series.raw_parse_errors(_raw_series(spark, base, f), f) for f in FEEDS]
+    parts = [series.raw_parse_errors(raw_series_table(spark, base, f), f) for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -130,7 +130,7 @@ def shop_accepted_value_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """All twelve declared column checks in one report."""
-    models = {staged_model_name(f): series.stage_series(_raw_series(spark, base, f)) for f in FEEDS}
+    models = {staged_model_name(f): series.stage_series(raw_series_table(spark, base, f)) for f in FEEDS}
     models.update(_shop_staged(spark, base))
     return checks.quality_report(models)
 
@@ -164,28 +164,28 @@ def orders_snapshot_from_seed(spark: SparkSession, base: str) -> DataFrame:
 
 # Landed series pages and loads -------------------------------------------
 
-def _series_payloads(spark: SparkSession, base: str) -> DataFrame:
+def series_payloads_table(spark: SparkSession, base: str) -> DataFrame:
     return scan_source(spark, "series_payloads", base).select(*SERIES_PAYLOADS.fieldNames())
 
 
 def unwrap_series_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Landed API pages as one row per series record, fields as text."""
-    return payloads.unwrap_series_payloads(_series_payloads(spark, base))
+    return payloads.unwrap_series_payloads(series_payloads_table(spark, base))
 
 
 def quarantine_series_records(spark: SparkSession, base: str) -> DataFrame:
     """Unusable pages and invalid records, with the reason each is kept out."""
-    return payloads.quarantine_series_records(_series_payloads(spark, base))
+    return payloads.quarantine_series_records(series_payloads_table(spark, base))
 
 
 def empty_fetch_report(spark: SparkSession, base: str) -> DataFrame:
     """Records delivered per landed page, flagging empty and unusable fetches."""
-    return payloads.empty_fetch_report(_series_payloads(spark, base))
+    return payloads.empty_fetch_report(series_payloads_table(spark, base))
 
 
 def series_load_cursor(spark: SparkSession, base: str) -> DataFrame:
     """Per feed, the start date of the next API request."""
-    raws = {f: (_raw_series(spark, base, f) if path_exists(spark, f"{base}/{raw_table_name(f)}.parquet") else None)
+    raws = {f: (raw_series_table(spark, base, f) if path_exists(spark, f"{base}/{raw_table_name(f)}.parquet") else None)
             for f in FEEDS}
     return loads.cursor_table(spark, raws)
 
@@ -193,7 +193,7 @@ def series_load_cursor(spark: SparkSession, base: str) -> DataFrame:
 def initial_series_load(spark: SparkSession, base: str) -> DataFrame:
     """First run of every feed into a new, empty warehouse."""
     wh = Warehouse(spark, new_work_dir(spark, "initial-series-load"))
-    return loads.load_series(wh, _series_payloads(spark, base))
+    return loads.load_series(wh, series_payloads_table(spark, base))
 
 
 # Crew responses ---------------------------------------------------------
@@ -215,3 +215,21 @@ def crew_count(spark: SparkSession, base: str) -> DataFrame:
 def crew_greetings(spark: SparkSession, base: str) -> DataFrame:
     """One greeting sentence per person on the roster."""
     return crew.crew_greetings(crew.crew_roster_or_default(_crew_payloads(spark, base)))
+
+
+# Whole shop runs --------------------------------------------------------
+
+def _seed_paths(base: str) -> dict[str, str]:
+    return {name: f"{base.rstrip('/')}/{name}.parquet" for name in pipelines.SEED_SCHEMAS}
+
+
+def build_shop_project(spark: SparkSession, base: str) -> DataFrame:
+    """Whole shop build from the seed tables into a new warehouse; returns the customer dimension."""
+    wh = Warehouse(spark, new_work_dir(spark, "shop-build"))
+    return pipelines.build_shop(wh, _seed_paths(base), format="parquet").frame
+
+
+def run_then_test_shop(spark: SparkSession, base: str) -> DataFrame:
+    """Models then checks over the already loaded seed tables; returns the customer dimension."""
+    wh = Warehouse(spark, new_work_dir(spark, "shop-run-then-test"))
+    return pipelines.run_then_test_shop(wh, _shop_raw(spark, base)).frame

@@ -73,21 +73,25 @@ def pending_pages(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     return payloads.join(done.select("fetch_id"), "fetch_id", "left_anti")
 
 
-def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | None = None) -> DataFrame:
+def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | None = None,
+                feeds: list[str] | None = None) -> DataFrame:
     """Append one run's new rows to the raw series tables and return them.
 
     Rows carry a ``feed`` column naming the raw table they went to. Raw
-    tables are created when missing.
+    tables are created when missing. ``feeds`` limits the run to some feeds;
+    only their routes' pages are read and logged as ingested.
     """
     spark = wh.spark
-    starts = starts or request_starts(wh)
-    pages = pending_pages(wh, payloads)
+    feeds = list(feeds or FEEDS)
+    starts = {f: s for f, s in (starts or request_starts(wh)).items() if f in feeds}
+    routes = [FEEDS[f]["route"] for f in feeds]
+    pages = pending_pages(wh, payloads.where(F.col("route").isin(routes)))
     rows = series_load_rows(pages, starts)
     batch_path = f"{wh.root}/raw/_batches/{uuid.uuid4().hex}"
     rows = rows.withColumn("_feed", F.col("feed"))
     rows.write.partitionBy("_feed").parquet(batch_path)
     batch = spark.read.schema(rows.schema).parquet(batch_path)
-    for feed in FEEDS:
+    for feed in feeds:
         part = batch.where(F.col("_feed") == feed).select(*SERIES_TEXT_COLUMNS, "loaded_at")
         wh.append(part, "raw", raw_table_name(feed))
     wh.append(pages.select("fetch_id").distinct().withColumn("load_batch", F.lit(batch_path)), "raw", INGEST_LOG)

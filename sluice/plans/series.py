@@ -190,14 +190,30 @@ STG_PETROLEUM_CONSUMPTION_SQL = staged_series_sql("raw_petroleum_consumption")
 STG_PETROLEUM_IMPORT_EXPORT_SQL = staged_series_sql("raw_petroleum_import_export")
 STG_PETROLEUM_INPUT_UTILIZATION_SQL = staged_series_sql("raw_petroleum_input_utilization")
 
-CONSUMPTION_MONTHLY_MART_SQL = f"""
+def monthly_mart_sql(staged_sql: str) -> str:
+    return f"""
 select cast(date_trunc('month', period_date) as date) as month, product_name,
        cast(sum(value) as decimal(38, 6)) as total_value, units
-from ({STG_PETROLEUM_CONSUMPTION_SQL}) s
+from ({staged_sql}) s
 where product_name not like '%Total%'
 group by all
 """
 
+
+def upsert_sql(target_sql: str, batch_sql: str, null_safe: bool) -> str:
+    eq = "is not distinct from" if null_safe else "="
+    return f"""
+with target as ({target_sql}), batch as ({batch_sql})
+select * from batch
+union all
+select * from target t where not exists (
+    select 1 from batch b
+    where b.month {eq} t.month and b.product_name {eq} t.product_name and b.units {eq} t.units)
+"""
+
+
+CONSUMPTION_MONTHLY_MART_SQL = monthly_mart_sql(STG_PETROLEUM_CONSUMPTION_SQL)
+
 NEWEST_CONSUMPTION_PAGE_SQL = f"""
 select cast(row_number() over (order by period_date desc nulls last, duoarea asc nulls last,
             product asc nulls last, process asc nulls last, series asc nulls last) as integer) as page_row, *

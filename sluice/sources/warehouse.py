@@ -1,7 +1,7 @@
 """Reading and writing warehouse tables.
 
 A warehouse is a folder of layers (``raw``, ``staging``, ``marts``,
-``snapshots``), each holding one folder per table, on any file system Spark
+``snapshots`` and ``audit`` for check reports), each holding one folder per table, on any file system Spark
 can reach. Raw tables are append-only load logs: each append adds files.
 Tables that a run replaces (marts, snapshots) are written as numbered
 versions: a new version is written beside the old ones and readers take the
@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-LAYERS = ("raw", "staging", "marts", "snapshots")
+LAYERS = ("raw", "staging", "marts", "snapshots", "audit")
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
