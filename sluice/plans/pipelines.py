@@ -54,15 +54,17 @@ def restage_series(wh: Warehouse, feed: str) -> DataFrame:
                          materialized="table", warehouse=wh)
 
 
-def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: str = "report") -> RunResult:
+def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: str = "report",
+                   null_safe: bool = False) -> RunResult:
     """One weekly run of a feed: append new records, restage, check, build the mart.
 
     New rows are the feed's valid landed records from its request start.
     Only consumption has a mart: the old mart is upserted with the mart over
-    the new staging by plain key equality, so a key with a NULL part never
-    matches and stays beside its new row. A run stopped after its append
-    and started again finds its pages already ingested and returns the same
-    rows.
+    the new staging. By default keys match by plain equality, so a key with a
+    NULL part never matches and stays beside its new row; with ``null_safe``
+    NULL parts match each other and a repeated run leaves the mart as it
+    was. A run stopped after its append and started again finds its pages
+    already ingested and appends nothing more.
     """
     loaded = load_series(wh, payloads, feeds=[feed])
     staged = restage_series(wh, feed)
@@ -72,7 +74,7 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
     if feed != "consumption":
         return RunResult(staged, report, loaded)
     old = wh.read("marts", MONTHLY_MART)
-    mart = series.upsert_monthly(old, series.monthly_mart(staged), null_safe=False)
+    mart = series.upsert_monthly(old, series.monthly_mart(staged), null_safe=null_safe)
     stored = publish_model(mart, MONTHLY_MART, layer="marts", materialized="table", warehouse=wh)
     return RunResult(stored, report, loaded)
 
@@ -136,6 +138,7 @@ def run_then_test_shop(wh: Warehouse, raw: dict[str, DataFrame]) -> RunResult:
     return RunResult(dim, report)
 
 
-def refresh_all_series(wh: Warehouse, payloads: DataFrame, on_failure: str = "report") -> dict[str, RunResult]:
+def refresh_all_series(wh: Warehouse, payloads: DataFrame, on_failure: str = "report",
+                       null_safe: bool = False) -> dict[str, RunResult]:
     """Every feed's weekly run over the same landed pages."""
-    return {feed: refresh_series(wh, feed, payloads, on_failure) for feed in FEEDS}
+    return {feed: refresh_series(wh, feed, payloads, on_failure, null_safe) for feed in FEEDS}
