@@ -80,6 +80,21 @@ def test_refresh_rerun_finds_pages_ingested_and_keeps_the_mart(spark, tmp_path):
     assert all(None in (r[0], r[1], r[3]) for r in grown.elements())
 
 
+def test_null_safe_rerun_leaves_the_mart_unchanged(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    wh = seeded(spark, tmp_path, folder, "consumption")
+    # A stored mart with a NULL-unit row, which only a NULL-safe match replaces.
+    old = jobs.consumption_monthly_mart(spark, folder)
+    null_row = old.limit(1).withColumn("units", F.lit(None).cast("string"))
+    wh.write_version(old.unionByName(null_row), "marts", pipelines.MONTHLY_MART)
+    pages = jobs.series_payloads_table(spark, folder)
+    first = rows_of(pipelines.refresh_series(wh, "consumption", pages, null_safe=True).frame)
+    second = pipelines.refresh_series(wh, "consumption", pages, null_safe=True)
+    assert second.loaded.count() == 0
+    assert rows_of(second.frame) == first
+    assert sum(1 for r in first.elements() if r[3] is None) >= 1
+
+
 def test_failing_check_can_stop_a_run_before_the_mart(spark, tmp_path):
     folder = data_dir("sf0.001")
     wh = seeded(spark, tmp_path, folder, "input_utilization")
