@@ -43,7 +43,7 @@ def _accepted_sql(model: str, column: str, values, staged_sql: str) -> str:
             f"from ({staged_sql}) s where {column} not in ({listed})")
 
 
-def _quality_report_sql() -> str:
+def _quality_report_sql(checks: list[Check] | None = None) -> str:
     from sluice.plans import series as s
     from sluice.plans import shop as sh
     staged = {
@@ -55,7 +55,7 @@ def _quality_report_sql() -> str:
         "stg_payments": sh.STG_PAYMENTS_SQL,
     }
     parts = []
-    for ch in all_checks():
+    for ch in checks or all_checks():
         sql = staged[ch.model]
         if ch.kind == "not_null":
             parts.append(_not_null_sql(ch.model, ch.column, sql))
@@ -69,3 +69,9 @@ def _quality_report_sql() -> str:
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+# The shop's check report, and whether a build gated by it wrote the marts.
+GATED_SHOP_BUILD_SQL = f"""
+select *, count(*) filter (where status = 'fail') over () = 0 as marts_written
+from ({_quality_report_sql(list(SHOP_CHECKS))}) r
+"""

@@ -229,6 +229,12 @@ def build_shop_project(spark: SparkSession, base: str) -> DataFrame:
     return pipelines.build_shop(wh, _seed_paths(base), format="parquet").frame
 
 
+def checks_before_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Shop build gated by its checks: the check report and whether the marts were written."""
+    wh = Warehouse(spark, new_work_dir(spark, "shop-gated-build"))
+    return pipelines.gated_shop_build(wh, _seed_paths(base), format="parquet").frame
+
+
 def run_then_test_shop(spark: SparkSession, base: str) -> DataFrame:
     """Models then checks over the already loaded seed tables; returns the customer dimension."""
     wh = Warehouse(spark, new_work_dir(spark, "shop-run-then-test"))

@@ -4,7 +4,7 @@ Each run is ordinary function calls in dependency order, so there is no
 model graph or scheduler: load, stage, check, then build and write the
 marts. Check reports are written to the warehouse's ``audit`` layer; with
 ``on_failure="raise"`` a failing check stops the run before any mart is
-written.
+written; with ``on_failure="stop"`` it ends the run there without an error.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluice.operators.quality import enforce, run_checks
 from sluice.plans import series, shop
@@ -34,11 +35,16 @@ class RunResult:
     loaded: DataFrame | None = None
 
 
-def _report(wh: Warehouse, report: DataFrame, name: str, on_failure: str) -> list:
+def _report(wh: Warehouse, report: DataFrame, name: str, on_failure: str) -> tuple[DataFrame, list]:
+    """Store and collect a check report (one row per check); raise if asked to."""
     stored = publish_model(report, name, layer="audit", materialized="table", warehouse=wh)
     rows = stored.collect()
     enforce(rows, on_failure)
-    return rows
+    return stored, rows
+
+
+def _stopped(rows: list, on_failure: str) -> bool:
+    return on_failure == "stop" and any(r["status"] != "pass" for r in rows)
 
 
 def restage_series(wh: Warehouse, feed: str) -> DataFrame:
@@ -70,7 +76,9 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
     staged = restage_series(wh, feed)
     model = staged_model_name(feed)
     checks = [c for c in series_checks() if c.model == model]
-    report = _report(wh, run_checks({model: staged}, checks), f"checks_{model}", on_failure)
+    stored_report, report = _report(wh, run_checks({model: staged}, checks), f"checks_{model}", on_failure)
+    if _stopped(report, on_failure):
+        return RunResult(stored_report, report, loaded)
     if feed != "consumption":
         return RunResult(staged, report, loaded)
     old = wh.read("marts", MONTHLY_MART)
@@ -113,12 +121,16 @@ def _shop_marts(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
 def build_shop(wh: Warehouse, seeds: dict[str, str], format: str = "csv", on_failure: str = "report") -> RunResult:
     """The whole shop build: seeds, staging, checks, marts and the first order history.
 
-    Checks run and are reported before any mart is written; with
-    ``on_failure="raise"`` a failing check stops the build there.
+    Checks run and are reported before any mart is written. With
+    ``on_failure="raise"`` a failing check stops the build there with an
+    error; with ``on_failure="stop"`` it stops there quietly and the result's
+    frame is the stored check report instead of the customer dimension.
     """
     raw = load_seeds(wh, seeds, format=format)
     staged = _stage_shop(raw)
-    report = _report(wh, run_checks(staged, shop.SHOP_CHECKS), "checks_shop", on_failure)
+    stored_report, report = _report(wh, run_checks(staged, shop.SHOP_CHECKS), "checks_shop", on_failure)
+    if _stopped(report, on_failure):
+        return RunResult(stored_report, report)
     dim = _shop_marts(wh, staged)
     snapshot = shop.orders_snapshot(shop.single_batch(staged["stg_orders"]))
     publish_model(snapshot, "orders_snapshot", layer="snapshots", materialized="table", warehouse=wh)
@@ -134,10 +146,23 @@ def run_then_test_shop(wh: Warehouse, raw: dict[str, DataFrame]) -> RunResult:
     """
     staged = _stage_shop(raw)
     dim = _shop_marts(wh, staged)
-    report = _report(wh, run_checks(staged, shop.SHOP_CHECKS), "checks_shop", "report")
+    _, report = _report(wh, run_checks(staged, shop.SHOP_CHECKS), "checks_shop", "report")
     return RunResult(dim, report)
 
 
+def gated_shop_build(wh: Warehouse, seeds: dict[str, str], format: str = "csv") -> RunResult:
+    """The shop build with its checks as a gate in front of the marts.
+
+    Returns the stored check report with ``marts_written``: true when every
+    check passed and the build went on to the marts and the order history,
+    false when a failing check ended it first, leaving no mart behind.
+    """
+    result = build_shop(wh, seeds, format=format, on_failure="stop")
+    written = wh.read("marts", "dim_customers") is not None
+    report = wh.read("audit", "checks_shop")
+    return RunResult(report.withColumn("marts_written", F.lit(written)), result.report)
+
+
 def refresh_all_series(wh: Warehouse, payloads: DataFrame, on_failure: str = "report",
                        null_safe: bool = False) -> dict[str, RunResult]:
     """Every feed's weekly run over the same landed pages."""

@@ -118,3 +118,36 @@ def test_build_shop_writes_every_layer(spark, tmp_path):
     assert rows_of(wh.read("snapshots", "orders_snapshot")) == rows_of(jobs.orders_snapshot_from_seed(spark, folder))
     assert rows_of(result.frame) == rows_of(jobs.dim_customers(spark, folder))
     assert wh.read("marts", "dim_customers").where(F.col("customer_id").isNull()).count() == 0
+
+
+def _write_seeds(spark, folder, customers, orders, payments):
+    from sluice.schemas import RAW_CUSTOMERS, RAW_PAYMENTS
+    paths = {}
+    for name, rows, schema in [("raw_customers", customers, RAW_CUSTOMERS), ("raw_orders", orders, RAW_ORDERS),
+                               ("raw_payments", payments, RAW_PAYMENTS)]:
+        paths[name] = str(folder / f"{name}.parquet")
+        spark.createDataFrame(rows, schema).write.parquet(paths[name])
+    return paths
+
+
+def test_gated_shop_build_writes_marts_only_when_every_check_passes(spark, tmp_path):
+    # Small made-up seeds: one clean set, and one with a repeated payment id.
+    customers = [(1, "Ada", "L."), (2, "Bo", None)]
+    orders = [(10, 1, dt.date(2024, 1, 2), "placed"), (11, 2, dt.date(2024, 1, 3), "returned")]
+    clean = _write_seeds(spark, tmp_path / "clean", customers, orders,
+                         [(100, 10, "coupon", 250), (101, 11, "gift_card", 1000)])
+    wh = Warehouse(spark, str(tmp_path / "wh_clean"))
+    report = pipelines.gated_shop_build(wh, clean, format="parquet").frame.collect()
+    assert len(report) == 8 and all(r["status"] == "pass" and r["marts_written"] for r in report)
+    assert wh.read("marts", "dim_customers").count() == 2
+    assert wh.read("snapshots", "orders_snapshot").count() == 2
+
+    dirty = _write_seeds(spark, tmp_path / "dirty", customers, orders,
+                         [(100, 10, "coupon", 250), (100, 11, "gift_card", 1000)])
+    wh = Warehouse(spark, str(tmp_path / "wh_dirty"))
+    report = pipelines.gated_shop_build(wh, dirty, format="parquet").frame.collect()
+    failed = [(r["model"], r["column"], r["check"], r["failures"]) for r in report if r["status"] == "fail"]
+    assert failed == [("stg_payments", "payment_id", "unique", 1)]
+    assert not any(r["marts_written"] for r in report)
+    assert wh.read("marts", "dim_customers") is None and wh.read("marts", "fct_orders") is None
+    assert wh.read("snapshots", "orders_snapshot") is None
