@@ -85,15 +85,20 @@ def apply_series_pages(wh: Warehouse, pages: DataFrame) -> None:
     refresh_staged_views(wh)
 
 
-def stream_series_refresh(wh: Warehouse, landing: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+def stream_series_refresh(wh: Warehouse, landing: str, checkpoint: str, available_now: bool = True,
+                          max_files_per_trigger: int = 1000) -> DataFrame:
     """Ingest landed API pages as they arrive; return the monthly mart afterwards.
 
     ``landing`` is a folder of Parquet files with the landed-page schema.
     With ``available_now`` the stream processes what has landed and stops;
-    run it again later to pick up new files.
+    run it again later to pick up new files. A backlog is taken in
+    micro-batches of at most ``max_files_per_trigger`` files, which is safe
+    because pages are independent: each is ingested once by its fetch id and
+    the latest load wins whatever order the pages arrive in.
     """
     spark = wh.spark
-    stream = spark.readStream.schema(SERIES_PAYLOADS).parquet(landing)
+    stream = (spark.readStream.schema(SERIES_PAYLOADS)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
 
     def process(batch: DataFrame, epoch: int) -> None:
         if _epoch_done(wh, "series_stream", epoch):
@@ -126,7 +131,9 @@ def stream_order_changes(wh: Warehouse, landing: str, checkpoint: str, available
     """Consume daily order batches as they land; return the order history afterwards.
 
     Each batch date must land whole and in ascending order; a micro-batch may
-    hold several dates, which are applied in date order.
+    hold several dates, which are applied in date order. Micro-batches are
+    not bounded by a file count: a date split across two of them would be
+    held against a watermark its own rows had already moved.
     """
     spark = wh.spark
     stream = spark.readStream.schema(ORDER_BATCHES).parquet(landing)

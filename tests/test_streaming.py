@@ -53,3 +53,18 @@ def test_series_stream_equals_full_recompute(spark, tmp_path):
     stream_series_refresh(wh, landing, ckpt)
     assert wh.read_log("raw", "raw_petroleum_consumption").count() == before
     assert spark.table("stg_petroleum_consumption").count() == series.stage_series(raw).count()
+
+
+def test_series_backlog_in_small_micro_batches_equals_full_recompute(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.append(jobs.raw_series_table(spark, folder, "consumption"), "raw", "raw_petroleum_consumption")
+    wh.write_version(jobs.consumption_monthly_mart(spark, folder), "marts", pipelines.MONTHLY_MART)
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    pages = jobs.series_payloads_table(spark, folder).select(*SERIES_PAYLOADS.fieldNames())
+    # The whole backlog lands before the stream starts, one file per group.
+    land_in_groups(pages.coalesce(1), "fetched_at", landing, 3, lambda: None)
+    stream_series_refresh(wh, landing, ckpt, max_files_per_trigger=1)
+    assert len([f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]) >= 3
+    raw = wh.read_log("raw", "raw_petroleum_consumption")
+    assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
