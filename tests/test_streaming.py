@@ -65,6 +65,8 @@ def test_series_backlog_in_small_micro_batches_equals_full_recompute(spark, tmp_
     # The whole backlog lands before the stream starts, one file per group.
     land_in_groups(pages.coalesce(1), "fetched_at", landing, 3, lambda: None)
     stream_series_refresh(wh, landing, ckpt, max_files_per_trigger=1)
-    assert len([f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]) >= 3
+    files = [f for f in (tmp_path / "landing").iterdir() if f.suffix == ".parquet"]
+    commits = [f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]
+    assert len(files) >= 2 and len(commits) == len(files)
     raw = wh.read_log("raw", "raw_petroleum_consumption")
     assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
