@@ -93,7 +93,9 @@ def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | Non
     batch = spark.read.schema(rows.schema).parquet(batch_path)
     for feed in feeds:
         part = batch.where(F.col("_feed") == feed).select(*SERIES_TEXT_COLUMNS, "loaded_at")
-        wh.append(part, "raw", raw_table_name(feed))
+        # Sorted by period within each task, so every Parquet row group spans
+        # few periods and a month filter on the raw table skips the rest.
+        wh.append(part.sortWithinPartitions("period"), "raw", raw_table_name(feed))
     wh.append(pages.select("fetch_id").distinct().withColumn("load_batch", F.lit(batch_path)), "raw", INGEST_LOG)
     return batch.select("feed", *SERIES_TEXT_COLUMNS, "loaded_at")
 

@@ -7,9 +7,10 @@ units. Both are lazy; a caller that needs a stored table writes the result.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import is_decimal_text, is_iso_date, parse_date, parse_numeric
@@ -78,6 +79,23 @@ def upsert_monthly(target: DataFrame | None, batch: DataFrame, null_safe: bool =
     return upsert_by_key(target, batch, MART_KEY, null_safe=null_safe)
 
 
+def period_text_in_months(months, col: str = "period") -> Column:
+    """A filter on raw period text for rows of the given calendar months.
+
+    Valid period text is ``yyyy-MM-dd``, so a month is the text range from
+    ``yyyy-MM`` up to the next month's ``yyyy-MM``. Plain comparisons on the
+    stored column reach the Parquet scan, which skips row groups whose period
+    range misses every month; the caller keeps its exact month test on the
+    parsed date, which this range never narrows for valid text.
+    """
+    cond = None
+    for m in months:
+        nxt = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
+        one = (F.col(col) >= F.lit(f"{m:%Y-%m}")) & (F.col(col) < F.lit(f"{nxt:%Y-%m}"))
+        cond = one if cond is None else cond | one
+    return F.lit(False) if cond is None else cond
+
+
 def replace_months(mart: DataFrame, recomputed: DataFrame, months: DataFrame) -> DataFrame:
     """Replace whole months of the mart with their recomputed rows.
 

@@ -75,8 +75,10 @@ def apply_series_pages(wh: Warehouse, pages: DataFrame) -> None:
     if months:
         raw = wh.read_log("raw", raw_table_name("consumption"), RAW_SERIES)
         # Every row of an observation key has the same period, so filtering
-        # by month before the dedup is exact and spares the untouched months.
-        touched = raw.where(month_start(parse_date("period")).isin(months))
+        # by month before the dedup is exact and spares the untouched months;
+        # the text range lets the scan skip row groups of other months.
+        touched = raw.where(series.period_text_in_months(months)).where(
+            month_start(parse_date("period")).isin(months))
         recomputed = series.monthly_mart(series.stage_series(touched))
         month_df = wh.spark.createDataFrame([(m,) for m in months], "month date")
         current = wh.read("marts", MONTHLY_MART)

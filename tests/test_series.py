@@ -116,3 +116,16 @@ SERIES_QUERIES = [
 def test_series_jobs_match_sql(spark, job, sql):
     folder = data_dir("sf0.001")
     assert_same_as_sql(job(spark, folder), folder, sql)
+
+
+def test_period_text_range_selects_exactly_the_months(spark):
+    import datetime as dt
+    from sluice.functions import month_start, parse_date
+    texts = ["2023-12-31", "2024-01-01", "2024-01-31", "2024-02-01", "2024-12-15", "2025-01-01", None]
+    df = spark.createDataFrame([(t,) for t in texts], "period string")
+    months = [dt.date(2024, 1, 1), dt.date(2024, 12, 1)]
+    by_text = df.where(series.period_text_in_months(months))
+    by_date = df.where(month_start(parse_date("period")).isin(months))
+    assert sorted(r[0] for r in by_text.collect()) == sorted(r[0] for r in by_date.collect()) == [
+        "2024-01-01", "2024-01-31", "2024-12-15"]
+    assert df.where(series.period_text_in_months([])).count() == 0
