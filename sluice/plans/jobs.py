@@ -22,6 +22,11 @@ def raw_series_table(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return scan_source(spark, raw_table_name(feed), base).select(*RAW_SERIES.fieldNames())
 
 
+def series_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Observations of every feed whose value a later load changed."""
+    return series.series_revisions({feed: raw_series_table(spark, base, feed) for feed in FEEDS})
+
+
 def stg_petroleum_consumption(spark: SparkSession, base: str) -> DataFrame:
     """Typed, deduplicated weekly product-supplied series."""
     return series.stage_series(raw_series_table(spark, base, "consumption"))

@@ -60,6 +60,41 @@ def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFra
     return dedup_latest(typed, SERIES_KEY, order).select(*STAGED_COLUMNS)
 
 
+def series_revisions(raws: Mapping[str, DataFrame], precision: int = 28, scale: int = 6) -> DataFrame:
+    """Observations whose value a later load changed, per feed.
+
+    ``raws`` maps feed name to its raw load log. Per observation key (the
+    staging key) the first load is the earliest ``loaded_at`` (NULL counts as
+    latest, as in staging) and the latest load is the row staging keeps;
+    within one load time the greater value wins, NULL lowest. Keys whose
+    first and latest values differ (NULL-safely) are returned with
+    ``loads``, the number of raw rows for the key.
+
+    Both ends are ``min``/``max`` of structs, which Spark combines per task
+    before the shuffle, so a key loaded many times sends one row per task.
+    """
+    parts = []
+    for feed, raw in raws.items():
+        typed = raw.select(*SERIES_KEY, "loaded_at",
+                           parse_numeric("value", precision, scale).alias("value"))
+        unknown = F.col("loaded_at").isNull()
+        first = F.min(F.struct(unknown.alias("u"), F.col("loaded_at").alias("t"),
+                               F.col("value").isNull().alias("n"), (-F.col("value")).alias("neg"),
+                               F.col("value").alias("v")))
+        latest = F.max(F.struct(unknown.alias("u"), F.col("loaded_at").alias("t"), F.col("value").alias("v")))
+        per_key = typed.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("loads"),
+                                                 first.alias("first"), latest.alias("latest"))
+        parts.append(per_key.where(~F.col("first.v").eqNullSafe(F.col("latest.v"))).select(
+            F.lit(feed).alias("feed"), parse_date("period").alias("period_date"),
+            "duoarea", "product", "process", "series", "loads",
+            F.col("first.t").alias("first_loaded_at"), F.col("first.v").alias("first_value"),
+            F.col("latest.t").alias("latest_loaded_at"), F.col("latest.v").alias("latest_value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def monthly_mart(staged: DataFrame) -> DataFrame:
     """Monthly sums of staged values per product name and units.
 
@@ -204,6 +239,31 @@ from ranked where rn = 1
 """
 
 
+def series_revisions_sql(raw_tables: Mapping[str, str]) -> str:
+    """Revised observations per feed, over raw tables registered as views."""
+    parts = []
+    for feed, table in raw_tables.items():
+        parts.append(f"""
+select '{feed}' as feed, cast(strptime(period, '%Y-%m-%d') as date) as period_date,
+       duoarea, product, process, series, loads,
+       first_loaded_at, first_value, latest_loaded_at, latest_value
+from (
+    select period, duoarea, product, process, series,
+           count(*) over k as loads,
+           first_value(loaded_at) over (k order by loaded_at asc nulls last, value desc nulls last
+                                        rows between unbounded preceding and unbounded following) as first_loaded_at,
+           first_value(value) over (k order by loaded_at asc nulls last, value desc nulls last
+                                    rows between unbounded preceding and unbounded following) as first_value,
+           loaded_at as latest_loaded_at, value as latest_value,
+           row_number() over (k order by loaded_at desc nulls first, value desc nulls last) as rn
+    from (select period, duoarea, product, process, series, loaded_at,
+                 cast(trim(value) as decimal(28, 6)) as value from {table}) t
+    window k as (partition by period, duoarea, product, process, series)
+) r
+where rn = 1 and first_value is distinct from latest_value""")
+    return "\nunion all\n".join(parts)
+
+
 STG_PETROLEUM_CONSUMPTION_SQL = staged_series_sql("raw_petroleum_consumption")
 STG_PETROLEUM_IMPORT_EXPORT_SQL = staged_series_sql("raw_petroleum_import_export")
 STG_PETROLEUM_INPUT_UTILIZATION_SQL = staged_series_sql("raw_petroleum_input_utilization")
@@ -274,3 +334,9 @@ select '{feed}' as feed, reason, period, duoarea, product, process, series, valu
 
 RAW_SERIES_PARSE_ERRORS_SQL = " union all ".join(
     _parse_errors_sql(f"raw_petroleum_{f}", f) for f in ["consumption", "import_export", "input_utilization"])
+
+SERIES_REVISIONS_SQL = series_revisions_sql({
+    "consumption": "raw_petroleum_consumption",
+    "import_export": "raw_petroleum_import_export",
+    "input_utilization": "raw_petroleum_input_utilization",
+})

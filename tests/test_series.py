@@ -129,3 +129,43 @@ def test_period_text_range_selects_exactly_the_months(spark):
     assert sorted(r[0] for r in by_text.collect()) == sorted(r[0] for r in by_date.collect()) == [
         "2024-01-01", "2024-01-31", "2024-12-15"]
     assert df.where(series.period_text_in_months([])).count() == 0
+
+
+def _revisions_by_hand(rows):
+    """Brute force: per key, sort the loads and compare the first and the latest."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1], r[3], r[5], r[7]), []).append(r)
+    out = set()
+    for key, group in by_key.items():
+        def value(r):
+            return None if r[9] is None else Decimal(r[9].strip())
+        # First: earliest load, NULL load time last; then greatest value, NULL last.
+        first = min(group, key=lambda r: (r[11] is None, r[11] or T1, value(r) is None, -(value(r) or 0)))
+        # Latest: NULL load time first, then latest; then greatest value, NULL last.
+        latest = max(group, key=lambda r: (r[11] is None, r[11] or T1, value(r) is not None, value(r) or 0))
+        if value(first) != value(latest):
+            out.add(("consumption", dt.date.fromisoformat(key[0]), key[1], key[2], key[3], key[4], len(group),
+                     first[11], value(first), latest[11], value(latest)))
+    return out
+
+
+def test_series_revisions_equal_brute_force(spark):
+    # Made-up loads: a NULL load time (counts as latest), a value revised to
+    # NULL, ties within one load, and a key loaded once.
+    rows = HAND_ROWS + [
+        raw_row("2024-01-19", "A", "Fuel A", "11", None),
+        raw_row("2024-02-09", "F", "Fuel F", "1", T2),
+        raw_row("2024-02-09", "F", "Fuel F", " 1 ", T1),
+    ]
+    got = series.series_revisions({"consumption": spark.createDataFrame(rows, RAW_SERIES)})
+    norm = {tuple(Decimal(v).normalize() if isinstance(v, Decimal) else v for v in r) for r in got.collect()}
+    want = {tuple(v.normalize() if isinstance(v, Decimal) else v for v in r) for r in _revisions_by_hand(rows)}
+    assert norm == want
+    keys = {(r[1], r[3]) for r in want}
+    assert keys == {(dt.date(2024, 1, 19), "A"), (dt.date(2024, 1, 26), "A"), (dt.date(2024, 1, 26), "E")}
+
+
+def test_series_revisions_match_sql(spark):
+    folder = data_dir("sf0.001")
+    assert_same_as_sql(jobs.series_revisions(spark, folder), folder, series.SERIES_REVISIONS_SQL)
