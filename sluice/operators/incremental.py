@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import scd_id
-from sluice.operators.relational import after_watermark, high_watermark
+from sluice.operators.relational import after_watermark, from_cursor, high_watermark, stamp_loaded_at
+from sluice.sources.warehouse import append_raw
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
@@ -57,6 +58,41 @@ def incremental_upsert(target: DataFrame | None, source: DataFrame, keys: Sequen
     return upsert_by_key(target, fresh, keys, null_safe=null_safe)
 
 
+def incremental_load(source: DataFrame, raw: DataFrame | None, cursor: Column, default_start,
+                     at=None, target: str | None = None, format: str = "parquet", **options) -> DataFrame:
+    """One cursor-driven load: rows of ``source`` from the raw table's cursor on.
+
+    The cursor is the greatest value of ``cursor`` over ``raw`` (one scalar,
+    computed as partial maxima); a missing raw table, or one whose cursor is
+    NULL, starts from ``default_start``. The bound is inclusive, so the
+    latest loaded period is fetched again and latest-wins staging absorbs the
+    overlap. Kept rows are stamped with one load time and, when ``target``
+    is given, appended to it. Returns the stamped rows.
+    """
+    mark = None if raw is None else raw.agg(F.max(cursor).alias("c")).first()["c"]
+    fresh = from_cursor(source, cursor, mark, default_start)
+    stamped = stamp_loaded_at(fresh, at)
+    if target is not None:
+        append_raw(stamped, target, format=format, **options)
+    return stamped
+
+
+def scd2_snapshot(history: DataFrame | None, source: DataFrame, key: str, updated_at: str,
+                  tie_break: Sequence[Column] = ()) -> DataFrame:
+    """One run of a type-2 history with the timestamp strategy.
+
+    ``history`` is the previous output (None on the first run) and
+    ``source`` the current rows. The rules are those of ``scd2_fold`` with a
+    single batch: rows with a NULL key or NULL ``updated_at`` are ignored,
+    one row per key is used, a key's open version is closed only by a
+    strictly later ``updated_at``, and keys missing from the source keep
+    their versions. Output: the source columns, ``scd_id``, ``updated_at``,
+    ``valid_from`` and ``valid_to``.
+    """
+    batch = source.withColumn("__run", F.lit(0))
+    return scd2_fold(batch, "__run", key, updated_at, source.columns, list(tie_break), history=history)
+
+
 def fold_incremental_batches(batches: DataFrame, batch_col: str, key: str, watermark_col: str,
                              target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply daily batches one after another with the strict-watermark upsert.

@@ -64,6 +64,31 @@ def explode_records(classified: DataFrame, keep: list[str] | None = None) -> Dat
     return exploded.select(*keep, F.col("record_index").cast(T.IntegerType()).alias("record_index"), *fields)
 
 
+def envelope_schema(path: str, record_schema: T.StructType) -> T.StructType:
+    """The JSON schema of a document holding an array of records at a dotted path."""
+    out: T.DataType = T.ArrayType(record_schema)
+    for name in reversed(path.split(".")):
+        out = T.StructType([T.StructField(name, out)])
+    return out
+
+
+def unwrap_records(df: DataFrame, body_col: str, path: str, record_schema: T.StructType,
+                   keep: list[str] | None = None) -> DataFrame:
+    """One row per element of the JSON array at ``path`` in each body.
+
+    Only the fields of ``record_schema`` are read. A body with an empty array
+    gives no rows; a body with no array at ``path`` (missing key, JSON null,
+    unparseable text) fails the query, because Spark's JSON parser would
+    otherwise turn it into NULL silently.
+    """
+    arr = F.from_json(F.col(body_col), envelope_schema(path, record_schema))
+    for name in path.split("."):
+        arr = arr[name]
+    shown = F.coalesce(F.col(body_col).substr(1, 200), F.lit("NULL"))
+    checked = F.when(arr.isNull(), F.raise_error(F.concat(F.lit(f"no array at {path} in body: "), shown)))
+    return df.select(*(keep or []), F.inline(checked.otherwise(arr)))
+
+
 def unwrap_series_payloads(payloads: DataFrame) -> DataFrame:
     """Landed pages turned into one row per series record, fields as text."""
     return explode_records(classify_pages(landed_pages(payloads)))

@@ -31,6 +31,27 @@ def scan_source(spark: SparkSession, name: str, base: str, format: str = "parque
     return reader.load(f"{base.rstrip('/')}/{name}.{format}")
 
 
+def append_raw(df: DataFrame, target: str, format: str = "parquet", **options) -> None:
+    """Append rows to a raw table without deduplicating, creating it if missing.
+
+    ``target`` is a folder path (it holds ``/`` or a scheme), a JDBC table
+    name when ``format="jdbc"`` (pass ``url`` and credentials as options; the
+    rows are written by the executors in parallel, one connection per
+    partition), or a catalog table ``schema.table`` whose schema is created
+    when missing.
+    """
+    writer = df.write.mode("append").format(format).options(**options)
+    if format == "jdbc":
+        writer.option("dbtable", target).save()
+    elif "/" in target or ":" in target:
+        writer.save(target)
+    else:
+        if "." in target:
+            schema = target.rsplit(".", 1)[0]
+            df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+        writer.saveAsTable(target)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,7 +97,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows without deduplicating; the table is created if missing."""
-        df.write.mode("append").parquet(self.path(layer, name))
+        append_raw(df, self.path(layer, name))
 
     def read_log(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
         """An append-only table, or None when it does not exist or holds no files."""

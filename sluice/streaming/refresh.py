@@ -21,7 +21,7 @@ from sluice.plans import series, shop
 from sluice.plans.loads import load_series
 from sluice.plans.pipelines import MONTHLY_MART
 from sluice.schemas import FEEDS, ORDER_BATCHES, RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name
-from sluice.sources.warehouse import Warehouse, path_exists, publish_model
+from sluice.sources.warehouse import Warehouse, append_raw, path_exists, publish_model
 
 # Without a cursor every valid record loads: the start is before any period.
 NO_CURSOR = {feed: "0001-01-01" for feed in FEEDS}
@@ -35,14 +35,17 @@ def _epoch_done(wh: Warehouse, stream: str, epoch: int) -> bool:
     return path_exists(wh.spark, _epoch_marker(wh, stream, epoch))
 
 
-def _mark_epoch(wh: Warehouse, stream: str, epoch: int) -> None:
-    spark = wh.spark
+def _touch(spark: SparkSession, marker: str) -> None:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_epoch_marker(wh, stream, epoch))
+    path = jvm.org.apache.hadoop.fs.Path(marker)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(path, True).close()
 
 
+def _mark_epoch(wh: Warehouse, stream: str, epoch: int) -> None:
+    _touch(wh.spark, _epoch_marker(wh, stream, epoch))
+
+
 def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> None:
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -52,6 +55,32 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> No
         raise query.exception()
 
 
+def stream_refresh(stream: DataFrame, raw_target: str, refresh, checkpoint: str, available_now: bool = True,
+                   format: str = "parquet", **options) -> None:
+    """Append each micro-batch of ``stream`` to a raw table, then refresh downstream.
+
+    ``refresh(spark)`` rebuilds whatever reads the raw table (staging, marts)
+    after every micro-batch. The stream's checkpoint makes a restart resume
+    with the first unprocessed input; an epoch that already finished is
+    skipped when Spark replays it. A crash between the append and the end of
+    the epoch appends that micro-batch again on replay, so the raw table is
+    a load log read through latest-wins staging, where repeated rows are
+    harmless.
+    """
+    spark = stream.sparkSession
+    done = f"{checkpoint.rstrip('/')}/_refreshed"
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        marker = f"{done}/{epoch:012d}"
+        if path_exists(spark, marker):
+            return
+        append_raw(batch, raw_target, format=format, **options)
+        refresh(batch.sparkSession)
+        _touch(spark, marker)
+
+    _run(stream, process, checkpoint, available_now)
+
+
 def refresh_staged_views(wh: Warehouse) -> None:
     """Point the staged views at the current raw tables."""
     for feed in FEEDS:
