@@ -20,7 +20,8 @@ from sluice.plans.checks import series_checks
 from sluice.plans.loads import load_series
 from sluice.schemas import FEEDS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, RAW_SERIES, raw_table_name, staged_model_name
 from sluice.sources.seeds import load_seed
-from sluice.sources.warehouse import Warehouse, publish_model
+from sluice.functions import month_start, parse_date
+from sluice.sources.warehouse import Warehouse, data_files, publish_model, read_lines, write_lines
 
 MONTHLY_MART = "fct_petroleum_consumption_monthly"
 
@@ -47,17 +48,51 @@ def _stopped(rows: list, on_failure: str) -> bool:
     return on_failure == "stop" and any(r["status"] != "pass" for r in rows)
 
 
-def restage_series(wh: Warehouse, feed: str) -> DataFrame:
+# Beside each stored staging version: the raw data files it was built from.
+STAGED_FROM = "_raw_files"
+
+
+def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
     """Stage a feed's raw table and store it in the staging layer.
 
     Staging is stored rather than left as a view because the checks and the
-    mart both read it; the dedup then runs once.
+    mart both read it; the dedup then runs once. Each stored version lists
+    the raw data files it reflects. When the raw table has only gained files
+    since then, only the months found in the new files are restaged from the
+    raw table (their period text ranges reach the Parquet scan) and the
+    other months are kept as stored: every row of an observation key has the
+    same period, so a month's staged rows depend on that month's raw rows
+    alone. A first run, a raw table that lost or replaced files, or
+    ``full=True`` restages everything.
     """
-    raw = wh.read_log("raw", raw_table_name(feed), RAW_SERIES)
-    if raw is None:
-        raw = wh.spark.createDataFrame([], RAW_SERIES)
-    return publish_model(series.stage_series(raw), staged_model_name(feed), layer="staging",
-                         materialized="table", warehouse=wh)
+    spark = wh.spark
+    model = staged_model_name(feed)
+    raw_path = wh.path("raw", raw_table_name(feed))
+    files = data_files(spark, raw_path)
+    raw = spark.read.schema(RAW_SERIES).parquet(raw_path) if files else spark.createDataFrame([], RAW_SERIES)
+    current = wh.current_path("staging", model)
+    seen = None if full or current is None else read_lines(spark, f"{current}/{STAGED_FROM}")
+    if seen is None or not set(seen) <= set(files):
+        staged = series.stage_series(raw)
+    else:
+        new = [f for f in files if f not in set(seen)]
+        if not new:
+            return publish_model(spark.read.parquet(current), model)
+        month = month_start(parse_date("period"))
+        months = [r["m"] for r in spark.read.schema(RAW_SERIES).parquet(*new)
+                  .select(month.alias("m")).distinct().collect()]
+        dated = [m for m in months if m is not None]
+        touched = series.period_text_in_months(dated) & month.isin(dated)
+        stored_month = month_start("period_date")
+        keep = ~F.coalesce(stored_month.isin(dated), F.lit(False))
+        if None in months:
+            touched = touched | F.col("period").isNull()
+            keep = keep & F.col("period_date").isNotNull()
+        fresh = series.stage_series(raw.where(touched))
+        staged = spark.read.parquet(current).where(keep).unionByName(fresh)
+    stored = publish_model(staged, model, layer="staging", materialized="table", warehouse=wh)
+    write_lines(spark, f"{wh.current_path('staging', model)}/{STAGED_FROM}", files)
+    return stored
 
 
 def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: str = "report",

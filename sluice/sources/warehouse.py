@@ -81,6 +81,48 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files directly in a table folder, sorted.
+
+    Hidden and metadata files (names starting with ``_`` or ``.``) are left
+    out, as Spark's readers leave them out.
+    """
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(jpath)
+                  if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file (one line per entry) through the Hadoop file system."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray("".join(f"{line}\n" for line in lines), "utf-8"))
+    finally:
+        out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str] | None:
+    """The lines of a small text file, or None when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return lines
+    finally:
+        stream.close()
+
+
 class Warehouse:
     """Layered tables under one root folder."""
 

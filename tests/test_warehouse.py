@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.plans import jobs, pipelines, series
 from sluice.schemas import RAW_ORDERS
 from sluice.sources.seeds import load_seed
-from sluice.sources.warehouse import Warehouse, publish_model
+from sluice.sources.warehouse import Warehouse, data_files, publish_model, read_lines
 
 from conftest import data_dir, rows_of
 
@@ -151,3 +151,40 @@ def test_gated_shop_build_writes_marts_only_when_every_check_passes(spark, tmp_p
     assert not any(r["marts_written"] for r in report)
     assert wh.read("marts", "dim_customers") is None and wh.read("marts", "fct_orders") is None
     assert wh.read("snapshots", "orders_snapshot") is None
+
+
+def test_incremental_restage_equals_a_full_restage(spark, tmp_path):
+    from sluice.schemas import RAW_SERIES
+    folder = data_dir("sf0.001")
+    wh = seeded(spark, tmp_path, folder, "consumption")
+    pages = jobs.series_payloads_table(spark, folder)
+    times = sorted(r[0] for r in pages.select("fetched_at").distinct().collect())
+    cut = times[len(times) // 2]
+    model = "stg_petroleum_consumption"
+
+    def full():
+        return rows_of(series.stage_series(wh.read_log("raw", "raw_petroleum_consumption", RAW_SERIES)))
+
+    pipelines.refresh_series(wh, "consumption", pages.where(F.col("fetched_at") < cut))
+    pipelines.refresh_series(wh, "consumption", pages.where(F.col("fetched_at") >= cut))
+    assert rows_of(wh.read("staging", model)) == full()
+    # The stored version records exactly the raw files it reflects, so the
+    # next run restages only the months of files added after it.
+    recorded = read_lines(spark, f"{wh.current_path('staging', model)}/{pipelines.STAGED_FROM}")
+    assert recorded == data_files(spark, wh.path("raw", "raw_petroleum_consumption"))
+    # Rows appended by other means are picked up too. Made-up rows: a NULL
+    # period, and a later load of an existing observation with a new value.
+    some = wh.read("staging", model).where(F.col("period_date").isNotNull()).first()
+    extra = spark.createDataFrame([
+        (None, "R9", "Area", "EPX", "Fuel X", "VPP", "Supplied", "WX", "Series X", "1", "MBBL", None),
+        (some["period_date"].isoformat(), some["duoarea"], some["area_name"], some["product"],
+         some["product_name"], some["process"], some["process_name"], some["series"],
+         some["series_description"], "123.5", some["units"], dt.datetime(2099, 1, 1)),
+    ], RAW_SERIES)
+    wh.append(extra, "raw", "raw_petroleum_consumption")
+    pipelines.restage_series(wh, "consumption")
+    assert rows_of(wh.read("staging", model)) == full()
+    # Nothing new: no new version is written.
+    before = wh.current_path("staging", model)
+    pipelines.restage_series(wh, "consumption")
+    assert wh.current_path("staging", model) == before
