@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from sluice.functions import (cents_to_dollars, digits_to_long, format_cursor, is_decimal_text, is_iso_date,
                               json_field, month_start, parse_date, parse_numeric, scd_id)
