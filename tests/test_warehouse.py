@@ -1,8 +1,11 @@
 """Round trips through the warehouse, seeds and whole runs."""
 
 import datetime as dt
+import uuid
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.plans import jobs, pipelines, series
@@ -188,3 +191,30 @@ def test_incremental_restage_equals_a_full_restage(spark, tmp_path):
     before = wh.current_path("staging", model)
     pipelines.restage_series(wh, "consumption")
     assert wh.current_path("staging", model) == before
+
+
+_PERIODS = ["2024-01-05", "2024-01-26", "2024-02-02", "2024-03-29", None]
+_LOADS = [dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 8), None]
+
+
+def _raw_rows(draw_rows):
+    return [(p, a, f"Area {a}", "EPM", "Fuel", "VPP", "Supplied", "W1", "Series", v, "MBBL", t)
+            for p, a, v, t in draw_rows]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(_PERIODS), st.sampled_from(["R1", "R2"]),
+                          st.sampled_from(["1", "2.5", None]), st.sampled_from(_LOADS)),
+                min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=3))
+def test_restage_after_each_append_equals_full_restage(spark, tmp_path, rows, pieces):
+    from sluice.schemas import RAW_SERIES
+    # Made-up load logs: repeated keys, NULL periods, NULL load times, several months.
+    wh = Warehouse(spark, str(tmp_path / f"wh-{uuid.uuid4().hex}"))
+    raw = _raw_rows(rows)
+    size = -(-len(raw) // pieces)
+    for i in range(0, len(raw), size):
+        wh.append(spark.createDataFrame(raw[i:i + size], RAW_SERIES), "raw", "raw_petroleum_consumption")
+        pipelines.restage_series(wh, "consumption")
+    full = series.stage_series(spark.createDataFrame(raw, RAW_SERIES))
+    assert rows_of(wh.read("staging", "stg_petroleum_consumption")) == rows_of(full)
