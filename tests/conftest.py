@@ -11,6 +11,7 @@ import datetime as dt
 import decimal
 import glob
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -24,7 +25,10 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="sluice-tests", shuffle_partitions=8)
+    # Catalog tables made by tests go to a fresh temporary folder.
+    catalog = tempfile.mkdtemp(prefix="sluice-catalog-")
+    session = build_session("local[4]", app_name="sluice-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -42,6 +42,13 @@ def test_append_raw_creates_then_appends_without_dedup(spark, tmp_path):
     assert rows_of(spark.read.parquet(target)) == rows_of(df.unionAll(df))
 
 
+def test_append_raw_to_a_catalog_table_creates_its_schema(spark):
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    append_raw(df, "sluice_raw_test.appended")
+    append_raw(df, "sluice_raw_test.appended")
+    assert spark.table("sluice_raw_test.appended").count() == 2
+
+
 def test_incremental_load_starts_at_the_cursor_inclusive(spark, tmp_path):
     at = dt.datetime(2024, 3, 1, 12, 0)
     source = spark.createDataFrame([("2024-01-05", "1"), ("2024-01-12", "2"), ("2024-01-19", "3")],
