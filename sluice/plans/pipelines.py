@@ -71,11 +71,12 @@ def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
     files = data_files(spark, raw_path)
     raw = spark.read.schema(RAW_SERIES).parquet(raw_path) if files else spark.createDataFrame([], RAW_SERIES)
     current = wh.current_path("staging", model)
-    seen = None if full or current is None else read_lines(spark, f"{current}/{STAGED_FROM}")
-    if seen is None or not set(seen) <= set(files):
+    listed = None if full or current is None else read_lines(spark, f"{current}/{STAGED_FROM}")
+    seen = None if listed is None else set(listed)
+    if seen is None or not seen <= set(files):
         staged = series.stage_series(raw)
     else:
-        new = [f for f in files if f not in set(seen)]
+        new = [f for f in files if f not in seen]
         if not new:
             return publish_model(spark.read.parquet(current), model)
         month = month_start(parse_date("period"))
