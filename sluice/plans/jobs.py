@@ -27,6 +27,11 @@ def series_revisions(spark: SparkSession, base: str) -> DataFrame:
     return series.series_revisions({feed: raw_series_table(spark, base, feed) for feed in FEEDS})
 
 
+def series_week_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Weeks loaded and missing per series of every feed."""
+    return series.series_week_coverage({feed: raw_series_table(spark, base, feed) for feed in FEEDS})
+
+
 def stg_petroleum_consumption(spark: SparkSession, base: str) -> DataFrame:
     """Typed, deduplicated weekly product-supplied series."""
     return series.stage_series(raw_series_table(spark, base, "consumption"))

@@ -95,6 +95,41 @@ def series_revisions(raws: Mapping[str, DataFrame], precision: int = 28, scale:
     return out
 
 
+SERIES_ID = ["duoarea", "product", "process", "series"]
+
+
+def series_week_coverage(raws: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and series, which weeks between its first and last load are missing.
+
+    ``raws`` maps feed name to its raw load log. A series is the observation
+    key without its period. Its dated periods (parsed strictly; NULL periods
+    are left out) give ``first_period``, ``last_period``, ``weeks_loaded``
+    (distinct periods), ``weeks_spanned`` (7-day steps from first to last,
+    both ends counted) and ``weeks_missing``, the weeks in that span no load
+    ever delivered.
+
+    Distinct periods per series are found first and then counted per series;
+    both steps are aggregated per task before their shuffle, so a series with
+    a huge share of the rows sends at most one row per period from each task.
+    """
+    parts = []
+    for feed, raw in raws.items():
+        dated = raw.select(*SERIES_ID, parse_date("period").alias("period_date")).where(
+            F.col("period_date").isNotNull())
+        periods = dated.distinct()
+        per_series = periods.groupBy(*SERIES_ID).agg(
+            F.min("period_date").alias("first_period"), F.max("period_date").alias("last_period"),
+            F.count(F.lit(1)).alias("weeks_loaded"))
+        spanned = (F.floor(F.datediff("last_period", "first_period") / 7) + 1).cast("bigint")
+        parts.append(per_series.select(
+            F.lit(feed).alias("feed"), *SERIES_ID, "first_period", "last_period", "weeks_loaded",
+            spanned.alias("weeks_spanned"), (spanned - F.col("weeks_loaded")).alias("weeks_missing")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def monthly_mart(staged: DataFrame) -> DataFrame:
     """Monthly sums of staged values per product name and units.
 
@@ -264,6 +299,21 @@ where rn = 1 and first_value is distinct from latest_value""")
     return "\nunion all\n".join(parts)
 
 
+def series_week_coverage_sql(raw_tables: Mapping[str, str]) -> str:
+    """Weeks loaded and missing per feed and series, over raw tables registered as views."""
+    parts = []
+    for feed, table in raw_tables.items():
+        parts.append(f"""
+select '{feed}' as feed, duoarea, product, process, series,
+       min(d) as first_period, max(d) as last_period, count(*) as weeks_loaded,
+       cast(date_diff('day', min(d), max(d)) // 7 + 1 as bigint) as weeks_spanned,
+       cast(date_diff('day', min(d), max(d)) // 7 + 1 as bigint) - count(*) as weeks_missing
+from (select distinct duoarea, product, process, series, cast(strptime(period, '%Y-%m-%d') as date) as d
+      from {table} where period is not null) p
+group by duoarea, product, process, series""")
+    return "\nunion all\n".join(parts)
+
+
 STG_PETROLEUM_CONSUMPTION_SQL = staged_series_sql("raw_petroleum_consumption")
 STG_PETROLEUM_IMPORT_EXPORT_SQL = staged_series_sql("raw_petroleum_import_export")
 STG_PETROLEUM_INPUT_UTILIZATION_SQL = staged_series_sql("raw_petroleum_input_utilization")
@@ -340,3 +390,9 @@ SERIES_REVISIONS_SQL = series_revisions_sql({
     "import_export": "raw_petroleum_import_export",
     "input_utilization": "raw_petroleum_input_utilization",
 })
+
+SERIES_WEEK_COVERAGE_SQL = series_week_coverage_sql({
+    "consumption": "raw_petroleum_consumption",
+    "import_export": "raw_petroleum_import_export",
+    "input_utilization": "raw_petroleum_input_utilization",
+})

@@ -169,3 +169,26 @@ def test_series_revisions_equal_brute_force(spark):
 def test_series_revisions_match_sql(spark):
     folder = data_dir("sf0.001")
     assert_same_as_sql(jobs.series_revisions(spark, folder), folder, series.SERIES_REVISIONS_SQL)
+
+
+def test_series_week_coverage_counts_gaps(spark):
+    # Made-up loads: series A skips one week and loads one week twice, series F
+    # has a single week, and a NULL period is left out.
+    rows = HAND_ROWS + [
+        raw_row("2024-02-16", "A", "Fuel A", "9", T2),
+        raw_row("2024-02-09", "F", "Fuel F", "1", T2),
+        raw_row(None, "F", "Fuel F", "2", T2),
+    ]
+    got = series.series_week_coverage({"consumption": spark.createDataFrame(rows, RAW_SERIES)})
+    by_series = {r["product"]: r for r in got.collect()}
+    a = by_series["A"]
+    assert (a["feed"], a["first_period"], a["last_period"]) == ("consumption", dt.date(2024, 1, 19), dt.date(2024, 2, 16))
+    assert (a["weeks_loaded"], a["weeks_spanned"], a["weeks_missing"]) == (4, 5, 1)
+    f = by_series["F"]
+    assert (f["weeks_loaded"], f["weeks_spanned"], f["weeks_missing"]) == (1, 1, 0)
+    assert sorted(by_series) == ["A", "B", "C", "D", "E", "F"]
+
+
+def test_series_week_coverage_matches_sql(spark):
+    folder = data_dir("sf0.001")
+    assert_same_as_sql(jobs.series_week_coverage(spark, folder), folder, series.SERIES_WEEK_COVERAGE_SQL)
