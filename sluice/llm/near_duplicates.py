@@ -10,9 +10,9 @@
 4. Proposed edges are confirmed by the exact Jaccard similarity of whole sets, and
    confirmed edges become components.
 5. A bucket whose members still lie in several components proposes again, with more
-   centres each round and only between components, until every bucket is one component
-   or has been compared in full. So a member that its first centre rejects can still
-   find the partner that it does resemble.
+   centres and only between components, so a member that its first centre rejects can
+   still find the partner that it does resemble. Buckets of a few members are compared
+   in full this way.
 
 Links are symmetric but not transitive; a component holds all documents that a chain
 of links joins.
@@ -31,8 +31,8 @@ from sluice.llm.tables import Workspace, connected_components
 from sluice.llm.words import SPACED, _mix, chunks, split_words, stable_hash, word_windows
 
 SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>"
-#: Centres of a bucket in each round; the last round compares what is left in full.
-CENTRES = (1, 4, 32, None)
+#: Centres of a bucket in each round; a bucket with no more members is compared in full.
+CENTRES = (1, 4, 16)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -150,11 +150,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
     for turn, centres in enumerate(CENTRES):
         if centres == 1:
             chosen = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles", "component")).alias("c")).select("bucket", "c.*")
-        elif centres:
+        else:
             draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
             chosen = members.where(draw < centres * 1_000_000)
-        else:
-            chosen = members
         chosen = chosen.select("bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
         pairs = (members.join(chosen, "bucket")
                  .where("component <> other")
@@ -174,14 +172,15 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
             moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
             older = components.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
             components = work.store(older.union(joined.join(components, "node", "left_anti")), "components")
-        if centres:
-            members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            split = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
-            # A bucket of two has been compared in full by its first star.
-            members = work.store(members.where("members > 2").join(split.select("bucket"), "bucket", "left_semi")
-                                 .select("bucket", "node", "n_shingles", "members", "component"), "members")
-            if members.isEmpty():
-                break
+        if centres == CENTRES[-1]:
+            break
+        members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
+        # A bucket of two has been compared in full by its first star.
+        members = work.store(members.where("members > 2").join(split.select("bucket"), "bucket", "left_semi")
+                             .select("bucket", "node", "n_shingles", "members", "component"), "members")
+        if members.isEmpty():
+            break
 
     labelled = classes.join(components, "node", "left").select("low", "high", "n_shingles", F.coalesce("component", "node").alias("label"))
     return (sketches.join(labelled, ["low", "high", "n_shingles"], "left")
