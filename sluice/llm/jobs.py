@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.llm import near_duplicates
+from sluice.llm import decontamination, near_duplicates, packing, repeats, sharding
 from sluice.sources.warehouse import scan_source
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents whose sets of two-word shingles have at least 80 % in common."""
     return near_duplicates.near_duplicate_components(scan_source(spark, "documents", sf_dir), percent=80, shingle_words=2)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, tokens and rows."""
+    dealt = sharding.shard_documents(scan_source(spark, "documents", sf_dir), shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranks_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pieces of all documents in training windows of 2048 tokens, with a checksum of their ids."""
+    pieces = packing.pack_documents(scan_source(spark, "documents", sf_dir), ranks_file(), size=2048, end_id=1)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document, and which benchmark items, runs of ten words share."""
+    documents = scan_source(spark, "documents", sf_dir).select("doc_id", "text")
+    found = decontamination.benchmark_overlaps(documents, scan_source(spark, "benchmark", sf_dir), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the bytes of strings of 200 bytes that occur twice."""
+    return repeats.repeat_digests(scan_source(spark, "documents", sf_dir), length=200)
