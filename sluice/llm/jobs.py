@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, near_duplicates, packing, repeats, sharding
+from sluice.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, toxicity
 from sluice.sources.warehouse import scan_source
 
 
@@ -45,3 +45,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the bytes of strings of 200 bytes that occur twice."""
     return repeats.repeat_digests(scan_source(spark, "documents", sf_dir), length=200)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labelled documents outside the held-out fifth."""
+    documents, labels = scan_source(spark, "documents", sf_dir), scan_source(spark, "labels", sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of each document from its text, its source and the source's part in its language."""
+    return quality.quality_posteriors(scan_source(spark, "documents", sf_dir), scan_source(spark, "labels", sf_dir),
+                                      host=F.col("source"), path=F.concat_ws("/", "source", "lang"))

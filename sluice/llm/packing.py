@@ -28,6 +28,8 @@ from sluice.llm.words import chunks
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that have ids of their own, also where they stand in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Beyond so many open windows in a task, all of them are refilled by cutting.
 OPEN_WINDOWS = 4096
 
@@ -36,12 +38,12 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 
 @functools.cache
 def encoding(path: str):
-    """The tokenizer of a ranks file; special tokens in a text are ordinary text."""
+    """The tokenizer of a ranks file."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 class SumOfSquaresPacker:
@@ -116,7 +118,7 @@ class SumOfSquaresPacker:
 
 def _pack(ranks_path: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path).encode_ordinary
+        encode = functools.partial(encoding(ranks_path).encode, allowed_special="all")
         packer = SumOfSquaresPacker(size)
         number = TaskContext.get().partitionId() << 36
 

@@ -127,3 +127,11 @@ def word_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(size):
         out = _mix(out * np.uint64(3) + words.hashes[first + i])
     return out, first
+
+
+def stems(words: Words, size: int) -> np.ndarray:
+    """For each word a hash of its first ``size`` bytes; a word that is no longer has its own hash."""
+    out = np.full(len(words.starts), np.uint64(size))
+    for i in range(size):
+        out = _mix(out * np.uint64(3) + BYTE_CODES[_LOWER[words.data[np.minimum(words.starts + i, len(words.data) - 1)]]])
+    return np.where(words.ends - words.starts > size, out, words.hashes)
