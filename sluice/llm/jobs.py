@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, toxicity
+from sluice.llm import decontamination, licenses, near_duplicates, packing, quality, repeats, rules, sharding, toxicity
 from sluice.sources.warehouse import scan_source
 
 
@@ -47,16 +47,35 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeats.repeat_digests(scan_source(spark, "documents", sf_dir), length=200)
 
 
+def _held_out() -> Column:
+    """Marks a fifth of the documents, whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.WordModel:
+    """The toxicity classifier, fitted on labelled documents outside the held-out fifth."""
+    return toxicity.train(scan_source(spark, "documents", sf_dir), scan_source(spark, "labels", sf_dir).where(~_held_out()))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Toxicity of each document, learned from labelled documents outside the held-out fifth."""
-    documents, labels = scan_source(spark, "documents", sf_dir), scan_source(spark, "labels", sf_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.train(documents, labels.where(~held_out))
-    return toxicity.score_toxicity(documents.select("doc_id", "text"), model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    """Toxicity of each document."""
+    documents = scan_source(spark, "documents", sf_dir).select("doc_id", "text")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, sf_dir)).select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of each document from its text, its source and the source's part in its language."""
     return quality.quality_posteriors(scan_source(spark, "documents", sf_dir), scan_source(spark, "labels", sf_dir),
                                       host=F.col("source"), path=F.concat_ws("/", "source", "lang"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.scan_licenses(scan_source(spark, "documents", sf_dir))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, and whether the voting rules keep it."""
+    judged = rules.judge_quality(scan_source(spark, "documents", sf_dir))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")

@@ -187,3 +187,13 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("label")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+    """``documents`` with one document of each component: that with the smallest doc_id.
+
+    Of rows that share a doc_id all stay if one does, and so do rows without a doc_id.
+    """
+    found = near_duplicate_components(documents, percent, shingle_words)
+    dropped = found.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    return documents.join(dropped, F.col("doc_id").cast("long") == F.col("dropped"), "left_anti")

@@ -150,6 +150,7 @@ def score_toxicity(documents: DataFrame, model: WordModel) -> DataFrame:
     return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("score", DoubleType())]))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
-    """The documents whose score stays under ``most``."""
-    return score_toxicity(documents, train(documents, labels)).where(F.col("score") < most).select(*documents.columns)
+def without_toxic(documents: DataFrame, model: WordModel, most: float = 0.5) -> DataFrame:
+    """The documents whose score stays under ``most``, with their columns as they are."""
+    scored = score_toxicity(documents.withColumnRenamed("score", "own score"), model).where(F.col("score") < most).drop("score")
+    return scored.withColumnRenamed("own score", "score") if "own score" in scored.columns else scored
