@@ -37,6 +37,8 @@ NOTICES = {
     "licensed under cc by-nc 4.0": "cc-by-nc-4.0",
     "licensed under a creative commons attribution 4.0 international license": "cc-by-4.0",
 }
+#: Templates with more text than this are joined by a shuffle.
+BROADCAST_CHARS = 10_000_000
 #: Share of a notice's words that a span must cover.
 COVERED = 0.9
 
@@ -82,6 +84,8 @@ def license_spans(texts: DataFrame, phrases: dict[str, str] = PHRASES, notices:
     for a phrase, ``covered`` for a notice). Rows with the same ``row`` count as one.
     """
     templates = _templates(texts.sparkSession, phrases, notices)
+    if sum(map(len, [*phrases, *notices])) <= BROADCAST_CHARS:
+        templates = F.broadcast(templates)
     pairs = texts.select("row", "text").mapInArrow(_pairs, "row long, pairs array<long>").select("row", F.posexplode("pairs").alias("at", "pair"))
     votes = pairs.join(templates, "pair").withColumn("diagonal", F.col("at") - F.col("place"))
     what = ["row", "template", "size", "label", "phrase"]

@@ -27,14 +27,6 @@ RAW_SERIES = T.StructType(
 
 SERIES_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in SERIES_RECORD_FIELDS])
 
-# Envelope of one landed API page; only the record array is read.
-SERIES_ENVELOPE = T.StructType([
-    T.StructField("response", T.StructType([
-        T.StructField("total", T.StringType()),
-        T.StructField("data", T.ArrayType(SERIES_RECORD)),
-    ])),
-])
-
 SERIES_PAYLOADS = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("route", T.StringType()),

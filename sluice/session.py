@@ -30,19 +30,17 @@ SESSION_DEFAULTS = {
 MIB = 1024 * 1024
 
 
-def sizing_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB,
-                    max_partitions: int = 50_000) -> dict[str, str]:
+def sizing_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
     """Scan and shuffle settings sized to the input and the cluster.
 
     Scans are split into ``partition_bytes`` pieces. The first shuffle of a
     job gets enough partitions for its input to arrive in pieces of about
-    that size, at least two waves of tasks and at most ``max_partitions``
-    (the number of shuffle files grows with map tasks times partitions);
-    adaptive execution then merges small partitions back to the same
-    target, so the count only has to be large enough, never exact.
+    that size, and at least two waves of tasks; adaptive execution then
+    merges small partitions back to the same target, so the count only has
+    to be large enough, never exact.
     """
     wanted = -(-input_bytes // partition_bytes)
-    partitions = max(2 * total_cores, min(wanted, max_partitions))
+    partitions = max(2 * total_cores, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -9,12 +9,14 @@ only the declared record fields are read, all as text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import is_decimal_text, is_iso_date
-from sluice.schemas import FEEDS, SERIES_ENVELOPE, SERIES_RECORD_FIELDS, SERIES_TEXT_COLUMNS
+from sluice.schemas import FEEDS, SERIES_RECORD, SERIES_RECORD_FIELDS, SERIES_TEXT_COLUMNS
 
 PAGE_COLUMNS = ["fetch_id", "route", "fetched_at"]
 
@@ -24,10 +26,27 @@ def landed_pages(payloads: DataFrame, id_col: str = "fetch_id") -> DataFrame:
     return payloads.dropDuplicates([id_col])
 
 
-def _is_json_object(body: Column) -> Column:
-    # The key listing tokenises the whole document without building it, so a
-    # truncated body is caught even when its record array came through whole.
-    return F.json_object_keys(body).isNotNull()
+def json_records(body: Column, path: str, record_schema: T.StructType) -> Column:
+    """The array at a dotted path of a JSON document, as one struct per element.
+
+    NULL when there is no array. A number in a text field is kept as it is
+    written. An element that is not an object has NULL in every field.
+    """
+    text = "|".join(re.escape(f.name) for f in record_schema if isinstance(f.dataType, T.StringType))
+    if text:
+        # Read as text, a bare number would first go through a double.
+        body = F.regexp_replace(body, rf'("(?:{text})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    found = F.from_json(body, envelope_schema(path, T.StringType()))
+    for name in path.split("."):
+        found = found[name]
+    return F.transform(found, lambda element: F.from_json(element, record_schema))
+
+
+def _is_one_document(body: Column) -> Column:
+    """Whether a text is one whole JSON document, with nothing cut off or added."""
+    # Counting elements tokenises the whole text without building anything.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(alone & (~body.rlike(r"^\s*\{") | body.rlike(r"\}\s*$")), F.lit(False))
 
 
 def classify_pages(pages: DataFrame, body_col: str = "body", status_col: str = "http_status") -> DataFrame:
@@ -35,18 +54,18 @@ def classify_pages(pages: DataFrame, body_col: str = "body", status_col: str = "
     ``page_reason`` (NULL for a usable page).
 
     Reasons, the first that applies: ``no_response`` (NULL body or status),
-    ``http_error`` (status other than 200), ``bad_json`` (body not parseable),
+    ``http_error`` (status other than 200), ``bad_json`` (not one whole JSON document),
     ``no_data`` (no array at response.data).
     """
     body, status = F.col(body_col), F.col(status_col)
     responded = body.isNotNull() & status.isNotNull()
     ok = responded & (status == 200)
-    is_object = _is_json_object(body)
-    records = F.when(ok & is_object, F.from_json(body, SERIES_ENVELOPE)["response"]["data"])
+    sound = _is_one_document(body)
+    records = F.when(ok & sound, json_records(body, "response.data", SERIES_RECORD))
     with_records = pages.withColumn("records", records)
     reason = (F.when(~responded, "no_response")
                .when(status != 200, "http_error")
-               .when(F.col("records").isNull() & ~is_object & F.try_parse_json(body).isNull(), "bad_json")
+               .when(F.col("records").isNull() & ~sound, "bad_json")
                .when(F.col("records").isNull(), "no_data"))
     return with_records.withColumn("page_reason", reason)
 
@@ -64,9 +83,9 @@ def explode_records(classified: DataFrame, keep: list[str] | None = None) -> Dat
     return exploded.select(*keep, F.col("record_index").cast(T.IntegerType()).alias("record_index"), *fields)
 
 
-def envelope_schema(path: str, record_schema: T.StructType) -> T.StructType:
-    """The JSON schema of a document holding an array of records at a dotted path."""
-    out: T.DataType = T.ArrayType(record_schema)
+def envelope_schema(path: str, element: T.DataType) -> T.StructType:
+    """The JSON schema of a document holding an array at a dotted path."""
+    out: T.DataType = T.ArrayType(element)
     for name in reversed(path.split(".")):
         out = T.StructType([T.StructField(name, out)])
     return out
@@ -76,14 +95,12 @@ def unwrap_records(df: DataFrame, body_col: str, path: str, record_schema: T.Str
                    keep: list[str] | None = None) -> DataFrame:
     """One row per element of the JSON array at ``path`` in each body.
 
-    Only the fields of ``record_schema`` are read. A body with an empty array
+    Only the fields of ``record_schema`` are read; ``json_records`` says how. A body with an empty array
     gives no rows; a body with no array at ``path`` (missing key, JSON null,
     unparseable text) fails the query, because Spark's JSON parser would
     otherwise turn it into NULL silently.
     """
-    arr = F.from_json(F.col(body_col), envelope_schema(path, record_schema))
-    for name in path.split("."):
-        arr = arr[name]
+    arr = json_records(F.col(body_col), path, record_schema)
     shown = F.coalesce(F.col(body_col).substr(1, 200), F.lit("NULL"))
     checked = F.when(arr.isNull(), F.raise_error(F.concat(F.lit(f"no array at {path} in body: "), shown)))
     return df.select(*(keep or []), F.inline(checked.otherwise(arr)))

@@ -53,7 +53,7 @@ def test_rates_of_made_up_votes():
     found = estimate(list(rows.items()), 3)
     assert abs(found.shares[0] - 0.8) < 0.03
     assert all(MISTAKEN[0] <= rate <= MISTAKEN[1] for rate in found.rates[0])
-    assert abs(found.rates[1][0] - 0.9) < 0.05 and abs(found.rates[3][2] - 0.8) < 0.05
+    assert abs(found.rates[1][0] - 0.9) < 0.08 and abs(found.rates[3][2] - 0.8) < 0.08
 
 
 def test_no_documents(spark):

@@ -12,7 +12,7 @@ from sluice.sources.payloads import unwrap_records
 from sluice.sources.warehouse import append_raw
 from sluice.streaming.refresh import stream_refresh
 
-from conftest import rows_of
+from comparison import rows_of
 
 RECORD = T.StructType([T.StructField("period", T.StringType()), T.StructField("value", T.StringType())])
 

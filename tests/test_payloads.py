@@ -8,7 +8,7 @@ from sluice.plans import crew, jobs, loads
 from sluice.schemas import CREW_PAYLOADS, SERIES_PAYLOADS
 from sluice.sources import payloads
 
-from conftest import assert_same_as_sql, data_dir
+from comparison import assert_same_as_sql, data_dir
 
 AT = dt.datetime(2026, 12, 30, 8, 0)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import jobs
 
-from conftest import data_dir
+from comparison import data_dir
 
 LAZY_JOBS = [
     jobs.stg_petroleum_consumption, jobs.consumption_monthly_mart, jobs.newest_consumption_page,

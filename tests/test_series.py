@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sluice.plans import jobs, series
 from sluice.schemas import RAW_SERIES
 
-from conftest import assert_same_as_sql, data_dir, rows_of
+from comparison import assert_same_as_sql, data_dir, rows_of
 
 T1 = dt.datetime(2024, 2, 10, 6, 0)
 T2 = dt.datetime(2024, 2, 17, 6, 0)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sluice.plans import checks, jobs, shop
 from sluice.schemas import ORDERS_SNAPSHOT, STG_ORDERS
 
-from conftest import assert_same_as_sql, data_dir, rows_of
+from comparison import assert_same_as_sql, data_dir, rows_of
 
 D = dt.date
 

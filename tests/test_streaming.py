@@ -8,7 +8,7 @@ from sluice.sources.warehouse import Warehouse
 from sluice.streaming.refresh import (apply_order_batches, batch_reports, stream_order_changes,
                                       stream_series_refresh)
 
-from conftest import data_dir, rows_of
+from comparison import data_dir, rows_of
 
 
 def land_in_groups(df, col, landing, groups, after_each):

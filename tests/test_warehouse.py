@@ -13,7 +13,7 @@ from sluice.schemas import RAW_ORDERS
 from sluice.sources.seeds import load_seed
 from sluice.sources.warehouse import Warehouse, data_files, publish_model, read_lines
 
-from conftest import data_dir, rows_of
+from comparison import data_dir, rows_of
 
 
 def test_append_only_table_round_trip(spark, tmp_path):
