@@ -91,8 +91,10 @@ def quality_posteriors(documents: DataFrame, labels: DataFrame, host: Column, pa
     work = Workspace(spark, "quality")
     sample = labelled_sample(documents, labels, label, rows).mapInArrow(_signs, "signs array<double>, target int").toArrow()
     target = sample.column("target").to_numpy().astype(float)
-    signs = np.array(sample.column("signs").to_pylist(), float).reshape(len(target), -1)
-    weights = fit_logistic(signs, target) if len(target) else np.zeros(text_signs(pa.array([""])).shape[1] + 1)
+    if len(target):
+        weights = fit_logistic(np.array(sample.column("signs").to_pylist(), float), target)
+    else:
+        weights = np.zeros(text_signs(pa.array([""])).shape[1] + 1)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
