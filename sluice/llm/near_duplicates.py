@@ -6,7 +6,8 @@
    from a bin that a fixed hash sequence names (optimal densification).
 2. Documents with the same fingerprint are one node, so exact copies make no pairs.
 3. Bands of the signature are bucket keys. A bucket proposes a star: edges from one
-   centre to all its members, never all pairs.
+   centre to all its members, never all pairs. The first few bands go first: they join
+   most of a large group, whose members then need no edges from the other bands.
 4. Proposed edges are confirmed by the exact Jaccard similarity of whole sets, and
    confirmed edges become components.
 5. A bucket whose members still lie in several components proposes again, with more
@@ -31,8 +32,10 @@ from sluice.llm.tables import Workspace, connected_components
 from sluice.llm.words import SPACED, _mix, chunks, split_words, stable_hash, word_windows
 
 SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>"
+#: Bands that propose in the first round.
+FIRST_BANDS = 4
 #: Centres of a bucket in each round; a bucket with no more members is compared in full.
-CENTRES = (1, 4, 16)
+CENTRES = (1, 1, 4, 16)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -139,7 +142,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
     classes = work.store(usable.groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("node")), "classes")
 
     nodes = usable.join(classes.withColumnRenamed("node", "doc_id"), ["low", "high", "n_shingles", "doc_id"])
-    buckets = nodes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node"), "n_shingles")
+    buckets = nodes.select(F.posexplode("bands").alias("band", "bucket"), F.col("doc_id").alias("node"), "n_shingles")
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = work.store(buckets.join(shared, "bucket").withColumn("component", F.col("node")), "members")
     wanted = members.select("node").distinct()
@@ -148,13 +151,14 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
 
     components = None
     for turn, centres in enumerate(CENTRES):
+        proposing = members if turn else members.where(F.col("band") < FIRST_BANDS)
         if centres == 1:
-            chosen = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles", "component")).alias("c")).select("bucket", "c.*")
+            chosen = proposing.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles", "component")).alias("c")).select("bucket", "c.*")
         else:
             draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
-            chosen = members.where(draw < centres * 1_000_000)
+            chosen = proposing.where(draw < centres * 1_000_000)
         chosen = chosen.select("bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
-        pairs = (members.join(chosen, "bucket")
+        pairs = (proposing.join(chosen, "bucket")
                  .where("component <> other")
                  .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"),
@@ -172,13 +176,13 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
             moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
             older = components.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
             components = work.store(older.union(joined.join(components, "node", "left_anti")), "components")
-        if centres == CENTRES[-1]:
+        if turn == len(CENTRES) - 1:
             break
         members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
         # A bucket of two has been compared in full by its first star.
-        members = work.store(members.where("members > 2").join(split.select("bucket"), "bucket", "left_semi")
-                             .select("bucket", "node", "n_shingles", "members", "component"), "members")
+        members = work.store(members.where(F.col("members") > (2 if turn else 1)).join(split.select("bucket"), "bucket", "left_semi")
+                             .select("band", "bucket", "node", "n_shingles", "members", "component"), "members")
         if members.isEmpty():
             break
 
