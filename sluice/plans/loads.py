@@ -3,10 +3,9 @@
 A run reads each feed's cursor from its raw table, takes the valid landed
 records from that start, stamps them with their page's fetch time and
 appends them to the raw tables. The batch is parsed once and written to a
-folder of its own before the appends, so the three appends copy files
-instead of re-parsing, and an executor lost mid-run costs a retry of that
-write only. A log of ingested fetch ids makes a restarted run skip pages it
-already appended.
+folder of its own, and its files are then moved into the raw tables. A run that
+stops on the way is completed by the next one, and a log of ingested fetch ids
+makes later runs skip the pages.
 """
 
 from __future__ import annotations
@@ -21,9 +20,11 @@ from sluice.functions import format_cursor, parse_date
 from sluice.plans.series import series_cursor
 from sluice.schemas import FEEDS, RAW_SERIES, SERIES_TEXT_COLUMNS, raw_table_name
 from sluice.sources.payloads import series_load_rows, series_load_sql
-from sluice.sources.warehouse import Warehouse
+from sluice.sources.warehouse import Warehouse, data_files, list_dirs, move_files, path_exists, rename
 
 INGEST_LOG = "_ingested_fetches"
+#: Batches on their way into the raw tables, and those that have arrived.
+WAITING, LOADED = "_waiting_batches", "_loaded_batches"
 
 
 def cursor_table(spark: SparkSession, raws: dict[str, DataFrame | None]) -> DataFrame:
@@ -74,30 +75,60 @@ def pending_pages(wh: Warehouse, payloads: DataFrame) -> DataFrame:
 
 
 def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | None = None,
-                feeds: list[str] | None = None) -> DataFrame:
+                feeds: list[str] | None = None, batch_id: str | None = None) -> DataFrame:
     """Append one run's new rows to the raw series tables and return them.
 
     Rows carry a ``feed`` column naming the raw table they went to. Raw
-    tables are created when missing. ``feeds`` limits the run to some feeds;
-    only their routes' pages are read and logged as ingested.
+    tables are created when there are rows for them. ``feeds`` limits the run to
+    some feeds; only their routes' pages are read and logged as ingested. A
+    ``batch_id`` that was loaded before appends nothing and returns the same rows.
     """
-    spark = wh.spark
     feeds = list(feeds or FEEDS)
-    starts = {f: s for f, s in (starts or request_starts(wh)).items() if f in feeds}
-    routes = [FEEDS[f]["route"] for f in feeds]
-    pages = pending_pages(wh, payloads.where(F.col("route").isin(routes)))
-    rows = series_load_rows(pages, starts)
-    batch_path = f"{wh.root}/raw/_batches/{uuid.uuid4().hex}"
-    rows = rows.withColumn("_feed", F.col("feed"))
-    rows.write.partitionBy("_feed").parquet(batch_path)
-    batch = spark.read.schema(rows.schema).parquet(batch_path)
-    for feed in feeds:
-        part = batch.where(F.col("_feed") == feed).select(*SERIES_TEXT_COLUMNS, "loaded_at")
+    batch_id = batch_id or uuid.uuid4().hex
+    finish_batches(wh)
+    if not path_exists(wh.spark, f"{wh.path('raw', LOADED)}/{batch_id}"):
+        starts = {f: s for f, s in (starts or request_starts(wh)).items() if f in feeds}
+        routes = [FEEDS[f]["route"] for f in feeds]
+        pages = pending_pages(wh, payloads.where(F.col("route").isin(routes)))
+        attempt = f"{wh.path('raw', WAITING)}/{batch_id}.{uuid.uuid4().hex}"
+        pages.select("fetch_id").distinct().write.parquet(f"{attempt}/fetches")
         # Sorted by period within each task, so every Parquet row group spans
         # few periods and a month filter on the raw table skips the rest.
-        wh.append(part.sortWithinPartitions("period"), "raw", raw_table_name(feed))
-    wh.append(pages.select("fetch_id").distinct().withColumn("load_batch", F.lit(batch_path)), "raw", INGEST_LOG)
-    return batch.select("feed", *SERIES_TEXT_COLUMNS, "loaded_at")
+        rows = series_load_rows(pages, starts).sortWithinPartitions("feed", "period")
+        rows.write.partitionBy("feed").parquet(f"{attempt}/rows")
+        finish_batches(wh)
+    return loaded_rows(wh, batch_id, feeds)
+
+
+def finish_batches(wh: Warehouse) -> None:
+    """Move every completely written batch into the raw tables.
+
+    A batch counts from the moment its rows are written. Its files then move one by
+    one under names of their own, the fetch log last, so a run that stops in between
+    is completed by the next one and no row is appended twice.
+    """
+    waiting = wh.path("raw", WAITING)
+    for name in list_dirs(wh.spark, waiting):
+        if not path_exists(wh.spark, f"{waiting}/{name}/rows/_SUCCESS"):
+            continue
+        batch_id = name.rsplit(".", 1)[0]
+        for feed in FEEDS:
+            if path_exists(wh.spark, f"{waiting}/{name}/rows/feed={feed}"):
+                move_files(wh.spark, f"{waiting}/{name}/rows/feed={feed}", wh.path("raw", raw_table_name(feed)), f"{batch_id}-")
+        move_files(wh.spark, f"{waiting}/{name}/fetches", wh.path("raw", INGEST_LOG), f"{batch_id}-")
+        rename(wh.spark, f"{waiting}/{name}", f"{wh.path('raw', LOADED)}/{batch_id}")
+
+
+def loaded_rows(wh: Warehouse, batch_id: str, feeds: list[str]) -> DataFrame:
+    """The raw rows that a batch appended, read from its files in the raw tables."""
+    out = wh.spark.createDataFrame([], RAW_SERIES).select(F.lit("").alias("feed"), *SERIES_TEXT_COLUMNS, "loaded_at")
+    for feed in feeds:
+        folder = wh.path("raw", raw_table_name(feed))
+        files = [f for f in data_files(wh.spark, folder) if f.rsplit("/", 1)[1].startswith(f"{batch_id}-")]
+        if files:
+            rows = wh.spark.read.schema(RAW_SERIES).parquet(*files)
+            out = out.unionByName(rows.select(F.lit(feed).alias("feed"), *SERIES_TEXT_COLUMNS, "loaded_at"))
+    return out
 
 
 # Reference SQL (DuckDB dialect): the next request start per feed, over the

@@ -94,6 +94,29 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
                   if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files of one folder into another, each named ``prefix`` and its old name.
+
+    Files that an earlier attempt has already moved are not there any more, so an
+    interrupted move can be repeated.
+    """
+    fs, folder = _fs(spark, target)
+    fs.mkdirs(folder)
+    for file in data_files(spark, source):
+        rename(spark, file, f"{target}/{prefix}{file.rsplit('/', 1)[1]}")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless another run has just done so."""
+    if path_exists(spark, target):
+        return
+    fs, old = _fs(spark, source)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new) and not fs.exists(new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     """Write a small text file (one line per entry) through the Hadoop file system."""
     fs, jpath = _fs(spark, path)

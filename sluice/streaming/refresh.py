@@ -6,7 +6,8 @@ not streaming operators: each micro-batch reads the stored tables, applies
 its rows with the same set-based operators as the batch jobs and writes new
 table versions. The file source's checkpoint makes a restart resume with
 the first unprocessed files. Replaying a micro-batch is harmless: the
-series load skips fetch ids it already ingested, and applying an order
+series load appends each epoch's rows once and finds them again on every
+attempt, so the mart gets their months even after a stop in between, and applying an order
 batch a second time changes neither the fact nor the history. An epoch log
 lets a replayed epoch skip its report as well.
 """
@@ -89,20 +90,25 @@ def refresh_staged_views(wh: Warehouse) -> None:
             publish_model(series.stage_series(raw), staged_model_name(feed))
 
 
-def apply_series_pages(wh: Warehouse, pages: DataFrame) -> None:
+def apply_series_pages(wh: Warehouse, pages: DataFrame, batch_id: str | None = None) -> None:
     """Ingest one micro-batch of landed pages and rewrite the touched months.
 
     Valid records go to their feed's raw table, stamped with their page's
     fetch time. Every month touched by new consumption rows is recomputed
-    from all raw consumption rows and replaces that whole month of the mart.
+    from all raw consumption rows and replaces that whole month of the mart;
+    without a stored mart, all months are built. A repeated ``batch_id`` appends
+    nothing and rewrites the same months.
     The touched months are collected to the driver: at most one value per
     calendar month, however many rows arrive.
     """
-    loaded = load_series(wh, pages, starts=NO_CURSOR)
+    loaded = load_series(wh, pages, starts=NO_CURSOR, batch_id=batch_id)
     months = [r["month"] for r in loaded.where(F.col("feed") == "consumption")
               .select(month_start(parse_date("period")).alias("month")).distinct().collect()]
-    if months:
-        raw = wh.read_log("raw", raw_table_name("consumption"), RAW_SERIES)
+    raw = wh.read_log("raw", raw_table_name("consumption"), RAW_SERIES)
+    current = wh.read("marts", MONTHLY_MART)
+    if current is None and raw is not None:
+        wh.write_version(series.monthly_mart(series.stage_series(raw)), "marts", MONTHLY_MART)
+    elif months:
         # Every row of an observation key has the same period, so filtering
         # by month before the dedup is exact and spares the untouched months;
         # the text range lets the scan skip row groups of other months.
@@ -110,9 +116,7 @@ def apply_series_pages(wh: Warehouse, pages: DataFrame) -> None:
             month_start(parse_date("period")).isin(months))
         recomputed = series.monthly_mart(series.stage_series(touched))
         month_df = wh.spark.createDataFrame([(m,) for m in months], "month date")
-        current = wh.read("marts", MONTHLY_MART)
-        mart = recomputed if current is None else series.replace_months(current, recomputed, month_df)
-        wh.write_version(mart, "marts", MONTHLY_MART)
+        wh.write_version(series.replace_months(current, recomputed, month_df), "marts", MONTHLY_MART)
     refresh_staged_views(wh)
 
 
@@ -134,7 +138,7 @@ def stream_series_refresh(wh: Warehouse, landing: str, checkpoint: str, availabl
     def process(batch: DataFrame, epoch: int) -> None:
         if _epoch_done(wh, "series_stream", epoch):
             return
-        apply_series_pages(wh, batch)
+        apply_series_pages(wh, batch, batch_id=f"series_stream-{epoch:012d}")
         _mark_epoch(wh, "series_stream", epoch)
 
     _run(stream, process, checkpoint, available_now)

@@ -1,11 +1,12 @@
 """Streams over landed files equal the batch jobs, across restarts and replays."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import jobs, pipelines, series
+from sluice.plans import jobs, loads, pipelines, series
 from sluice.schemas import ORDER_BATCHES, SERIES_PAYLOADS
 from sluice.sources.warehouse import Warehouse
-from sluice.streaming.refresh import (apply_order_batches, batch_reports, stream_order_changes,
+from sluice.streaming.refresh import (apply_order_batches, apply_series_pages, batch_reports, stream_order_changes,
                                       stream_series_refresh)
 
 from comparison import data_dir, rows_of
@@ -70,3 +71,36 @@ def test_series_backlog_in_small_micro_batches_equals_full_recompute(spark, tmp_
     assert len(files) >= 2 and len(commits) == len(files)
     raw = wh.read_log("raw", "raw_petroleum_consumption")
     assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
+
+
+@pytest.mark.parametrize("stops_before", ["raw append", "fetch log", "mart"])
+def test_series_pages_replayed_after_a_stop_load_once(spark, tmp_path, monkeypatch, stops_before):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    pages = jobs.series_payloads_table(spark, folder).select(*SERIES_PAYLOADS.fieldNames())
+    # The warehouse starts with raw rows but without a mart.
+    wh.append(jobs.raw_series_table(spark, folder, "consumption"), "raw", "raw_petroleum_consumption")
+    before = wh.read_log("raw", "raw_petroleum_consumption").count()
+    move, write = loads.move_files, Warehouse.write_version
+
+    def stopping_move(spark, source, target, prefix):
+        if stops_before == "raw append" and target.endswith("import_export") or stops_before == "fetch log" and target.endswith(loads.INGEST_LOG):
+            raise InterruptedError
+        move(spark, source, target, prefix)
+
+    def stopping_write(self, *args, **kwargs):
+        if stops_before == "mart":
+            raise InterruptedError
+        return write(self, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "move_files", stopping_move)
+        patched.setattr(Warehouse, "write_version", stopping_write)
+        with pytest.raises(InterruptedError):
+            apply_series_pages(wh, pages, batch_id="one")
+    for _ in range(2):
+        apply_series_pages(wh, pages, batch_id="one")
+    raw = wh.read_log("raw", "raw_petroleum_consumption")
+    new = loads.series_load_rows(pages, {"consumption": "0001-01-01"}).where("feed = 'consumption'").count()
+    assert new > 0 and raw.count() == before + new
+    assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
