@@ -19,6 +19,10 @@ from sluice.operators.relational import after_watermark, from_cursor, high_water
 from sluice.sources.warehouse import append_raw
 
 
+#: Up to so many batches (a few MB), their marks are broadcast to the rows.
+BROADCAST_BATCHES = 50_000
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
     """Join condition on several key columns, optionally NULL-safe."""
     conds = [(left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys]
@@ -107,21 +111,18 @@ def fold_incremental_batches(batches: DataFrame, batch_col: str, key: str, water
     batch, the number of rows kept.
     """
     cols = [c for c in batches.columns if c != batch_col]
-    marks = _marks(batches, batch_col, watermark_col, target)
+    marks = _small(_marks(batches, batch_col, watermark_col, target))
     rows = batches.join(marks, batch_col, "inner")
     kept_cond = F.col("first") | (F.col("mark").isNotNull() & (F.col(watermark_col) > F.col("mark")))
     kept = rows.where(kept_cond).select(*cols, batch_col)
     counts = (marks.join(kept.groupBy(batch_col).agg(F.count(F.lit(1)).alias("new_rows")), batch_col, "left")
                    .select(batch_col, F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows")))
     # A kept row survives unless a later batch kept a row with the same key.
-    # NULL keys never match anything, so they bypass the join instead of
-    # landing together in one shuffle partition.
-    keyed = kept.where(F.col(key).isNotNull())
-    last = keyed.groupBy(key).agg(F.max(batch_col).alias("__last"))
-    survivors = (keyed.join(last, key, "inner")
-                      .where(F.col(batch_col) == F.col("__last"))
-                      .select(*cols)
-                      .unionByName(kept.where(F.col(key).isNull()).select(*cols)))
+    # NULL keys never match anything; each such row's content is its own group,
+    # so they all survive without landing together in one shuffle partition.
+    own = F.when(F.col(key).isNull(), F.xxhash64(batch_col, *cols))
+    latest = F.rank().over(Window.partitionBy(key, own).orderBy(F.col(batch_col).desc()))
+    survivors = kept.withColumn("__rank", latest).where(F.col("__rank") == 1).select(*cols)
     if target is not None:
         replaced = kept.where(F.col(key).isNotNull()).select(key).distinct()
         old = target.join(replaced, key, "left_anti").select(*cols)
@@ -129,6 +130,14 @@ def fold_incremental_batches(batches: DataFrame, batch_col: str, key: str, water
     return survivors, counts
 
 
+def _small(marks: DataFrame) -> DataFrame:
+    """``marks`` computed once and ready to broadcast, or as it is if it has too many rows."""
+    rows = marks.limit(BROADCAST_BATCHES + 1).collect()
+    if len(rows) > BROADCAST_BATCHES:
+        return marks
+    return F.broadcast(marks.sparkSession.createDataFrame(rows, marks.schema))
+
+
 def _marks(batches: DataFrame, batch_col: str, watermark_col: str, target: DataFrame | None) -> DataFrame:
     """Per batch: ``mark`` before it and whether it is the first (full) load."""
     per_batch = batches.groupBy(batch_col).agg(F.max(watermark_col).alias("batch_max"))

@@ -149,8 +149,7 @@ def _shop_marts(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
     dim = shop.dim_customers(staged["stg_customers"], orders, staged["stg_payments"])
     stored_dim = publish_model(dim, "dim_customers", layer="marts", materialized="table", warehouse=wh)
     # First run of the order fact: no target, so it is the staged orders.
-    fact, _ = shop.fct_orders(shop.single_batch(staged["stg_orders"]))
-    publish_model(fact, "fct_orders", layer="marts", materialized="table", warehouse=wh)
+    publish_model(staged["stg_orders"], "fct_orders", layer="marts", materialized="table", warehouse=wh)
     return stored_dim
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans import jobs
+from sluice.plans import jobs, shop
 
 from comparison import data_dir
 
@@ -40,3 +40,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(duoarea), EqualTo(duoarea,R0001)]" in text
     orders = jobs.stg_orders(spark, data_dir("sf0.001")).select("order_id")
     assert "ReadSchema: struct<id:bigint>" in plan_text(orders)
+
+
+def test_order_fact_reads_the_feed_once_and_never_shuffles_it_by_batch(spark):
+    feed = jobs._order_feed(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact, _ = shop.fct_orders(feed)
+        plan = plan_text(fact)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("FileScan parquet") == 1
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(batch_date" not in plan
