@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import crew, jobs, loads
 from sluice.schemas import CREW_PAYLOADS, SERIES_PAYLOADS
@@ -113,3 +114,17 @@ PAYLOAD_QUERIES = [
 def test_payload_jobs_match_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_as_sql(job(spark, folder), folder, sql)
+
+
+def test_numbers_keep_their_text_and_odd_elements_lose_no_page(spark):
+    # The bodies are made up for this test.
+    numbers = ["1.10", "12345678.5", "123456789012345678901234567890"]
+    record = '{{"period": "2026-12-04", "value": {}}}'
+    body = '{"response": {"data": [' + ", ".join([*map(record.format, numbers), "5"]) + "]}}"
+    pages = spark.createDataFrame([(1, "r", 200, body), (2, "r", 200, body + " x")], "fetch_id long, route string, http_status int, body string")
+    pages = pages.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    found = payloads.unwrap_series_payloads(pages).orderBy("record_index").collect()
+    assert [(r["fetch_id"], r["value"]) for r in found] == [(1, n) for n in [*numbers, None]]
+    bad = payloads.quarantine_series_records(pages).where("fetch_id = 2").collect()
+    assert [r["reason"] for r in bad] == ["bad_json"]
+    assert {r["fetch_id"]: (r["records"], r["verdict"]) for r in payloads.empty_fetch_report(pages).collect()} == {1: (4, "ok"), 2: (None, "unusable")}
