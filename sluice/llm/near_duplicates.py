@@ -10,10 +10,12 @@
    most of a large group, whose members then need no edges from the other bands.
 4. Proposed edges are confirmed by the exact Jaccard similarity of whole sets, and
    confirmed edges become components.
-5. A bucket whose members still lie in several components proposes again, with more
-   centres and only between components, so a member that its first centre rejects can
-   still find the partner that it does resemble. Buckets of a few members are compared
-   in full this way.
+5. A bucket whose members still lie in several components proposes once more, from the
+   member whose shingles are the most common: an original that many copies resemble,
+   while the copies do not resemble each other.
+6. What is still split is compared exactly. Two sets over the threshold have one of their
+   rarest shingles in common (prefix filter), so documents of different components are
+   joined on those, and no link depends on the choice of a centre.
 
 Links are symmetric but not transitive; a component holds all documents that a chain
 of links joins.
@@ -34,8 +36,8 @@ from sluice.llm.words import SPACED, _mix, chunks, split_words, stable_hash, wor
 SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 #: Bands that propose in the first round.
 FIRST_BANDS = 4
-#: Centres of a bucket in each round; a bucket with no more members is compared in full.
-CENTRES = (1, 1, 4, 16)
+#: Cells in which shingles are counted to tell rare ones from common ones.
+CELLS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -112,6 +114,47 @@ def _sets(shingle_words: int):
     return run
 
 
+def _rarest(counts: np.ndarray, percent: int):
+    """For each set its first shingles by rarity, as many as the prefix filter needs, and how common its shingles are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, common = [], []
+            for own in batch.column("shingles"):
+                own = own.values.to_numpy()
+                often = counts.value[own & (CELLS - 1)]
+                rare.append(own[np.lexsort((own, often))[:len(own) - (percent * len(own) + 99) // 100 + 1]])
+                common.append(float(often.mean()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(x) for x in batch.column("shingles")], pa.int64()),
+                                              pa.array(rare, pa.list_(pa.int64())), pa.array(common, pa.float64())], names=["node", "size", "rare", "common"])
+    return run
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """node, size, rare and common of each set; all sets order their shingles alike."""
+    cells = sets.select(F.explode("shingles").alias("s")).groupBy(F.col("s").bitwiseAND(F.lit(CELLS - 1)).alias("cell")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    return sets.mapInArrow(_rarest(shared, percent), "node long, size long, rare array<long>, common double")
+
+
+def _pairs_by_rarest(rare: DataFrame, percent: int) -> DataFrame:
+    """Every pair of nodes in different components that can reach ``percent``, from (node, component, size, rare).
+
+    The largest component of a shingle's nodes stands on one side of the join only, so it is not joined with itself.
+    """
+    placed = rare.select("node", "component", "size", F.posexplode("rare").alias("at", "shingle"))
+    lists = placed.groupBy("shingle").agg(F.mode("component").alias("largest"), F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
+    placed = placed.join(lists.select("shingle", "largest"), "shingle")
+    others = placed.where("component <> largest").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "at")))
+    # If this is the first shingle in common, no more than what follows it can be.
+    most = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    return (placed.join(others, "shingle").where("component <> other_component")
+            .where(F.col("component").eqNullSafe(F.col("largest")) | (F.col("node") < F.col("other_node")))
+            .where((100 + percent) * most >= percent * (F.col("size") + F.col("other_size")))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).dropDuplicates())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets have at least ``percent`` hundredths in common."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -149,21 +192,24 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
     sets = work.store(texts.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
                       .mapInArrow(_sets(shingle_words), "node long, shingles array<long>"), "sets")
 
-    components = None
-    for turn, centres in enumerate(CENTRES):
-        proposing = members if turn else members.where(F.col("band") < FIRST_BANDS)
-        if centres == 1:
-            chosen = proposing.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles", "component")).alias("c")).select("bucket", "c.*")
+    components = rare = None
+    for turn in ("first bands", "all bands", "most common", "rarest shingles"):
+        if turn == "rarest shingles":
+            left = members.select("node", "component").distinct()
+            pairs = _pairs_by_rarest(rare.join(left, "node"), percent)
         else:
-            draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1_000_000)) * F.col("members")
-            chosen = proposing.where(draw < centres * 1_000_000)
-        chosen = chosen.select("bucket", F.col("node").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("other"))
-        pairs = (proposing.join(chosen, "bucket")
-                 .where("component <> other")
-                 .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"),
-                         "component", "other").dropDuplicates(["a", "b"]))
-        linked = _confirmed(pairs.select("a", "b"), sets, percent)
+            proposing = members.where(F.col("band") < FIRST_BANDS) if turn == "first bands" else members
+            order = F.col("node")
+            if turn == "most common":
+                rare = work.store(_rare_shingles(sets.join(members.select("node").distinct(), "node", "left_semi"), percent), "rare")
+                proposing, order = members.join(rare.select("node", "common"), "node"), -F.col("common")
+            chosen = (proposing.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")).alias("c"))
+                      .select("bucket", F.col("c.node").alias("centre"), F.col("c.n_shingles").alias("size"), F.col("c.component").alias("other")))
+            pairs = (proposing.join(chosen, "bucket")
+                     .where("component <> other")
+                     .where(100 * F.least("size", "n_shingles") >= percent * F.greatest("size", "n_shingles"))
+                     .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).dropDuplicates())
+        linked = _confirmed(pairs, sets, percent)
         if components is not None:
             label = components.withColumnRenamed("node", "a").withColumnRenamed("component", "to_a")
             linked = linked.join(label, "a", "left").select(F.coalesce("to_a", "a").alias("a"), "b")
@@ -176,12 +222,12 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, shingle_w
             moved = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
             older = components.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
             components = work.store(older.union(joined.join(components, "node", "left_anti")), "components")
-        if turn == len(CENTRES) - 1:
+        if turn == "rarest shingles":
             break
         members = members.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last")
         # A bucket of two has been compared in full by its first star.
-        members = work.store(members.where(F.col("members") > (2 if turn else 1)).join(split.select("bucket"), "bucket", "left_semi")
+        members = work.store(members.where(F.col("members") > (1 if turn == "first bands" else 2)).join(split.select("bucket"), "bucket", "left_semi")
                              .select("band", "bucket", "node", "n_shingles", "members", "component"), "members")
         if members.isEmpty():
             break

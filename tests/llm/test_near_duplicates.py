@@ -52,3 +52,28 @@ def test_one_of_each_component_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_components(documents(spark, ["x"]).limit(0)).count() == 0
+
+
+def edited(rng, words, edits):
+    """The words with some replaced, each in its own tenth of the text."""
+    words = list(words)
+    for part in rng.sample(range(10), edits):
+        words[part * len(words) // 10 + rng.randrange(5, 19)] = f"new{rng.randrange(10**9)}"
+    return words
+
+
+def test_links_in_large_groups(spark):
+    """Copies that resemble only their original, and pairs among many texts of one template."""
+    rng = random.Random(6)
+    original, template = ([f"{kind}{i}" for i in range(240)] for kind in "ot")
+    texts = [edited(rng, original, 4) for _ in range(300)]
+    texts.insert(170, original)
+    for i in range(200):
+        texts.append(edited(rng, template, 5))
+        if i % 4 == 0:
+            texts.append(edited(rng, texts[-1], 1))
+    texts = [" ".join(words) for words in texts]
+    found = near_duplicate_components(documents(spark, texts)).orderBy("doc_id").collect()
+    labels = components(texts, 5)[1]
+    assert set(labels[:301]) == {1} and len(set(labels[301:])) > 100
+    assert [r.component_id for r in found] == labels
