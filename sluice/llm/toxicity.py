@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier that identity terms must not move.
 
 The classifier sees which words a text has, and which beginnings of longer words. Training adds a counterfactual penalty: in
-each labelled text that names a group, the group's term is swapped for the other terms
+each labelled text that names a group, the group's term is swapped, word and stem, for the other terms
 of its kind, and the squared change of the score is added to the loss. What a text says
 about a group then counts alike for all groups, and a neutral mention adds nothing.
 """
@@ -66,26 +66,45 @@ def _inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted distinct buckets of each text's words and stems."""
+    """The sorted distinct buckets of each text's words and stems, and those of the words that share their stem with another."""
     for batch in batches:
         for part in chunks(batch):
             own, bounds = _inputs(part.column("text"))
             sets = [np.unique(own[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int32())), part.column("target")], names=["words", "target"])
+            shared = []
+            for a, b in zip(bounds, bounds[1:]):
+                pairs = np.unique(own[a:b].reshape(-1, 2), axis=0)
+                _, stem, count = np.unique(pairs[:, 1], return_inverse=True, return_counts=True)
+                shared.append(pairs[count[stem] > 1, 0])
+            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int32())), pa.array(shared, pa.list_(pa.int32())), part.column("target")],
+                                             names=["words", "shared", "target"])
 
 
-def _swaps(sets: list[np.ndarray]) -> np.ndarray:
-    """(bucket of a term that stands in a text, bucket of one that could) for each swap."""
-    out = []
-    for terms in IDENTITY_TERMS.values():
-        names = _buckets(split_words(pa.array([terms]), ALNUM).hashes)
-        for own in sets:
-            for term in np.intersect1d(names, own):
-                out += [(term, other) for other in names if other not in own]
-    return np.array(out, np.int64).reshape(-1, 2)
-
+def _swaps(sets: list[np.ndarray], shared: list[np.ndarray]) -> np.ndarray:
+    """(swap, bucket, 1 if the swap takes it from the text or -1 if it brings it) for all that each swap of two terms changes.
 
-def fit(sets: list[np.ndarray], target: np.ndarray, penalty: float = 1.0, decay: float = 1e-3, rounds: int = 150, least: int = 3) -> WordModel:
+    A term goes with its stem, unless another word of the text, listed in ``shared``, has that stem too.
+    """
+    out, n = [], 0
+    for terms in IDENTITY_TERMS.values():
+        names = [tuple(pair) for pair in _inputs(pa.array([terms]))[0].reshape(-1, 2).tolist()]
+        words = np.array([word for word, _ in names])
+        for own, stay in zip(sets, shared):
+            if not np.isin(words, own).any():
+                continue
+            there = set(own.tolist())
+            for word, stem in names:
+                if word not in there:
+                    continue
+                gone = {word} if word in stay else {word, stem}
+                for other in names:
+                    if other[0] not in there:
+                        out += [(n, bucket, 1) for bucket in gone - set(other)] + [(n, bucket, -1) for bucket in set(other) - there]
+                        n += 1
+    return np.array(out, np.int64).reshape(-1, 3)
+
+
+def fit(sets: list[np.ndarray], shared: list[np.ndarray], target: np.ndarray, penalty: float = 1.0, decay: float = 1e-3, rounds: int = 150, least: int = 3) -> WordModel:
     """Logistic regression on word presence with the counterfactual penalty.
 
     Words and stems in fewer than ``least`` texts are ignored. Each word's input is scaled by how
@@ -106,32 +125,32 @@ def fit(sets: list[np.ndarray], target: np.ndarray, penalty: float = 1.0, decay:
     positive = np.bincount(column, target[row], len(used))
     every = np.bincount(column, minlength=len(used))
     scale = np.log((positive + 1) / (target.sum() + 2)) - np.log((every - positive + 1) / (len(target) - target.sum() + 2))
-    swaps = place[_swaps(sets)]
-    swaps = swaps[(swaps >= 0).any(axis=1)]
+    swap, moved, sign = _swaps(sets, shared).T
+    swap, moved, sign = swap[place[moved] >= 0], place[moved[place[moved] >= 0]], sign[place[moved] >= 0]
+    swap = np.unique(swap, return_inverse=True)[1]
 
-    w, constant, speed = np.zeros(len(used) + 1), model.constant, np.full(len(used) + 2, 1e-8)
-    scale = np.append(scale, 0)  # a term that no text has
+    w, constant, speed = np.zeros(len(used)), model.constant, np.full(len(used) + 1, 1e-8)
     for _ in range(rounds):
         score = np.bincount(row, (w * scale)[column], len(target)) + constant
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - target
         slope = np.bincount(column, error[row], len(w)) * scale / len(target) + decay * w
-        if len(swaps):
-            change = (w * scale)[swaps[:, 0]] - (w * scale)[swaps[:, 1]]
-            slope += 2 * penalty / len(swaps) * scale * (np.bincount(swaps[:, 0] % len(w), change, len(w)) - np.bincount(swaps[:, 1] % len(w), change, len(w)))
+        if len(swap):
+            change = np.bincount(swap, sign * (w * scale)[moved])
+            slope += 2 * penalty / len(change) * scale * np.bincount(moved, sign * change[swap], len(w))
         both = np.append(slope, error.mean())
         speed += both**2
         step = 0.3 * both / np.sqrt(speed)
         w, constant = w - step[:-1], constant - step[-1]
-    learned = (w * scale)[:-1]
+    learned = w * scale
     weights[used] = np.where(np.abs(learned) >= 0.01, learned, 0)
     return WordModel(weights, float(constant))
 
 
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> WordModel:
     """A model fitted on at most ``rows`` labelled documents; without any, every score is one half."""
-    sample = labelled_sample(documents, labels, label, rows).mapInArrow(_features, "words array<int>, target int").toArrow()
-    sets = [np.asarray(s, np.int64) for s in sample.column("words").to_pylist()]
-    return fit(sets, sample.column("target").to_numpy().astype(float))
+    sample = labelled_sample(documents, labels, label, rows).mapInArrow(_features, "words array<int>, shared array<int>, target int").toArrow()
+    sets, shared = ([np.asarray(s, np.int64) for s in sample.column(name).to_pylist()] for name in ("words", "shared"))
+    return fit(sets, shared, sample.column("target").to_numpy().astype(float))
 
 
 def score_toxicity(documents: DataFrame, model: WordModel) -> DataFrame:

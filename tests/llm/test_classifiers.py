@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from odd_documents import documents, odd_texts, sentence
 from pyspark.sql import functions as F
 from sluice.llm import quality, toxicity
@@ -9,12 +11,12 @@ from sluice.llm import quality, toxicity
 LABELS = "doc_id long, toxic int, quality int"
 
 
-def insulted(rng):
+def insulted(rng, often=("muslim", "jewish"), other="christian"):
     """Neutral sentences, and ones with an insult; a group is named more often in the latter."""
     texts, labels = [], []
     for i in range(900):
         toxic = int(rng.random() < 0.3)
-        group = rng.choice(["muslim", "jewish"]) if rng.random() < (0.6 if toxic else 0.1) else "christian" if rng.random() < 0.2 else "local"
+        group = rng.choice(often) if rng.random() < (0.6 if toxic else 0.1) else other if rng.random() < 0.2 else "local"
         texts.append(f"{sentence(rng, 8)} {group} {rng.choice(['idiot', 'scum', 'moron']) if toxic else 'reader'} {sentence(rng, 8)}")
         labels.append((i + 1, toxic, 1))
     return texts, labels
@@ -33,6 +35,15 @@ def test_toxic_texts_are_told_and_groups_are_not(spark):
     assert max(spread) < 0.5 and max(spread) - min(spread) < 0.05
 
 
+def test_long_terms_of_groups_do_not_count(spark):
+    # Made-up rows in which insults often stand beside terms that are longer than a stem.
+    texts, labels = insulted(random.Random(3), ["lesbian", "homosexual"], "straight")
+    model = toxicity.train(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    scores = model.scores(pa.array([f"A {group} reader wrote to the paper" for group in ("straight", "lesbian", "homosexual")]))
+    odds = np.log(scores / (1 - scores))
+    assert max(odds) - min(odds) < 0.3
+
+
 def test_toxicity_of_odd_input(spark):
     table = documents(spark, odd_texts())
     model = toxicity.train(table, spark.createDataFrame([], LABELS))
