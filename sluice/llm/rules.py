@@ -5,7 +5,7 @@ is trusted in itself: expectation-maximisation estimates, without any label, how
 calls good documents and the several kinds of bad ones bad. A document's probability of
 being good follows from its votes and those rates.
 
-Only the counts of vote patterns enter the estimation, at most 3 ** rules of them, so it
+Only the counts of vote patterns enter the estimation, at most 4 ** rules of them, so it
 costs the same for any number of documents. Documents are measured and judged by column
 functions alone.
 """
@@ -26,19 +26,21 @@ from sluice.llm.tables import Workspace
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
-#: (measure, good up to, bad from): in between, a rule abstains.
+#: (measure, good up to, bad from, clearly bad from): between the first two, a rule abstains.
 RULES = {
-    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.03, 0.10),
-    "repeated words": ("n_repeat_words / greatest(n_words, 1)", 0.15, 0.50),
-    "repeated lines": ("n_dup_lines / greatest(n_lines, 1)", 0.10, 0.50),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.20, 0.40),
-    "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.20, 0.60),
-    "digits": ("n_digits / greatest(word_chars, 1)", 0.15, 0.40),
-    "long words": ("word_chars / greatest(n_words, 1)", 12.0, 25.0),
+    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.03, 0.10, 0.30),
+    "repeated words": ("n_repeat_words / greatest(n_words, 1)", 0.15, 0.50, 0.90),
+    "repeated lines": ("n_dup_lines / greatest(n_lines, 1)", 0.10, 0.50, 0.90),
+    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.20, 0.40, 0.60),
+    "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.20, 0.60, 2.00),
+    "digits": ("n_digits / greatest(word_chars, 1)", 0.15, 0.40, 0.80),
+    "long words": ("word_chars / greatest(n_words, 1)", 12.0, 25.0, 500.0),
 }
 ROUNDS = 50
 #: Smallest and largest share of good documents that a rule may call bad.
 MISTAKEN = (0.002, 0.01)
+#: Share of those mistakes that are votes for clearly bad.
+CLEAR = 1e-6
 
 
 def _of(text: Column, signs: str) -> Column:
@@ -86,8 +88,8 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def votes(rules: dict = RULES) -> Column:
-    """One vote for each rule: 1 for bad, 0 for good, null where it abstains."""
-    return F.array(*(F.when(F.expr(value) <= good, 0).when(F.expr(value) >= bad, 1) for value, good, bad in rules.values()))
+    """One vote for each rule: 2 for clearly bad, 1 for bad, 0 for good, null where it abstains."""
+    return F.array(*(F.when(F.expr(value) <= good, 0).when(F.expr(value) >= clear, 2).when(F.expr(value) >= bad, 1) for value, good, bad, clear in rules.values()))
 
 
 @dataclass
@@ -100,12 +102,12 @@ class Reliability:
 
     def good(self) -> Column:
         """Probability that a document with ``votes`` is good."""
-        def weight(share: float, rates: list[float]) -> Column:
-            factors = (F.when(F.col("votes")[i] == 1, F.lit(rate)).when(F.col("votes")[i] == 0, F.lit(1 - rate)).otherwise(F.lit(1.0))
+        def weight(share: float, rates: list[float], clear: float) -> Column:
+            factors = (F.when(F.col("votes")[i] == 2, F.lit(rate * clear)).when(F.col("votes")[i] == 1, F.lit(rate)).when(F.col("votes")[i] == 0, F.lit(1 - rate)).otherwise(F.lit(1.0))
                        for i, rate in enumerate(rates))
             return functools.reduce(operator.mul, factors, F.lit(share))
 
-        weights = [weight(*kind) for kind in zip(self.shares, self.rates)]
+        weights = [weight(*kind) for kind in zip(self.shares, self.rates, [CLEAR] + [1.0] * len(self.shares))]
         return weights[0] / functools.reduce(operator.add, weights)
 
 
@@ -116,7 +118,8 @@ def estimate(patterns: list[tuple[list, int]], rules: int, rounds: int = ROUNDS)
     Three things are given: at least half of the documents are good; a rule calls a share
     of the good ones bad that lies within ``MISTAKEN``; and it finds at least half of the
     bad ones that it looks for. So a document without a bad vote is always held to be
-    good, and a single bad vote of a rule that rarely casts one is held to be a mistake.
+    good, and a single bad vote of a rule that rarely casts one is held to be a mistake. A
+    vote for clearly bad is next to never one, so junk of a rare kind is found by it.
     """
     shares = [0.85] + [0.15 / rules] * rules
     rates = [[MISTAKEN[1]] * rules] + [[0.9 if i == kind else 0.1 for i in range(rules)] for kind in range(rules)]
@@ -127,12 +130,13 @@ def estimate(patterns: list[tuple[list, int]], rules: int, rounds: int = ROUNDS)
         cast = [[share] * rules for share in shares]
         for votes, n in patterns:
             weights = [share * math.prod(rate if vote else 1 - rate for vote, rate in zip(votes, own) if vote is not None) for share, own in zip(shares, rates)]
+            weights[0] *= CLEAR ** votes.count(2)
             for kind, weight in enumerate(weights):
                 part = n * weight / sum(weights)
                 size[kind] += part
                 for i, vote in enumerate(votes):
                     if vote is not None:
-                        bad[kind][i] += vote * part
+                        bad[kind][i] += min(vote, 1) * part
                         cast[kind][i] += part
         good = max(0.5, size[0] / sum(size))
         shares = [good] + [(1 - good) * s / sum(size[1:]) for s in size[1:]]

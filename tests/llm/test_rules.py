@@ -44,6 +44,14 @@ def test_clean_stays_and_junk_goes(spark):
     assert kept == [True] * 80 + [False] * 20
 
 
+def test_rare_but_clear_junk_goes(spark):
+    rng = random.Random(7)
+    clean = [sentence(rng, 60) for _ in range(2000)]
+    some = " ".join(w.upper() if i % 2 else w for i, w in enumerate(sentence(rng, 60).split()))
+    kept = [r.kept for r in judge_quality(documents(spark, [*clean, some, sentence(rng, 60).upper()])).orderBy("doc_id").collect()]
+    assert kept == [True] * 2001 + [False]
+
+
 def test_rates_of_made_up_votes():
     rng, rows = random.Random(5), Counter()
     kinds = [(0.8, (0.003, 0.008, 0.005)), (0.12, (0.9, 0.3, 0.01)), (0.08, (0.02, 0.01, 0.8))]
