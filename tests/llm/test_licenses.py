@@ -44,5 +44,17 @@ def test_notices_bear_a_changed_word(spark):
     assert labels == ["apache-2.0", "mit", "mit", "", "cc-by,cc-by-4.0", "cc-by,cc-by-nc-4.0"]
 
 
+def test_short_notices_bear_other_words_but_not_in_the_name(spark):
+    texts = {
+        "Licensed under the terms of the MIT License": "mit", "Available under the MIT license.": "mit",
+        "licensed under the terms of the GNU General Public License version 3": "gpl,gpl-3.0",
+        "Licensed under Apache License, Version 2.0": "apache-2.0", "This work is licensed under the license CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "Licensed under the Apache License, Version 1.0": "", "licensed under the GNU General Public License, any version 3": "gpl",
+        "We compared the MIT License with others": "", "licensed under the MIT or another license": "",
+    }
+    found = scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(texts.values())
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
