@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, licenses, near_duplicates, packing, quality, repeats, rules, sharding, toxicity
+from sluice.llm import clusters, decontamination, licenses, near_duplicates, packing, quality, repeats, rules, sharding, toxicity, whitening
 from sluice.sources.warehouse import scan_source
 
 
@@ -79,3 +79,16 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether the voting rules keep it."""
     judged = rules.judge_quality(scan_source(spark, "documents", sf_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector, after three rounds of moving them."""
+    found = clusters.cluster_vectors(scan_source(spark, "embeddings", sf_dir), clusters=16, rounds=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of each vector; a ``deviation`` too large for a long is null."""
+    found = whitening.whiten(scan_source(spark, "embeddings", sf_dir), components=32)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
