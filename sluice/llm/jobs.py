@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import clusters, decontamination, licenses, near_duplicates, packing, quality, repeats, rules, sharding, toxicity, whitening
+from sluice.llm import clusters, decontamination, licenses, near_duplicates, packing, personal_data, quality, repeats, rules, sharding, toxicity, whitening
 from sluice.sources.warehouse import scan_source
 
 
@@ -92,3 +92,16 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 32 whitened components of each vector; a ``deviation`` too large for a long is null."""
     found = whitening.whiten(scan_source(spark, "embeddings", sf_dir), components=32)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    documents = scan_source(spark, "documents", sf_dir)
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    plain = F.filter("spans", lambda s: s.plain)
+    counts = [F.size(F.filter(plain, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
