@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import checks, crew, loads, pipelines, series, shop
+from sluice.plans import checks, crew, loads, mart_history, pipelines, series, shop
 from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
                             RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
 from sluice.session import new_work_dir
@@ -52,6 +52,21 @@ def consumption_monthly_mart(spark: SparkSession, base: str) -> DataFrame:
     return series.monthly_mart(stg_petroleum_consumption(spark, base))
 
 
+def consumption_trailing_year(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly mart with each product's last twelve months and the twelve before."""
+    return series.trailing_year(consumption_monthly_mart(spark, base))
+
+
+def consumption_monthly_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every total that the monthly mart has shown, from which weekly load to which."""
+    return mart_history.mart_history(raw_series_table(spark, base, "consumption"))
+
+
+def stale_mart_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that the weekly upserts left in the monthly mart without any observation behind them."""
+    return mart_history.stale_mart_rows(raw_series_table(spark, base, "consumption"))
+
+
 def newest_consumption_page(spark: SparkSession, base: str) -> DataFrame:
     """The newest 5000 staged consumption observations, newest period first."""
     return series.newest_series_page(stg_petroleum_consumption(spark, base), length=5000)
@@ -128,6 +143,12 @@ def dim_customers_distinct_orders(spark: SparkSession, base: str) -> DataFrame:
     return _dim(spark, base, distinct=True)
 
 
+def lifetime_value_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Payments that the customers' lifetime values leave out or count more than once."""
+    m = _shop_staged(spark, base)
+    return shop.miscounted_payments(m["stg_customers"], m["stg_orders"], m["stg_payments"])
+
+
 def shop_unique_violations(spark: SparkSession, base: str) -> DataFrame:
     """Repeated identifiers in the staged shop models."""
     return shop.unique_violations(_shop_staged(spark, base))

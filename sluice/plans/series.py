@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import is_decimal_text, is_iso_date, parse_date, parse_numeric
@@ -42,22 +42,23 @@ def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFra
     or value text fails the query (ANSI casts), because typing happens before
     the dedup decides anything.
     """
-    typed = raw.select(
+    return dedup_latest(typed_series(raw, precision, scale), SERIES_KEY, latest_row_first()).select(*STAGED_COLUMNS)
+
+
+def typed_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFrame:
+    """Raw series rows with ``period_date`` and a decimal ``value``; malformed text fails the query."""
+    return raw.select(
         *SERIES_KEY,
         parse_date("period").alias("period_date"),
         "area_name", "product_name", "process_name", "series_description", "units", "loaded_at",
         parse_numeric("value", precision, scale).alias("value"),
     )
-    order = [
-        F.col("loaded_at").desc_nulls_first(),
-        F.col("value").desc_nulls_last(),
-        F.col("product_name").desc_nulls_last(),
-        F.col("area_name").desc_nulls_last(),
-        F.col("process_name").desc_nulls_last(),
-        F.col("series_description").desc_nulls_last(),
-        F.col("units").desc_nulls_last(),
-    ]
-    return dedup_latest(typed, SERIES_KEY, order).select(*STAGED_COLUMNS)
+
+
+def latest_row_first() -> list[Column]:
+    """The order in which staging prefers an observation's rows."""
+    ties = ["value", "product_name", "area_name", "process_name", "series_description", "units"]
+    return [F.col("loaded_at").desc_nulls_first(), *(F.col(c).desc_nulls_last() for c in ties)]
 
 
 def series_revisions(raws: Mapping[str, DataFrame], precision: int = 28, scale: int = 6) -> DataFrame:
@@ -144,6 +145,23 @@ def monthly_mart(staged: DataFrame) -> DataFrame:
         "month", "product_name", "total_value", "units")
 
 
+def trailing_year(mart: DataFrame) -> DataFrame:
+    """Each mart row with its key's sum over the twelve months up to it, and over the twelve before those.
+
+    The frames span calendar months, so a month without a row adds nothing and moves
+    nothing. NULL totals are skipped, a sum without any value is NULL, and NULL units are a
+    group of their own. Rows without a month are left out.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    months = Window.partitionBy("product_name", "units").orderBy("number")
+    sums = {name: F.sum("total_value").over(months.rangeBetween(first, last)).cast("decimal(38,6)")
+            for name, first, last in (("trailing_year", -11, 0), ("previous_year", -23, -12))}
+    change = F.col("trailing_year") - F.col("previous_year")
+    pct = F.when(F.col("previous_year") != 0, 100 * change.cast("double") / F.col("previous_year").cast("double"))
+    return (mart.where(F.col("month").isNotNull()).withColumn("number", number).withColumns(sums)
+            .select("month", "product_name", "units", "total_value", *sums, pct.alias("change_pct")))
+
+
 def upsert_monthly(target: DataFrame | None, batch: DataFrame, null_safe: bool = False) -> DataFrame:
     """Upsert a recomputed mart into the stored one by (month, product_name, units)."""
     return upsert_by_key(target, batch, MART_KEY, null_safe=null_safe)
@@ -342,6 +360,20 @@ select * from target t where not exists (
 
 CONSUMPTION_MONTHLY_MART_SQL = monthly_mart_sql(STG_PETROLEUM_CONSUMPTION_SQL)
 
+CONSUMPTION_TRAILING_YEAR_SQL = f"""
+with mart as ({CONSUMPTION_MONTHLY_MART_SQL}),
+sums as (
+    select m.month, m.product_name, m.units, m.total_value,
+           cast(sum(o.total_value) filter (where o.month > m.month - interval 12 month) as decimal(38, 6)) as trailing_year,
+           cast(sum(o.total_value) filter (where o.month <= m.month - interval 12 month) as decimal(38, 6)) as previous_year
+    from mart m join mart o on o.product_name = m.product_name and o.units is not distinct from m.units
+         and o.month <= m.month and o.month > m.month - interval 24 month
+    group by all
+)
+select *, case when previous_year <> 0 then 100 * cast(trailing_year - previous_year as double) / cast(previous_year as double) end as change_pct
+from sums
+"""
+
 NEWEST_CONSUMPTION_PAGE_SQL = f"""
 select cast(row_number() over (order by period_date desc nulls last, duoarea asc nulls last,
             product asc nulls last, process asc nulls last, series asc nulls last) as integer) as page_row, *

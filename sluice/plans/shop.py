@@ -88,6 +88,26 @@ def dim_customers(customers: DataFrame, customer_orders: DataFrame, payments: Da
         F.col("lifetime_value").cast(T.DecimalType(38, 2)).alias("lifetime_value"))
 
 
+def miscounted_payments(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments that the customer dimension doesn't count exactly once, with the reason.
+
+    ``times_counted`` is the number of order rows that bring the payment to a known customer.
+    Adding amount * (times_counted - 1) over these rows to the sum of all payments gives the
+    sum of all lifetime values. Order rows are counted per order before they meet the payments,
+    so the join adds no row.
+    """
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().withColumn("known", F.lit(1))
+    rows = orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_order = rows.join(known, "customer_id", "left").groupBy("order_id").agg(F.sum(F.coalesce(F.col("rows") * F.col("known"), F.lit(0))).alias("times"))
+    columns = ["payment_id", "order_id", "payment_method", "amount"]
+    matched = payments.where(F.col("order_id").isNotNull()).join(per_order, "order_id", "left").select(*columns, "times")
+    # NULL ids never match, so they skip the join instead of sharing a partition.
+    unmatched = payments.where(F.col("order_id").isNull()).select(*columns, F.lit(None).cast(T.LongType()).alias("times"))
+    reason = F.when(F.col("times").isNull(), "no_order").when(F.col("times") == 0, "no_customer").when(F.col("times") > 1, "repeated_order")
+    return matched.unionByName(unmatched).where(reason.isNotNull()).select(
+        *columns, F.coalesce("times", F.lit(0)).cast(T.LongType()).alias("times_counted"), reason.alias("reason"))
+
+
 def fct_orders(batches: DataFrame, target: DataFrame | None = None,
                batch_col: str = "batch_date") -> tuple[DataFrame, DataFrame]:
     """The order fact after applying each batch of staged orders in order.
@@ -200,6 +220,17 @@ group by c.customer_id, c.first_name, c.last_name
 DIM_CUSTOMERS_SQL = _dim_customers_sql("count(o.order_id)")
 DIM_CUSTOMERS_DISTINCT_ORDERS_SQL = _dim_customers_sql("count(distinct o.order_id)")
 
+LIFETIME_VALUE_RECONCILIATION_SQL = f"""
+with counted as (
+    select p.*, (select count(*) from raw_orders o where o.id = p.order_id) as all_rows,
+           (select count(*) from raw_orders o join raw_customers c on c.id = o.user_id where o.id = p.order_id) as times_counted
+    from ({STG_PAYMENTS_SQL}) p
+)
+select payment_id, order_id, payment_method, amount, times_counted,
+       case when all_rows = 0 then 'no_order' when times_counted = 0 then 'no_customer' else 'repeated_order' end as reason
+from counted where times_counted <> 1
+"""
+
 SHOP_UNIQUE_VIOLATIONS_SQL = """
 select 'stg_customers' as model, 'customer_id' as "column", id as value, count(*) as n_records
 from raw_customers where id is not null group by id having count(*) > 1
