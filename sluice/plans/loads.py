@@ -2,15 +2,15 @@
 
 A run reads each feed's cursor from its raw table, takes the valid landed
 records from that start, stamps them with their page's fetch time and
-appends them to the raw tables. The batch is parsed once and written to a
-folder of its own, and its files are then moved into the raw tables. A run that
-stops on the way is completed by the next one, and a log of ingested fetch ids
-makes later runs skip the pages.
+appends them to the raw table as one batch. Raw rows keep their page's fetch id, so later
+runs skip the page. A page belongs to one feed and a batch arrives whole or not at all, so
+a run that stops between two feeds is completed by the next one.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,10 @@ from sluice.functions import format_cursor, parse_date
 from sluice.plans.series import series_cursor
 from sluice.schemas import FEEDS, RAW_SERIES, SERIES_TEXT_COLUMNS, raw_table_name
 from sluice.sources.payloads import series_load_rows, series_load_sql
-from sluice.sources.warehouse import Warehouse, data_files, list_dirs, move_files, path_exists, rename
+from sluice.sources.warehouse import Warehouse
 
-INGEST_LOG = "_ingested_fetches"
-#: Batches on their way into the raw tables, and those that have arrived.
-WAITING, LOADED = "_waiting_batches", "_loaded_batches"
+#: Raw rows as stored, with the page that they came from.
+STORED_SERIES = T.StructType([*RAW_SERIES.fields, T.StructField("fetch_id", T.LongType())])
 
 
 def cursor_table(spark: SparkSession, raws: dict[str, DataFrame | None]) -> DataFrame:
@@ -49,29 +48,30 @@ def cursor_table(spark: SparkSession, raws: dict[str, DataFrame | None]) -> Data
     return out
 
 
-def request_starts(wh: Warehouse) -> dict[str, str]:
+def request_starts(wh: Warehouse, feeds: Iterable[str] = tuple(FEEDS)) -> dict[str, str]:
     """Per feed, the ``yyyy-MM-dd`` start of the next request.
 
     A missing or empty raw table gives the default start; any other failure
     to read the cursor is raised rather than silently restarting the feed.
     """
     starts = {}
-    for feed, spec in FEEDS.items():
+    for feed in feeds:
+        spec = FEEDS[feed]
         cursor = series_cursor(wh.read_log("raw", raw_table_name(feed), RAW_SERIES)) if spec["cursor"] else None
         starts[feed] = cursor.isoformat() if cursor is not None else spec["default_start"]
     return starts
 
 
-def ingested_fetches(wh: Warehouse) -> DataFrame | None:
-    return wh.read_log("raw", INGEST_LOG)
+def pending_pages(wh: Warehouse, payloads: DataFrame, feed: str) -> DataFrame:
+    """The feed's landed pages of which no row has been loaded.
 
-
-def pending_pages(wh: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Landed pages whose fetch id no earlier run appended."""
-    done = ingested_fetches(wh)
-    if done is None:
-        return payloads
-    return payloads.join(done.select("fetch_id"), "fetch_id", "left_anti")
+    A page without any record to load stays pending and is looked at again, which changes nothing.
+    """
+    pages = payloads.where(F.col("route") == FEEDS[feed]["route"])
+    raw = wh.read_log("raw", raw_table_name(feed), STORED_SERIES)
+    if raw is None:
+        return pages
+    return pages.join(raw.select("fetch_id").where(F.col("fetch_id").isNotNull()).distinct(), "fetch_id", "left_anti")
 
 
 def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | None = None,
@@ -80,54 +80,29 @@ def load_series(wh: Warehouse, payloads: DataFrame, starts: dict[str, str] | Non
 
     Rows carry a ``feed`` column naming the raw table they went to. Raw
     tables are created when there are rows for them. ``feeds`` limits the run to
-    some feeds; only their routes' pages are read and logged as ingested. A
-    ``batch_id`` that was loaded before appends nothing and returns the same rows.
+    some feeds; only their routes' pages are read. A ``batch_id`` that a raw table already
+    has is not loaded again, and the same rows are returned.
     """
     feeds = list(feeds or FEEDS)
     batch_id = batch_id or uuid.uuid4().hex
-    finish_batches(wh)
-    if not path_exists(wh.spark, f"{wh.path('raw', LOADED)}/{batch_id}"):
-        starts = {f: s for f, s in (starts or request_starts(wh)).items() if f in feeds}
-        routes = [FEEDS[f]["route"] for f in feeds]
-        pages = pending_pages(wh, payloads.where(F.col("route").isin(routes)))
-        attempt = f"{wh.path('raw', WAITING)}/{batch_id}.{uuid.uuid4().hex}"
-        pages.select("fetch_id").distinct().write.parquet(f"{attempt}/fetches")
-        # Sorted by period within each task, so every Parquet row group spans
-        # few periods and a month filter on the raw table skips the rest.
-        rows = series_load_rows(pages, starts).sortWithinPartitions("feed", "period")
-        rows.write.partitionBy("feed").parquet(f"{attempt}/rows")
-        finish_batches(wh)
+    starts = starts or request_starts(wh, feeds)
+    for feed in feeds:
+        if batch_id not in wh.batches("raw", raw_table_name(feed)):
+            rows = series_load_rows(pending_pages(wh, payloads, feed), {feed: starts[feed]})
+            # Sorted by period within each task, so every Parquet row group spans
+            # few periods and a month filter on the raw table skips the rest.
+            wh.append(rows.drop("feed").sortWithinPartitions("period"), "raw", raw_table_name(feed), batch_id)
     return loaded_rows(wh, batch_id, feeds)
 
 
-def finish_batches(wh: Warehouse) -> None:
-    """Move every completely written batch into the raw tables.
-
-    A batch counts from the moment its rows are written. Its files then move one by
-    one under names of their own, the fetch log last, so a run that stops in between
-    is completed by the next one and no row is appended twice.
-    """
-    waiting = wh.path("raw", WAITING)
-    for name in list_dirs(wh.spark, waiting):
-        if not path_exists(wh.spark, f"{waiting}/{name}/rows/_SUCCESS"):
-            continue
-        batch_id = name.rsplit(".", 1)[0]
-        for feed in FEEDS:
-            if path_exists(wh.spark, f"{waiting}/{name}/rows/feed={feed}"):
-                move_files(wh.spark, f"{waiting}/{name}/rows/feed={feed}", wh.path("raw", raw_table_name(feed)), f"{batch_id}-")
-        move_files(wh.spark, f"{waiting}/{name}/fetches", wh.path("raw", INGEST_LOG), f"{batch_id}-")
-        rename(wh.spark, f"{waiting}/{name}", f"{wh.path('raw', LOADED)}/{batch_id}")
-
-
-def loaded_rows(wh: Warehouse, batch_id: str, feeds: list[str]) -> DataFrame:
-    """The raw rows that a batch appended, read from its files in the raw tables."""
-    out = wh.spark.createDataFrame([], RAW_SERIES).select(F.lit("").alias("feed"), *SERIES_TEXT_COLUMNS, "loaded_at")
+def loaded_rows(wh: Warehouse, batch_id: str, feeds: Iterable[str]) -> DataFrame:
+    """The raw rows that a batch appended."""
+    columns = [*SERIES_TEXT_COLUMNS, "loaded_at"]
+    out = wh.spark.createDataFrame([], RAW_SERIES).select(F.lit("").alias("feed"), *columns)
     for feed in feeds:
-        folder = wh.path("raw", raw_table_name(feed))
-        files = [f for f in data_files(wh.spark, folder) if f.rsplit("/", 1)[1].startswith(f"{batch_id}-")]
-        if files:
-            rows = wh.spark.read.schema(RAW_SERIES).parquet(*files)
-            out = out.unionByName(rows.select(F.lit(feed).alias("feed"), *SERIES_TEXT_COLUMNS, "loaded_at"))
+        rows = wh.read_log("raw", raw_table_name(feed), RAW_SERIES, [batch_id])
+        if rows is not None:
+            out = out.unionByName(rows.select(F.lit(feed).alias("feed"), *columns))
     return out
 
 

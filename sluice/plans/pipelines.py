@@ -9,9 +9,10 @@ written; with ``on_failure="stop"`` it ends the run there without an error.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.quality import enforce, run_checks
@@ -19,9 +20,10 @@ from sluice.plans import series, shop
 from sluice.plans.checks import series_checks
 from sluice.plans.loads import load_series
 from sluice.schemas import FEEDS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, RAW_SERIES, raw_table_name, staged_model_name
+from sluice.schemas import MONTHLY_MART as MONTHLY_MART_SCHEMA
 from sluice.sources.seeds import load_seed
 from sluice.functions import month_start, parse_date
-from sluice.sources.warehouse import Warehouse, data_files, publish_model, read_lines, write_lines
+from sluice.sources.warehouse import Warehouse, publish_model
 
 MONTHLY_MART = "fct_petroleum_consumption_monthly"
 
@@ -48,52 +50,69 @@ def _stopped(rows: list, on_failure: str) -> bool:
     return on_failure == "stop" and any(r["status"] != "pass" for r in rows)
 
 
-# Beside each stored staging version: the raw data files it was built from.
-STAGED_FROM = "_raw_files"
+def _touched_months(wh: Warehouse, feed: str, reader: str) -> tuple[set[str], set]:
+    """(batches, months in them) of a feed's raw table that a later step has not taken over yet."""
+    new = wh.unseen_batches("raw", raw_table_name(feed), reader)
+    rows = wh.read_log("raw", raw_table_name(feed), RAW_SERIES, new) if new else None
+    # At most one value for each calendar month reaches the driver.
+    return new, {r.m for r in rows.select(month_start(parse_date("period")).alias("m")).distinct().collect()} if rows is not None else set()
+
+
+def in_months(month: Column, months: Collection) -> Column:
+    """Whether a month is one of the given ones, of which None stands for no month."""
+    return F.coalesce(month.isin([m for m in months if m is not None]), F.lit(None in months))
+
+
+def raw_rows_of_months(raw: DataFrame, months: Collection) -> DataFrame:
+    """The raw rows of some months; Parquet row groups without any of them are skipped.
+
+    All rows of an observation have the same period, so staging these rows alone gives
+    what staging the whole table gives for the months.
+    """
+    near = series.period_text_in_months([m for m in months if m is not None])
+    return raw.where(near | F.col("period").isNull() if None in months else near).where(in_months(month_start(parse_date("period")), months))
 
 
 def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
-    """Stage a feed's raw table and store it in the staging layer.
+    """Stage a feed's raw table and store it in the staging layer, a partition for each month.
 
     Staging is stored rather than left as a view because the checks and the
-    mart both read it; the dedup then runs once. Each stored version lists
-    the raw data files it reflects. When the raw table has only gained files
-    since then, only the months found in the new files are restaged from the
-    raw table (their period text ranges reach the Parquet scan) and the
-    other months are kept as stored: every row of an observation key has the
-    same period, so a month's staged rows depend on that month's raw rows
-    alone. A first run, a raw table that lost or replaced files, or
-    ``full=True`` restages everything.
+    mart both read it; the dedup then runs once. Only the months found in raw batches that
+    are new since the last run are staged again and replaced. Without any, nothing is
+    written. A first run, or ``full=True``, stages everything.
     """
-    spark = wh.spark
     model = staged_model_name(feed)
-    raw_path = wh.path("raw", raw_table_name(feed))
-    files = data_files(spark, raw_path)
-    raw = spark.read.schema(RAW_SERIES).parquet(raw_path) if files else spark.createDataFrame([], RAW_SERIES)
-    current = wh.current_path("staging", model)
-    listed = None if full or current is None else read_lines(spark, f"{current}/{STAGED_FROM}")
-    seen = None if listed is None else set(listed)
-    if seen is None or not seen <= set(files):
-        staged = series.stage_series(raw)
+    raw = wh.read_log("raw", raw_table_name(feed), RAW_SERIES)
+    if raw is None:
+        raw = wh.spark.createDataFrame([], RAW_SERIES)
+    staged = series.stage_series(raw)
+    schema = staged.schema
+    if full or not wh.batches("audit", f"{raw_table_name(feed)}_seen_by_staging"):
+        new, months = wh.batches("raw", raw_table_name(feed)), None
     else:
-        new = [f for f in files if f not in seen]
-        if not new:
-            return publish_model(spark.read.parquet(current), model)
-        month = month_start(parse_date("period"))
-        months = [r["m"] for r in spark.read.schema(RAW_SERIES).parquet(*new)
-                  .select(month.alias("m")).distinct().collect()]
-        dated = [m for m in months if m is not None]
-        touched = series.period_text_in_months(dated) & month.isin(dated)
-        stored_month = month_start("period_date")
-        keep = ~F.coalesce(stored_month.isin(dated), F.lit(False))
-        if None in months:
-            touched = touched | F.col("period").isNull()
-            keep = keep & F.col("period_date").isNotNull()
-        fresh = series.stage_series(raw.where(touched))
-        staged = spark.read.parquet(current).where(keep).unionByName(fresh)
-    stored = publish_model(staged, model, layer="staging", materialized="table", warehouse=wh)
-    write_lines(spark, f"{wh.current_path('staging', model)}/{STAGED_FROM}", files)
-    return stored
+        new, months = _touched_months(wh, feed, "staging")
+        staged = series.stage_series(raw_rows_of_months(raw, months))
+    if new:
+        wh.replace_parts(staged.withColumn("month", month_start("period_date")), "staging", model, "month")
+        wh.mark_seen(raw_table_name(feed), "staging", new)
+    stored = wh.read_parts("staging", model, schema)
+    return publish_model(wh.spark.createDataFrame([], schema) if stored is None else stored, model)
+
+
+def read_monthly_mart(wh: Warehouse) -> DataFrame | None:
+    """The stored monthly mart, or None before its first build."""
+    stored = wh.read_parts("marts", MONTHLY_MART, MONTHLY_MART_SCHEMA)
+    # Only the mark of a month without rows has no product name.
+    return None if stored is None else stored.where(F.col("product_name").isNotNull())
+
+
+def replace_mart_months(wh: Warehouse, rows: DataFrame, months: Collection | None = None) -> None:
+    """Replace the given months of the stored mart by ``rows``; without months, all those that the rows lie in."""
+    if months is not None:
+        # An empty month is written as a mark, since Spark replaces only partitions that get a row.
+        marks = wh.spark.createDataFrame([(m, None, None, None) for m in months], MONTHLY_MART_SCHEMA)
+        rows = rows.unionByName(marks)
+    wh.replace_parts(rows, "marts", MONTHLY_MART, "month")
 
 
 def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: str = "report",
@@ -105,8 +124,9 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
     the new staging. By default keys match by plain equality, so a key with a
     NULL part never matches and stays beside its new row; with ``null_safe``
     NULL parts match each other and a repeated run leaves the mart as it
-    was. A run stopped after its append and started again finds its pages
-    already ingested and appends nothing more.
+    was. Only months with new rows are written (by plain equality, also those with
+    NULL key parts). A run stopped after its append and started again finds its pages
+    already ingested, appends nothing more and completes the other steps.
     """
     loaded = load_series(wh, payloads, feeds=[feed])
     staged = restage_series(wh, feed)
@@ -117,10 +137,21 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
         return RunResult(stored_report, report, loaded)
     if feed != "consumption":
         return RunResult(staged, report, loaded)
-    old = wh.read("marts", MONTHLY_MART)
-    mart = series.upsert_monthly(old, series.monthly_mart(staged), null_safe=null_safe)
-    stored = publish_model(mart, MONTHLY_MART, layer="marts", materialized="table", warehouse=wh)
-    return RunResult(stored, report, loaded)
+    old = read_monthly_mart(wh)
+    if old is None:
+        new = wh.batches("raw", raw_table_name(feed))
+        replace_mart_months(wh, series.monthly_mart(staged))
+    else:
+        new, months = _touched_months(wh, feed, "mart")
+        if not null_safe:
+            months |= {r.month for r in old.where("month is null or units is null").select("month").distinct().collect()}
+        if months:
+            fresh = series.monthly_mart(staged.where(in_months(month_start("period_date"), months)))
+            replace_mart_months(wh, series.upsert_monthly(old.where(in_months(F.col("month"), months)), fresh, null_safe=null_safe))
+    wh.mark_seen(raw_table_name(feed), "mart", new)
+    stored = read_monthly_mart(wh)
+    mart = publish_model(wh.spark.createDataFrame([], MONTHLY_MART_SCHEMA) if stored is None else stored, MONTHLY_MART)
+    return RunResult(mart, report, loaded)
 
 
 def load_seeds(wh: Warehouse, seeds: dict[str, str], format: str = "csv") -> dict[str, DataFrame]:

@@ -164,7 +164,7 @@ def series_load_rows(payloads: DataFrame, starts: dict[str, str]) -> DataFrame:
     """New raw rows per feed: valid records on or after the feed's request start.
 
     ``starts`` maps feed to its ``yyyy-MM-dd`` request start. ``loaded_at``
-    is the page's fetch time; repeats within a page are kept.
+    is the page's fetch time; repeats within a page are kept. ``fetch_id`` names the page.
     """
     start = None
     for feed, s in starts.items():
@@ -173,7 +173,7 @@ def series_load_rows(payloads: DataFrame, starts: dict[str, str]) -> DataFrame:
         start = F.when(cond, lit) if start is None else start.when(cond, lit)
     rows = valid_series_records(payloads)
     kept = rows.where(F.to_date("period", "yyyy-MM-dd") >= start)
-    return kept.select("feed", *SERIES_TEXT_COLUMNS, F.col("fetched_at").alias("loaded_at"))
+    return kept.select("feed", *SERIES_TEXT_COLUMNS, F.col("fetched_at").alias("loaded_at"), "fetch_id")
 
 
 # Crew roster responses ----------------------------------------------------

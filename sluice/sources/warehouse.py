@@ -2,8 +2,10 @@
 
 A warehouse is a folder of layers (``raw``, ``staging``, ``marts``,
 ``snapshots`` and ``audit`` for check reports), each holding one folder per table, on any file system Spark
-can reach. Raw tables are append-only load logs: each append adds files.
-Tables that a run replaces (marts, snapshots) are written as numbered
+can reach. Raw tables are append-only load logs in which every batch is a partition
+of its own, so writing a batch again replaces it instead of doubling its rows. Tables of
+which a run replaces some parts are partitioned too, and Spark overwrites just those
+partitions. Small tables that a run replaces as a whole are written as numbered
 versions: a new version is written beside the old ones and readers take the
 newest version whose write committed (Spark's ``_SUCCESS`` marker), so a
 failed or repeated run never leaves a half-written table behind and a table
@@ -13,9 +15,12 @@ is never overwritten while it is being read.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 LAYERS = ("raw", "staging", "marts", "snapshots", "audit")
 
@@ -81,69 +86,13 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the data files directly in a table folder, sorted.
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write rows to a partitioned folder; the partitions that they lie in are replaced, all others keep their files.
 
-    Hidden and metadata files (names starting with ``_`` or ``.``) are left
-    out, as Spark's readers leave them out.
+    Each partition's files come in place by one rename once every task has ended, so a
+    partition is there as a whole or not at all. Rows may be read from partitions that they replace.
     """
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(jpath)
-                  if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
-
-
-def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Move the data files of one folder into another, each named ``prefix`` and its old name.
-
-    Files that an earlier attempt has already moved are not there any more, so an
-    interrupted move can be repeated.
-    """
-    fs, folder = _fs(spark, target)
-    fs.mkdirs(folder)
-    for file in data_files(spark, source):
-        rename(spark, file, f"{target}/{prefix}{file.rsplit('/', 1)[1]}")
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder, unless another run has just done so."""
-    if path_exists(spark, target):
-        return
-    fs, old = _fs(spark, source)
-    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(new.getParent())
-    if not fs.rename(old, new) and not fs.exists(new):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Write a small text file (one line per entry) through the Hadoop file system."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray("".join(f"{line}\n" for line in lines), "utf-8"))
-    finally:
-        out.close()
-
-
-def read_lines(spark: SparkSession, path: str) -> list[str] | None:
-    """The lines of a small text file, or None when it does not exist."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return lines
-    finally:
-        stream.close()
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 class Warehouse:
@@ -158,21 +107,44 @@ class Warehouse:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
         return f"{self.root}/{layer}/{name}"
 
-    # Append-only tables -------------------------------------------------
+    # Append-only tables, a partition for each batch ----------------------
 
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows without deduplicating; the table is created if missing."""
-        append_raw(df, self.path(layer, name))
+    def append(self, df: DataFrame, layer: str, name: str, batch: str | None = None) -> None:
+        """Add rows to a log as one batch; a batch of that name that is there already is replaced."""
+        replace_partitions(df.withColumn("batch", F.lit(batch or uuid.uuid4().hex)), self.path(layer, name), ["batch"])
 
-    def read_log(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """An append-only table, or None when it does not exist or holds no files."""
+    def read_log(self, layer: str, name: str, schema: StructType | None = None, batches: Collection[str] | None = None) -> DataFrame | None:
+        """The rows of a log, or only those of some batches; None when it does not exist or holds none."""
         path = self.path(layer, name)
         if not has_data_files(self.spark, path):
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(StructType([*schema.fields, StructField("batch", StringType())]))
+        rows = reader.parquet(path)
+        return (rows if batches is None else rows.where(F.col("batch").isin(list(batches)))).drop("batch")
+
+    def batches(self, layer: str, name: str) -> set[str]:
+        """The names of a log's batches."""
+        return {d.removeprefix("batch=") for d in list_dirs(self.spark, self.path(layer, name)) if d.startswith("batch=")}
+
+    def unseen_batches(self, layer: str, name: str, reader: str) -> set[str]:
+        """The batches of a log that ``reader``, a name for some later step, has not marked as done."""
+        seen = self.read_log("audit", f"{name}_seen_by_{reader}")
+        return self.batches(layer, name) - ({r.seen for r in seen.distinct().collect()} if seen is not None else set())
+
+    def mark_seen(self, name: str, reader: str, batches: Collection[str]) -> None:
+        if batches:
+            self.append(self.spark.createDataFrame([(b,) for b in batches], "seen string").coalesce(1), "audit", f"{name}_seen_by_{reader}")
+
+    # Tables of which runs replace parts -----------------------------------
+
+    def replace_parts(self, df: DataFrame, layer: str, name: str, by: str) -> None:
+        """Replace the partitions of a table that the rows lie in."""
+        replace_partitions(df, self.path(layer, name), [by])
+
+    def read_parts(self, layer: str, name: str, schema: StructType) -> DataFrame | None:
+        """A partitioned table, or None when it does not exist or has no rows."""
+        path = self.path(layer, name)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names) if has_data_files(self.spark, path) else None
 
     # Versioned tables ---------------------------------------------------
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from sluice.functions import month_start, parse_date
 from sluice.plans import series, shop
 from sluice.plans.loads import load_series
-from sluice.plans.pipelines import MONTHLY_MART
+from sluice.plans.pipelines import raw_rows_of_months, read_monthly_mart, replace_mart_months
 from sluice.schemas import FEEDS, ORDER_BATCHES, RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name
-from sluice.sources.warehouse import Warehouse, append_raw, path_exists, publish_model
+from sluice.sources.warehouse import Warehouse, path_exists, publish_model, replace_partitions
 
 # Without a cursor every valid record loads: the start is before any period.
 NO_CURSOR = {feed: "0001-01-01" for feed in FEEDS}
@@ -56,28 +56,24 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> No
         raise query.exception()
 
 
-def stream_refresh(stream: DataFrame, raw_target: str, refresh, checkpoint: str, available_now: bool = True,
-                   format: str = "parquet", **options) -> None:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The name that Spark gave a stream when its checkpoint was made; restarts keep it."""
+    return spark.read.text(f"{checkpoint.rstrip('/')}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
+def stream_refresh(stream: DataFrame, raw_target: str, refresh, checkpoint: str, available_now: bool = True) -> None:
     """Append each micro-batch of ``stream`` to a raw table, then refresh downstream.
 
-    ``refresh(spark)`` rebuilds whatever reads the raw table (staging, marts)
-    after every micro-batch. The stream's checkpoint makes a restart resume
-    with the first unprocessed input; an epoch that already finished is
-    skipped when Spark replays it. A crash between the append and the end of
-    the epoch appends that micro-batch again on replay, so the raw table is
-    a load log read through latest-wins staging, where repeated rows are
-    harmless.
+    ``raw_target`` is a folder, in which each micro-batch becomes a partition named after
+    the stream and its epoch. One that Spark replays after a stop replaces its own
+    partition, so no row is there twice. ``refresh(spark)`` rebuilds whatever reads the raw
+    table (staging, marts) after every micro-batch, a replayed one included. The stream's
+    checkpoint makes a restart resume with the first unprocessed input.
     """
-    spark = stream.sparkSession
-    done = f"{checkpoint.rstrip('/')}/_refreshed"
-
     def process(batch: DataFrame, epoch: int) -> None:
-        marker = f"{done}/{epoch:012d}"
-        if path_exists(spark, marker):
-            return
-        append_raw(batch, raw_target, format=format, **options)
+        name = f"{stream_id(batch.sparkSession, checkpoint)}-{epoch:012d}"
+        replace_partitions(batch.withColumn("batch", F.lit(name)), raw_target, ["batch"])
         refresh(batch.sparkSession)
-        _touch(spark, marker)
 
     _run(stream, process, checkpoint, available_now)
 
@@ -102,21 +98,13 @@ def apply_series_pages(wh: Warehouse, pages: DataFrame, batch_id: str | None = N
     calendar month, however many rows arrive.
     """
     loaded = load_series(wh, pages, starts=NO_CURSOR, batch_id=batch_id)
-    months = [r["month"] for r in loaded.where(F.col("feed") == "consumption")
-              .select(month_start(parse_date("period")).alias("month")).distinct().collect()]
+    months = {r["month"] for r in loaded.where(F.col("feed") == "consumption")
+              .select(month_start(parse_date("period")).alias("month")).distinct().collect()}
     raw = wh.read_log("raw", raw_table_name("consumption"), RAW_SERIES)
-    current = wh.read("marts", MONTHLY_MART)
-    if current is None and raw is not None:
-        wh.write_version(series.monthly_mart(series.stage_series(raw)), "marts", MONTHLY_MART)
+    if raw is not None and read_monthly_mart(wh) is None:
+        replace_mart_months(wh, series.monthly_mart(series.stage_series(raw)))
     elif months:
-        # Every row of an observation key has the same period, so filtering
-        # by month before the dedup is exact and spares the untouched months;
-        # the text range lets the scan skip row groups of other months.
-        touched = raw.where(series.period_text_in_months(months)).where(
-            month_start(parse_date("period")).isin(months))
-        recomputed = series.monthly_mart(series.stage_series(touched))
-        month_df = wh.spark.createDataFrame([(m,) for m in months], "month date")
-        wh.write_version(series.replace_months(current, recomputed, month_df), "marts", MONTHLY_MART)
+        replace_mart_months(wh, series.monthly_mart(series.stage_series(raw_rows_of_months(raw, months))), months)
     refresh_staged_views(wh)
 
 
@@ -138,11 +126,11 @@ def stream_series_refresh(wh: Warehouse, landing: str, checkpoint: str, availabl
     def process(batch: DataFrame, epoch: int) -> None:
         if _epoch_done(wh, "series_stream", epoch):
             return
-        apply_series_pages(wh, batch, batch_id=f"series_stream-{epoch:012d}")
+        apply_series_pages(wh, batch, batch_id=f"{stream_id(spark, checkpoint)}-{epoch:012d}")
         _mark_epoch(wh, "series_stream", epoch)
 
     _run(stream, process, checkpoint, available_now)
-    return wh.read("marts", MONTHLY_MART)
+    return read_monthly_mart(wh)
 
 
 def apply_order_batches(wh: Warehouse, rows: DataFrame, epoch: int) -> None:

@@ -97,5 +97,20 @@ def test_stream_refresh_appends_each_file_once_and_refreshes(spark, tmp_path):
     rows.where(F.col("k") >= 3).coalesce(1).write.mode("append").parquet(landing)
     stream_refresh(stream(landing), raw, refresh, ckpt)
     stream_refresh(stream(landing), raw, refresh, ckpt)
-    assert rows_of(spark.read.parquet(raw)) == rows_of(rows)
+    assert rows_of(spark.read.parquet(raw).drop("batch")) == rows_of(rows)
     assert refreshed == [3, 6]
+
+
+def test_stream_refresh_replayed_after_a_stop_appends_once(spark, tmp_path):
+    landing, raw, ckpt = str(tmp_path / "landing"), str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    spark.range(5).write.parquet(landing)
+
+    def stop(session):
+        raise InterruptedError
+
+    stream = spark.readStream.schema("id long").parquet
+    with pytest.raises(Exception):
+        stream_refresh(stream(landing), raw, stop, ckpt)
+    assert spark.read.parquet(raw).count() == 5
+    stream_refresh(stream(landing), raw, lambda session: None, ckpt)
+    assert spark.read.parquet(raw).count() == 5

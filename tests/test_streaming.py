@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluice.plans import jobs, loads, pipelines, series
 from sluice.schemas import ORDER_BATCHES, SERIES_PAYLOADS
 from sluice.sources.warehouse import Warehouse
+from sluice.streaming import refresh
 from sluice.streaming.refresh import (apply_order_batches, apply_series_pages, batch_reports, stream_order_changes,
                                       stream_series_refresh)
 
@@ -42,12 +43,12 @@ def test_series_stream_equals_full_recompute(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     for feed in ("consumption", "import_export", "input_utilization"):
         wh.append(jobs.raw_series_table(spark, folder, feed), "raw", f"raw_petroleum_{feed}")
-    wh.write_version(jobs.consumption_monthly_mart(spark, folder), "marts", pipelines.MONTHLY_MART)
+    pipelines.replace_mart_months(wh, jobs.consumption_monthly_mart(spark, folder))
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     pages = jobs.series_payloads_table(spark, folder).select(*SERIES_PAYLOADS.fieldNames())
     land_in_groups(pages, "fetched_at", landing, 3, lambda: stream_series_refresh(wh, landing, ckpt))
     raw = wh.read_log("raw", "raw_petroleum_consumption")
-    assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
+    assert rows_of(pipelines.read_monthly_mart(wh)) == rows_of(series.monthly_mart(series.stage_series(raw)))
     # Landing the same pages again ingests nothing new.
     before = raw.count()
     pages.write.mode("append").parquet(landing)
@@ -60,7 +61,7 @@ def test_series_backlog_in_small_micro_batches_equals_full_recompute(spark, tmp_
     folder = data_dir("sf0.001")
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.append(jobs.raw_series_table(spark, folder, "consumption"), "raw", "raw_petroleum_consumption")
-    wh.write_version(jobs.consumption_monthly_mart(spark, folder), "marts", pipelines.MONTHLY_MART)
+    pipelines.replace_mart_months(wh, jobs.consumption_monthly_mart(spark, folder))
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     pages = jobs.series_payloads_table(spark, folder).select(*SERIES_PAYLOADS.fieldNames())
     # The whole backlog lands before the stream starts, one file per group.
@@ -70,10 +71,10 @@ def test_series_backlog_in_small_micro_batches_equals_full_recompute(spark, tmp_
     commits = [f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]
     assert len(files) >= 2 and len(commits) == len(files)
     raw = wh.read_log("raw", "raw_petroleum_consumption")
-    assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
+    assert rows_of(pipelines.read_monthly_mart(wh)) == rows_of(series.monthly_mart(series.stage_series(raw)))
 
 
-@pytest.mark.parametrize("stops_before", ["raw append", "fetch log", "mart"])
+@pytest.mark.parametrize("stops_before", ["second feed", "mart"])
 def test_series_pages_replayed_after_a_stop_load_once(spark, tmp_path, monkeypatch, stops_before):
     folder = data_dir("sf0.001")
     wh = Warehouse(spark, str(tmp_path / "wh"))
@@ -81,26 +82,25 @@ def test_series_pages_replayed_after_a_stop_load_once(spark, tmp_path, monkeypat
     # The warehouse starts with raw rows but without a mart.
     wh.append(jobs.raw_series_table(spark, folder, "consumption"), "raw", "raw_petroleum_consumption")
     before = wh.read_log("raw", "raw_petroleum_consumption").count()
-    move, write = loads.move_files, Warehouse.write_version
+    append = Warehouse.append
 
-    def stopping_move(spark, source, target, prefix):
-        if stops_before == "raw append" and target.endswith("import_export") or stops_before == "fetch log" and target.endswith(loads.INGEST_LOG):
+    def stopping_append(self, df, layer, name, batch=None):
+        if stops_before == "second feed" and name.endswith("import_export"):
             raise InterruptedError
-        move(spark, source, target, prefix)
+        append(self, df, layer, name, batch)
 
-    def stopping_write(self, *args, **kwargs):
-        if stops_before == "mart":
-            raise InterruptedError
-        return write(self, *args, **kwargs)
+    def stop(*args):
+        raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(loads, "move_files", stopping_move)
-        patched.setattr(Warehouse, "write_version", stopping_write)
+        patched.setattr(Warehouse, "append", stopping_append)
+        patched.setattr(refresh, "replace_mart_months", stop)
         with pytest.raises(InterruptedError):
             apply_series_pages(wh, pages, batch_id="one")
     for _ in range(2):
         apply_series_pages(wh, pages, batch_id="one")
+    for feed in ("consumption", "import_export"):
+        new = loads.series_load_rows(pages, {feed: "0001-01-01"}).where(f"feed = '{feed}'").count()
+        assert new > 0 and wh.read_log("raw", f"raw_petroleum_{feed}").count() == new + (before if feed == "consumption" else 0)
     raw = wh.read_log("raw", "raw_petroleum_consumption")
-    new = loads.series_load_rows(pages, {"consumption": "0001-01-01"}).where("feed = 'consumption'").count()
-    assert new > 0 and raw.count() == before + new
-    assert rows_of(wh.read("marts", pipelines.MONTHLY_MART)) == rows_of(series.monthly_mart(series.stage_series(raw)))
+    assert rows_of(pipelines.read_monthly_mart(wh)) == rows_of(series.monthly_mart(series.stage_series(raw)))

@@ -1,6 +1,7 @@
 """Round trips through the warehouse, seeds and whole runs."""
 
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
@@ -9,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.plans import jobs, pipelines, series
-from sluice.schemas import RAW_ORDERS
+from sluice.schemas import MONTHLY_MART, RAW_ORDERS
 from sluice.sources.seeds import load_seed
-from sluice.sources.warehouse import Warehouse, data_files, publish_model, read_lines
+from sluice.sources.warehouse import Warehouse, publish_model
 
 from comparison import data_dir, rows_of
 
@@ -58,6 +59,26 @@ def test_csv_seed_keeps_blanks_and_nulls_and_fails_on_bad_fields(spark, tmp_path
         load_seed(spark, str(bad), RAW_ORDERS).collect()
 
 
+def test_a_repeated_batch_replaces_itself(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k bigint, v string")
+    for batch in ("one", "two", "two"):
+        wh.append(df, "raw", "t", batch)
+    assert rows_of(wh.read_log("raw", "t")) == rows_of(df.unionAll(df))
+    assert rows_of(wh.read_log("raw", "t", batches=["one"])) == rows_of(df)
+    assert wh.unseen_batches("raw", "t", "staging") == {"one", "two"}
+    wh.mark_seen("t", "staging", ["one"])
+    assert wh.unseen_batches("raw", "t", "staging") == {"two"} and wh.unseen_batches("raw", "t", "mart") == {"one", "two"}
+
+
+def stored_files(wh, layer, name):
+    return {str(f) for f in pathlib.Path(wh.path(layer, name)).rglob("*.parquet")}
+
+
+def staged_rows(wh, feed="consumption"):
+    return rows_of(wh.spark.read.parquet(wh.path("staging", f"stg_petroleum_{feed}")).select(*series.STAGED_COLUMNS))
+
+
 def seeded(spark, tmp_path, folder, feed):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.append(jobs.raw_series_table(spark, folder, feed), "raw", f"raw_petroleum_{feed}")
@@ -67,7 +88,7 @@ def seeded(spark, tmp_path, folder, feed):
 def test_refresh_rerun_finds_pages_ingested_and_keeps_the_mart(spark, tmp_path):
     folder = data_dir("sf0.001")
     wh = seeded(spark, tmp_path, folder, "consumption")
-    wh.write_version(jobs.consumption_monthly_mart(spark, folder), "marts", pipelines.MONTHLY_MART)
+    pipelines.replace_mart_months(wh, jobs.consumption_monthly_mart(spark, folder))
     pages = jobs.series_payloads_table(spark, folder)
     first = pipelines.refresh_series(wh, "consumption", pages)
     mart = rows_of(first.frame)
@@ -76,8 +97,7 @@ def test_refresh_rerun_finds_pages_ingested_and_keeps_the_mart(spark, tmp_path):
         ("stg_petroleum_consumption", "period_date")]
     second = pipelines.refresh_series(wh, "consumption", pages)
     assert second.loaded.count() == 0
-    staged_after = rows_of(wh.read("staging", "stg_petroleum_consumption"))
-    assert rows_of(series.stage_series(wh.read_log("raw", "raw_petroleum_consumption"))) == staged_after
+    assert rows_of(series.stage_series(wh.read_log("raw", "raw_petroleum_consumption"))) == staged_rows(wh)
     # Only NULL-keyed rows can grow on a rerun: they never match a batch key.
     grown = rows_of(second.frame) - mart
     assert all(None in (r[0], r[1], r[3]) for r in grown.elements())
@@ -89,7 +109,7 @@ def test_null_safe_rerun_leaves_the_mart_unchanged(spark, tmp_path):
     # A stored mart with a NULL-unit row, which only a NULL-safe match replaces.
     old = jobs.consumption_monthly_mart(spark, folder)
     null_row = old.limit(1).withColumn("units", F.lit(None).cast("string"))
-    wh.write_version(old.unionByName(null_row), "marts", pipelines.MONTHLY_MART)
+    pipelines.replace_mart_months(wh, old.unionByName(null_row))
     pages = jobs.series_payloads_table(spark, folder)
     first = rows_of(pipelines.refresh_series(wh, "consumption", pages, null_safe=True).frame)
     second = pipelines.refresh_series(wh, "consumption", pages, null_safe=True)
@@ -163,21 +183,16 @@ def test_incremental_restage_equals_a_full_restage(spark, tmp_path):
     pages = jobs.series_payloads_table(spark, folder)
     times = sorted(r[0] for r in pages.select("fetched_at").distinct().collect())
     cut = times[len(times) // 2]
-    model = "stg_petroleum_consumption"
 
     def full():
         return rows_of(series.stage_series(wh.read_log("raw", "raw_petroleum_consumption", RAW_SERIES)))
 
     pipelines.refresh_series(wh, "consumption", pages.where(F.col("fetched_at") < cut))
     pipelines.refresh_series(wh, "consumption", pages.where(F.col("fetched_at") >= cut))
-    assert rows_of(wh.read("staging", model)) == full()
-    # The stored version records exactly the raw files it reflects, so the
-    # next run restages only the months of files added after it.
-    recorded = read_lines(spark, f"{wh.current_path('staging', model)}/{pipelines.STAGED_FROM}")
-    assert recorded == data_files(spark, wh.path("raw", "raw_petroleum_consumption"))
+    assert staged_rows(wh) == full()
     # Rows appended by other means are picked up too. Made-up rows: a NULL
     # period, and a later load of an existing observation with a new value.
-    some = wh.read("staging", model).where(F.col("period_date").isNotNull()).first()
+    some = spark.table("stg_petroleum_consumption").where(F.col("period_date").isNotNull()).first()
     extra = spark.createDataFrame([
         (None, "R9", "Area", "EPX", "Fuel X", "VPP", "Supplied", "WX", "Series X", "1", "MBBL", None),
         (some["period_date"].isoformat(), some["duoarea"], some["area_name"], some["product"],
@@ -186,11 +201,37 @@ def test_incremental_restage_equals_a_full_restage(spark, tmp_path):
     ], RAW_SERIES)
     wh.append(extra, "raw", "raw_petroleum_consumption")
     pipelines.restage_series(wh, "consumption")
-    assert rows_of(wh.read("staging", model)) == full()
-    # Nothing new: no new version is written.
-    before = wh.current_path("staging", model)
+    assert staged_rows(wh) == full()
+    # Nothing new: nothing is written.
+    before = stored_files(wh, "staging", "stg_petroleum_consumption")
     pipelines.restage_series(wh, "consumption")
-    assert wh.current_path("staging", model) == before
+    assert stored_files(wh, "staging", "stg_petroleum_consumption") == before
+
+
+def test_a_run_writes_only_the_months_with_new_rows(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    wh = seeded(spark, tmp_path, folder, "consumption")
+    none = jobs.series_payloads_table(spark, folder).limit(0)
+    first = rows_of(pipelines.refresh_series(wh, "consumption", none, null_safe=True).frame)
+    tables = [("staging", "stg_petroleum_consumption"), ("marts", pipelines.MONTHLY_MART)]
+    before = [stored_files(wh, *t) for t in tables]
+    assert rows_of(pipelines.refresh_series(wh, "consumption", none, null_safe=True).frame) == first
+    assert [stored_files(wh, *t) for t in tables] == before
+    pipelines.refresh_series(wh, "consumption", jobs.series_payloads_table(spark, folder), null_safe=True)
+    for old, table in zip(before, tables):
+        new = stored_files(wh, *table)
+        months = {f.split("month=")[1].split("/")[0] for f in new ^ old}
+        assert months and min(months) >= "2026-10-01" and len(new & old) > len(new ^ old)
+    assert rows_of(pipelines.read_monthly_mart(wh)) >= rows_of(series.monthly_mart(series.stage_series(wh.read_log("raw", "raw_petroleum_consumption"))))
+
+
+def test_a_month_without_rows_is_empty_in_the_mart(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    month, other = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = spark.createDataFrame([(month, "A", None, "x"), (other, "B", None, None), (None, "C", None, None)], MONTHLY_MART)
+    pipelines.replace_mart_months(wh, rows)
+    pipelines.replace_mart_months(wh, rows.limit(0), [month, None])
+    assert [r.product_name for r in pipelines.read_monthly_mart(wh).collect()] == ["B"]
 
 
 _PERIODS = ["2024-01-05", "2024-01-26", "2024-02-02", "2024-03-29", None]
@@ -217,4 +258,4 @@ def test_restage_after_each_append_equals_full_restage(spark, tmp_path, rows, pi
         wh.append(spark.createDataFrame(raw[i:i + size], RAW_SERIES), "raw", "raw_petroleum_consumption")
         pipelines.restage_series(wh, "consumption")
     full = series.stage_series(spark.createDataFrame(raw, RAW_SERIES))
-    assert rows_of(wh.read("staging", "stg_petroleum_consumption")) == rows_of(full)
+    assert staged_rows(wh) == rows_of(full)
