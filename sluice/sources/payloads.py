@@ -3,20 +3,23 @@
 A landed page is one fetched API response kept as text. Pages can be landed
 twice (identical rows per ``fetch_id``); a page is usable when the fetch
 succeeded (HTTP 200) and its body is a JSON object with an array at
-``response.data``. Parsing is Spark's JSON reader on the executors;
-only the declared record fields are read, all as text.
+``response.data``. Each body is parsed once, by a strict parser that keeps numbers as
+they are written; Spark's own JSON functions read them as doubles and accept single quotes.
+Only the declared record fields are read, all as text.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import is_decimal_text, is_iso_date
-from sluice.schemas import FEEDS, SERIES_RECORD, SERIES_RECORD_FIELDS, SERIES_TEXT_COLUMNS
+from sluice.schemas import FEEDS, SERIES_RECORD_FIELDS, SERIES_TEXT_COLUMNS
 
 PAGE_COLUMNS = ["fetch_id", "route", "fetched_at"]
 
@@ -26,48 +29,98 @@ def landed_pages(payloads: DataFrame, id_col: str = "fetch_id") -> DataFrame:
     return payloads.dropDuplicates([id_col])
 
 
-def json_records(body: Column, path: str, record_schema: T.StructType) -> Column:
-    """The array at a dotted path of a JSON document, as one struct per element.
+class _Number(str):
+    """A JSON number as written."""
 
-    NULL when there is no array. A number in a text field is kept as it is
-    written. An element that is not an object has NULL in every field.
-    """
-    text = "|".join(re.escape(f.name) for f in record_schema if isinstance(f.dataType, T.StringType))
-    if text:
-        # Read as text, a bare number would first go through a double.
-        body = F.regexp_replace(body, rf'("(?:{text})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    found = F.from_json(body, envelope_schema(path, T.StringType()))
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+_PARSER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
+
+
+def parse_json(body: str):
+    """A whole JSON document, with numbers as text; anything else is a ValueError."""
+    try:
+        return _PARSER.decode(body)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+
+
+def array_at(document, path: str) -> list | None:
+    """The array at a dotted path of a parsed document, if there is one."""
     for name in path.split("."):
-        found = found[name]
-    return F.transform(found, lambda element: F.from_json(element, record_schema))
+        document = document.get(name) if isinstance(document, dict) else None
+    return document if isinstance(document, list) else None
+
 
+def _json_text(value) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
-def _is_one_document(body: Column) -> Column:
-    """Whether a text is one whole JSON document, with nothing cut off or added."""
-    # Counting elements tokenises the whole text without building anything.
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(alone & (~body.rlike(r"^\s*\{") | body.rlike(r"\}\s*$")), F.lit(False))
+
+def _as_text(value) -> str | None:
+    """A field as text: strings and numbers as they are, other values as JSON."""
+    if value is None:
+        return None
+    text = str(value) if isinstance(value, str) else _json_text(value)
+    # Half a surrogate pair is valid in JSON, but not in a column of text.
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
+def with_records(df: DataFrame, body_col: str, path: str, fields: list[str]) -> DataFrame:
+    """``df`` without its bodies, but with ``is_json`` and ``records``, the array at ``path`` of each.
+
+    Both are NULL for a NULL body. ``records`` is NULL when there is no array; an element that
+    is not an object has NULL in every field.
+    """
+    keep = [f for f in df.schema if f.name != body_col]
+    record = pa.struct([(f, pa.string()) for f in fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # One body at a time: its records are much larger as objects than as columns.
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                body, sound, records = row.column(len(keep))[0].as_py(), None, None
+                if body is not None:
+                    try:
+                        found, sound = array_at(parse_json(body), path), True
+                    except ValueError:
+                        found, sound = None, False
+                    if found is not None:
+                        found = [r if isinstance(r, dict) else {} for r in found]
+                        columns = [pa.array([_as_text(r.get(f)) for r in found], pa.string()) for f in fields]
+                        records = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(record)))
+                yield pa.RecordBatch.from_arrays(
+                    [*row.columns[:len(keep)], pa.array([sound], pa.bool_()), pa.nulls(1, pa.list_(record)) if records is None else records],
+                    names=[*(f.name for f in keep), "is_json", "records"])
+
+    element = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    schema = T.StructType([*keep, T.StructField("is_json", T.BooleanType()), T.StructField("records", T.ArrayType(element))])
+    return df.select(*(f.name for f in keep), body_col).mapInArrow(run, schema)
 
 
 def classify_pages(pages: DataFrame, body_col: str = "body", status_col: str = "http_status") -> DataFrame:
-    """Add ``records`` (the array at response.data, NULL unless usable) and
-    ``page_reason`` (NULL for a usable page).
+    """The pages without their bodies, but with ``records`` (the array at response.data, NULL unless usable)
+    and ``page_reason`` (NULL for a usable page).
 
     Reasons, the first that applies: ``no_response`` (NULL body or status),
     ``http_error`` (status other than 200), ``bad_json`` (not one whole JSON document),
     ``no_data`` (no array at response.data).
     """
-    body, status = F.col(body_col), F.col(status_col)
-    responded = body.isNotNull() & status.isNotNull()
-    ok = responded & (status == 200)
-    sound = _is_one_document(body)
-    records = F.when(ok & sound, json_records(body, "response.data", SERIES_RECORD))
-    with_records = pages.withColumn("records", records)
-    reason = (F.when(~responded, "no_response")
-               .when(status != 200, "http_error")
-               .when(F.col("records").isNull() & ~sound, "bad_json")
-               .when(F.col("records").isNull(), "no_data"))
-    return with_records.withColumn("page_reason", reason)
+    early = (F.when(F.col(body_col).isNull() | F.col(status_col).isNull(), "no_response")
+              .when(F.col(status_col) != 200, "http_error"))
+    judged = pages.withColumn("page_reason", early).withColumn(body_col, F.when(F.col("page_reason").isNull(), F.col(body_col)))
+    parsed = with_records(judged, body_col, "response.data", SERIES_RECORD_FIELDS)
+    late = F.when(~F.col("is_json"), "bad_json").when(F.col("records").isNull(), "no_data")
+    return parsed.withColumn("page_reason", F.coalesce("page_reason", late)).drop("is_json")
 
 
 def explode_records(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -83,27 +136,20 @@ def explode_records(classified: DataFrame, keep: list[str] | None = None) -> Dat
     return exploded.select(*keep, F.col("record_index").cast(T.IntegerType()).alias("record_index"), *fields)
 
 
-def envelope_schema(path: str, element: T.DataType) -> T.StructType:
-    """The JSON schema of a document holding an array at a dotted path."""
-    out: T.DataType = T.ArrayType(element)
-    for name in reversed(path.split(".")):
-        out = T.StructType([T.StructField(name, out)])
-    return out
-
-
 def unwrap_records(df: DataFrame, body_col: str, path: str, record_schema: T.StructType,
                    keep: list[str] | None = None) -> DataFrame:
     """One row per element of the JSON array at ``path`` in each body.
 
-    Only the fields of ``record_schema`` are read; ``json_records`` says how. A body with an empty array
+    Only the fields of ``record_schema`` are read, and cast from their text. A body with an empty array
     gives no rows; a body with no array at ``path`` (missing key, JSON null,
-    unparseable text) fails the query, because Spark's JSON parser would
-    otherwise turn it into NULL silently.
+    unparseable text) fails the query instead of losing its records silently.
     """
-    arr = json_records(F.col(body_col), path, record_schema)
-    shown = F.coalesce(F.col(body_col).substr(1, 200), F.lit("NULL"))
-    checked = F.when(arr.isNull(), F.raise_error(F.concat(F.lit(f"no array at {path} in body: "), shown)))
-    return df.select(*(keep or []), F.inline(checked.otherwise(arr)))
+    keep = keep or []
+    shown = F.coalesce(F.col(body_col).substr(1, 200), F.lit("NULL")).alias("shown body")
+    parsed = with_records(df.select(*keep, shown, body_col), body_col, path, record_schema.names)
+    checked = F.when(F.col("records").isNull(), F.raise_error(F.concat(F.lit(f"no array at {path} in body: "), "shown body")))
+    rows = parsed.select(*keep, F.explode(checked.otherwise(F.col("records"))).alias("r"))
+    return rows.select(*keep, *(F.col("r").getField(f.name).cast(f.dataType).alias(f.name) for f in record_schema))
 
 
 def unwrap_series_payloads(payloads: DataFrame) -> DataFrame:
@@ -123,15 +169,12 @@ def record_reason(period: Column | None = None, value: Column | None = None) ->
 def quarantine_series_records(payloads: DataFrame) -> DataFrame:
     """Every unusable page and every invalid record of a usable page, with the reason."""
     classified = classify_pages(landed_pages(payloads))
-    bad_pages = classified.where(F.col("page_reason").isNotNull()).select(
-        "fetch_id", "route", F.lit(None).cast(T.IntegerType()).alias("record_index"),
-        F.col("page_reason").alias("reason"),
-        F.lit(None).cast(T.StringType()).alias("period"), F.lit(None).cast(T.StringType()).alias("value"))
-    records = explode_records(classified, keep=["fetch_id", "route"])
-    bad_records = (records.withColumn("reason", record_reason())
-                   .where(F.col("reason").isNotNull())
-                   .select("fetch_id", "route", "record_index", "reason", "period", "value"))
-    return bad_pages.unionByName(bad_records)
+    rows = classified.select("fetch_id", "route", "page_reason", F.posexplode_outer("records").alias("record_index", "r"))
+    period, value = F.col("r.period"), F.col("r.value")
+    # An empty page has neither a reason nor a record.
+    reason = F.coalesce("page_reason", F.when(F.col("record_index").isNotNull(), record_reason(period, value)))
+    return rows.select("fetch_id", "route", "record_index", reason.alias("reason"), period.alias("period"), value.alias("value")).where(
+        F.col("reason").isNotNull())
 
 
 def empty_fetch_report(payloads: DataFrame) -> DataFrame:

@@ -128,3 +128,17 @@ def test_numbers_keep_their_text_and_odd_elements_lose_no_page(spark):
     bad = payloads.quarantine_series_records(pages).where("fetch_id = 2").collect()
     assert [r["reason"] for r in bad] == ["bad_json"]
     assert {r["fetch_id"]: (r["records"], r["verdict"]) for r in payloads.empty_fetch_report(pages).collect()} == {1: (4, "ok"), 2: (None, "unusable")}
+
+
+def test_strict_json_and_text_as_written(spark):
+    # Made-up bodies with odd elements and values.
+    wrap = '{"response": {"data": [%s]}}'
+    odd = [r'"{\"period\": \"2026-01-02\"}"', '{"value": 677.10}', '{"value": 1E3}', '{"value": [1.0, {"a": null}]}', '{"value": true}', '7', 'null', r'{"value": "\ud800é"}']
+    bodies = [wrap % ", ".join(odd), "{'response': {'data': []}}", wrap % '{"value": NaN}', wrap % "" + "x", "[" * 100_000, '{"response": {"data": {}}}', "[]", "null", wrap % ""]
+    rows = [(i, "petroleum/cons/wpsup", dt.datetime(2026, 1, 1), "2026-01-01", 0, 200, body) for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, SERIES_PAYLOADS)
+    found = sorted(payloads.unwrap_series_payloads(pages).collect(), key=lambda r: r.record_index)
+    assert [r.value for r in found] == [None, "677.10", "1E3", '[1.0,{"a":null}]', "true", None, None, "?é"]
+    assert all(r.period is None for r in found)
+    reasons = {r.fetch_id: r.reason for r in payloads.quarantine_series_records(pages).collect() if r.record_index is None}
+    assert reasons == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_data", 6: "no_data", 7: "no_data"}
