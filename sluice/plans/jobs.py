@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import checks, crew, loads, mart_history, pipelines, series, shop
+from sluice.plans import api_loads, checks, crew, loads, mart_history, pipelines, series, shop
 from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
-                            RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
+                            RAW_SERIES, SERIES_API_REPLIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
 from sluice.session import new_work_dir
-from sluice.sources import payloads
+from sluice.sources import payloads, series_api
 from sluice.sources.warehouse import Warehouse, path_exists, scan_source
 
 
@@ -227,6 +227,25 @@ def initial_series_load(spark: SparkSession, base: str) -> DataFrame:
     return loads.load_series(wh, series_payloads_table(spark, base))
 
 
+def _api_replies(spark: SparkSession, base: str) -> DataFrame:
+    return scan_source(spark, "series_api_replies", base).select(*SERIES_API_REPLIES.fieldNames())
+
+
+def series_api_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page of each recorded API listing, fetched anew, and which of its records have landed before."""
+    replies = _api_replies(spark, base)
+    wh = Warehouse(spark, new_work_dir(spark, "api-pages"))
+    pages = series_api.fetch_listings(replies, series_api.recorded, api_loads.landing_in(wh, "replay"), series_api.with_replies(replies), retry_wait=0)
+    return api_loads.page_coverage(pages, series_payloads_table(spark, base))
+
+
+def load_series_from_api(spark: SparkSession, base: str) -> DataFrame:
+    """The rows that loads of all recorded API listings append to new raw tables."""
+    replies = _api_replies(spark, base)
+    wh = Warehouse(spark, new_work_dir(spark, "api-load"))
+    return api_loads.load_from_api(wh, replies, series_api.recorded, prepare=series_api.with_replies(replies), retry_wait=0).rows
+
+
 # Crew responses ---------------------------------------------------------
 
 def _crew_payloads(spark: SparkSession, base: str) -> DataFrame:

@@ -93,7 +93,8 @@ def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
         new, months = _touched_months(wh, feed, "staging")
         staged = series.stage_series(raw_rows_of_months(raw, months))
     if new:
-        wh.replace_parts(staged.withColumn("month", month_start("period_date")), "staging", model, "month")
+        # Gathered by month, so that each gets few files; Spark splits a month that is too large for one task.
+        wh.replace_parts(staged.withColumn("month", month_start("period_date")).hint("rebalance", "month"), "staging", model, "month")
         wh.mark_seen(raw_table_name(feed), "staging", new)
     stored = wh.read_parts("staging", model, schema)
     return publish_model(wh.spark.createDataFrame([], schema) if stored is None else stored, model)
@@ -106,13 +107,21 @@ def read_monthly_mart(wh: Warehouse) -> DataFrame | None:
     return None if stored is None else stored.where(F.col("product_name").isNotNull())
 
 
+def store_first_mart(wh: Warehouse, mart: DataFrame) -> None:
+    """Store a mart that reflects all raw batches so far."""
+    replace_mart_months(wh, mart)
+    wh.mark_seen(raw_table_name("consumption"), "mart", wh.batches("raw", raw_table_name("consumption")))
+
+
 def replace_mart_months(wh: Warehouse, rows: DataFrame, months: Collection | None = None) -> None:
     """Replace the given months of the stored mart by ``rows``; without months, all those that the rows lie in."""
     if months is not None:
         # An empty month is written as a mark, since Spark replaces only partitions that get a row.
         marks = wh.spark.createDataFrame([(m, None, None, None) for m in months], MONTHLY_MART_SCHEMA)
         rows = rows.unionByName(marks)
-    wh.replace_parts(rows, "marts", MONTHLY_MART, "month")
+    # A month has a row for each product and unit, so one task can write it.
+    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.replace_parts(rows.repartition(tasks, "month"), "marts", MONTHLY_MART, "month")
 
 
 def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: str = "report",
@@ -139,8 +148,7 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
         return RunResult(staged, report, loaded)
     old = read_monthly_mart(wh)
     if old is None:
-        new = wh.batches("raw", raw_table_name(feed))
-        replace_mart_months(wh, series.monthly_mart(staged))
+        store_first_mart(wh, series.monthly_mart(staged))
     else:
         new, months = _touched_months(wh, feed, "mart")
         if not null_safe:
@@ -148,7 +156,7 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
         if months:
             fresh = series.monthly_mart(staged.where(in_months(month_start("period_date"), months)))
             replace_mart_months(wh, series.upsert_monthly(old.where(in_months(F.col("month"), months)), fresh, null_safe=null_safe))
-    wh.mark_seen(raw_table_name(feed), "mart", new)
+        wh.mark_seen(raw_table_name(feed), "mart", new)
     stored = read_monthly_mart(wh)
     mart = publish_model(wh.spark.createDataFrame([], MONTHLY_MART_SCHEMA) if stored is None else stored, MONTHLY_MART)
     return RunResult(mart, report, loaded)

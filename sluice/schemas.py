@@ -25,8 +25,6 @@ RAW_SERIES = T.StructType(
     + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
 
-SERIES_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in SERIES_RECORD_FIELDS])
-
 SERIES_PAYLOADS = T.StructType([
     T.StructField("fetch_id", T.LongType()),
     T.StructField("route", T.StringType()),
@@ -90,12 +88,24 @@ MONTHLY_MART = T.StructType([
 ORDER_STATUSES = ["placed", "shipped", "completed", "return_pending", "returned"]
 PAYMENT_METHODS = ["credit_card", "coupon", "bank_transfer", "gift_card"]
 
-# Series feeds: raw table suffix, API route, default request start and
-# whether the next request starts at the table's latest period.
+# Replies of the series API, recorded so that a read can be repeated without the network.
+SERIES_API_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("request_start", T.StringType()),
+    T.StructField("request_offset", T.LongType()),
+    T.StructField("replied_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+# Series feeds: raw table suffix, API route, default request start,
+# whether the next request starts at the table's latest period, and records in a full page.
 FEEDS = {
-    "consumption": {"route": "petroleum/cons/wpsup", "default_start": "2000-01-01", "cursor": True},
-    "import_export": {"route": "petroleum/move/wimpc", "default_start": "2020-01-01", "cursor": False},
-    "input_utilization": {"route": "petroleum/pnp/wiup", "default_start": "2020-01-01", "cursor": False},
+    "consumption": {"route": "petroleum/cons/wpsup", "default_start": "2000-01-01", "cursor": True, "page_length": 5000},
+    "import_export": {"route": "petroleum/move/wimpc", "default_start": "2020-01-01", "cursor": False, "page_length": 50},
+    "input_utilization": {"route": "petroleum/pnp/wiup", "default_start": "2020-01-01", "cursor": False, "page_length": 50},
 }
 
 

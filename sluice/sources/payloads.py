@@ -302,16 +302,16 @@ _RECORDS_SQL = _PAGES_SQL + """
 )
 """
 
-_FIELDS_SQL = ",\n".join(
+RECORD_FIELDS_SQL = ",\n".join(
     f"json_extract_string(r, '$.\"{f}\"') as {f.replace('-', '_')}" for f in SERIES_RECORD_FIELDS)
 
 UNWRAP_SERIES_PAYLOADS_SQL = _RECORDS_SQL + f"""
 select fetch_id, route, fetched_at, record_index,
-{_FIELDS_SQL}
+{RECORD_FIELDS_SQL}
 from records
 """
 
-_RECORD_REASON_SQL = """
+RECORD_REASON_SQL = """
 case when period is null or not regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
           or try_strptime(period, '%Y-%m-%d') is null then 'bad_period'
      when value is not null and not regexp_full_match(trim(value), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
@@ -327,7 +327,7 @@ select fetch_id, route, cast(null as integer) as record_index, page_reason as re
 from pages where page_reason is not null
 union all
 select fetch_id, route, record_index, reason, period, value
-from (select *, {_RECORD_REASON_SQL} as reason from u) x where reason is not null
+from (select *, {RECORD_REASON_SQL} as reason from u) x where reason is not null
 """
 
 EMPTY_FETCH_REPORT_SQL = _PAGES_SQL + """
@@ -347,7 +347,7 @@ valid as (
     select *, case route when 'petroleum/cons/wpsup' then 'consumption'
                          when 'petroleum/move/wimpc' then 'import_export'
                          when 'petroleum/pnp/wiup' then 'input_utilization' end as feed
-    from u where ({_RECORD_REASON_SQL}) is null
+    from u where ({RECORD_REASON_SQL}) is null
 ),
 starts as ({starts_sql})
 select v.feed, period, duoarea, area_name, product, product_name, process, process_name, series,

@@ -12,6 +12,11 @@ with a timeout and bounded retries; a page that still fails is landed with
 its status (NULL when nothing answered) so that the quarantine step records
 it, unless ``on_error=raise``.
 
+``fetch_listings`` reads many routes or start dates at once: requests are rows, each is
+answered in a task of its own, and the pages go to a table before anything reads them. The
+first page tells how many there are, so no request serves the total alone. What answers
+is a function, over the network or from recorded replies.
+
 Pages are requested sorted by period and then the observation key, oldest
 first. Rows published while the pages are being fetched then land after the
 planned total instead of shifting earlier offsets, so no page skips rows.
@@ -29,10 +34,13 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from sluice.schemas import SERIES_KEY, SERIES_PAYLOADS
+from sluice.schemas import FEEDS, SERIES_KEY, SERIES_PAYLOADS
+from sluice.sources.payloads import array_at, parse_json
 
 # Statuses worth asking again: rate limiting and server-side failures.
 RETRY_STATUSES = {429, 500, 502, 503, 504}
@@ -82,9 +90,27 @@ def fetch_id(route: str, start: str, offset: int, fetched_at: dt.datetime) -> in
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big") & (2**63 - 1)
 
 
+def is_usable(status: int | None, body: str | None) -> bool:
+    """Whether a reply delivers a page: status 200, and JSON with an array at response.data."""
+    if status != 200 or body is None:
+        return False
+    try:
+        return array_at(parse_json(body), "response.data") is not None
+    except ValueError:
+        return False
+
+
+def is_final(status: int | None, body: str | None) -> bool:
+    """Whether asking again is pointless: the page is there, or the request itself is at fault."""
+    return is_usable(status, body) or status is not None and status != 200 and status not in RETRY_STATUSES
+
+
 def fetch_with_retries(transport: Transport, url: str, timeout: float, retries: int,
-                       retry_wait: float) -> tuple[int | None, str | None]:
-    """One page: the final (status, body); (None, None) when nothing ever answered."""
+                       retry_wait: float, done: Callable[[int | None, str | None], bool] | None = None) -> tuple[int | None, str | None]:
+    """One page: the final (status, body); (None, None) when nothing ever answered.
+
+    ``done`` says which replies end the retries: by default, any but a passing failure.
+    """
     status, body = None, None
     for attempt in range(retries + 1):
         if attempt:
@@ -94,7 +120,7 @@ def fetch_with_retries(transport: Transport, url: str, timeout: float, retries:
         except (OSError, TimeoutError):
             status, body = None, None
             continue
-        if status not in RETRY_STATUSES:
+        if done(status, body) if done else status not in RETRY_STATUSES:
             break
     return status, body
 
@@ -139,7 +165,7 @@ class SeriesApiReader(DataSourceReader):
 
     def read(self, partition: SeriesPage) -> Iterator[tuple]:
         status, body = fetch_with_retries(self.transport, self._url(partition.offset, partition.length),
-                                          self.timeout, self.retries, self.retry_wait)
+                                          self.timeout, self.retries, self.retry_wait, is_final)
         if status != 200 and self.on_error == "raise":
             raise RuntimeError(f"series API page at offset {partition.offset} failed with status {status}")
         yield (fetch_id(self.route, self.start, partition.offset, self.fetched_at), self.route,
@@ -169,3 +195,101 @@ def read_series_api(spark: SparkSession, base_url: str, route: str, start: str,
     opts = {"base_url": base_url, "route": route, "start": start, "api_key": api_key,
             **{k: str(v) for k, v in options.items()}}
     return spark.read.format(source.name()).options(**opts).load()
+
+
+# Many listings at once -------------------------------------------------------
+
+#: A listing is one read of a route from a start date.
+LISTING = ["listing_id", "route", "request_start"]
+
+#: Answers (request, attempt from 0) with (status, body, time); the request is a row as a dict.
+Ask = Callable[[dict, int], tuple[int | None, str | None, dt.datetime | None]]
+
+PAGE_SCHEMA = ("listing_id long, route string, request_start string, request_offset long, attempts int, fetch_id long, "
+               "fetched_at timestamp_ntz, http_status int, body string, total long")
+
+#: Requests are spread over at most so many tasks.
+MOST_TASKS = 10_000
+
+
+def over_network(base_url: str, api_key: str = "", timeout: float = 30.0, frequency: str = "weekly", transport: Transport = http_get) -> Ask:
+    """Answers that come from the API itself."""
+    def ask(request: dict, attempt: int):
+        params = request_params(api_key, request["request_start"], frequency, request["request_offset"], request["page_length"])
+        try:
+            status, body = transport(page_url(base_url, request["route"], params), timeout)
+        except (OSError, TimeoutError):
+            status, body = None, None
+        return status, body, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return ask
+
+
+def recorded(request: dict, attempt: int):
+    """Answers from the request's own ``replies``, in their order."""
+    replies = request["replies"] or []
+    return tuple(replies[attempt].values()) if attempt < len(replies) else (None, None, None)
+
+
+def with_replies(replies: DataFrame, most: int = 4) -> Callable[[DataFrame], DataFrame]:
+    """Gives each request the first ``most`` recorded replies to it, for ``recorded``."""
+    request = [*LISTING, "request_offset"]
+    first = replies.withColumn("place", F.row_number().over(Window.partitionBy(*request).orderBy("reply_id"))).where(F.col("place") <= most)
+    lists = first.groupBy(*request).agg(F.sort_array(F.collect_list(F.struct("place", "http_status", "body", "replied_at"))).alias("replies"))
+    lists = lists.withColumn("replies", F.transform("replies", lambda r: r.dropFields("place")))
+    return lambda requests: requests.join(lists, request, "left")
+
+
+def request_pages(requests: DataFrame, ask: Ask, retries: int = 3, retry_wait: float = 5.0) -> DataFrame:
+    """One landed page for each request: the first usable answer, or else the last one.
+
+    ``attempts`` is the place of the usable answer, NULL without one; ``total`` is the listing's
+    size as the answer states it. Waiting times double from one retry to the next.
+    """
+    def fetch(request: dict) -> dict:
+        status, body, at, attempts = None, None, None, None
+        for attempt in range(retries + 1):
+            if attempt and retry_wait:
+                time.sleep(retry_wait * 2 ** (attempt - 1))
+            status, body, at = ask(request, attempt)
+            if is_usable(status, body):
+                attempts = attempt + 1
+                break
+        total = parse_json(body)["response"].get("total") if attempts else None
+        page = {name: request[name] for name in [*LISTING, "request_offset"]}
+        key = f"{request['listing_id']}|{request['request_start']}"
+        return page | {"attempts": attempts, "fetch_id": fetch_id(request["route"], key, request["request_offset"], at or dt.datetime.min), "fetched_at": at,
+                       "http_status": status, "body": body, "total": int(total) if str(total or "").isdecimal() else None}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield pa.RecordBatch.from_pylist([fetch(batch.slice(i, 1).to_pylist()[0])], PAGE_ARROW)
+
+    return requests.mapInArrow(run, PAGE_SCHEMA)
+
+
+PAGE_ARROW = pa.schema([
+    ("listing_id", pa.int64()), ("route", pa.string()), ("request_start", pa.string()), ("request_offset", pa.int64()), ("attempts", pa.int32()),
+    ("fetch_id", pa.int64()), ("fetched_at", pa.timestamp("us")), ("http_status", pa.int32()), ("body", pa.string()), ("total", pa.int64())])
+
+
+def fetch_listings(listings: DataFrame, ask: Ask, store: Callable[[DataFrame, str], DataFrame],
+                   prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests, **retrying) -> DataFrame:
+    """Every page of each listing, each fetched once and stored before it is read.
+
+    ``store(pages, name)`` writes landed pages and returns them as stored. ``prepare`` may add
+    columns to the requests that ``ask`` needs. A listing whose first page has no usable
+    answer has that page only.
+    """
+    length = F.lit(50)
+    for feed in FEEDS.values():
+        length = F.when(F.col("route") == feed["route"], feed["page_length"]).otherwise(length)
+
+    def fetched(requests: DataFrame, name: str) -> DataFrame:
+        requests = requests.withColumn("page_length", length)
+        tasks = min(max(requests.count(), 1), MOST_TASKS)
+        return store(request_pages(prepare(requests).repartition(tasks), ask, **retrying), name)
+
+    first = fetched(listings.select(*LISTING).distinct().withColumn("request_offset", F.lit(0).cast("long")), "first")
+    more = first.where(F.col("total") > length).select(*LISTING, F.explode(F.sequence(length.cast("long"), F.col("total") - 1, length.cast("long"))).alias("request_offset"))
+    return first.unionByName(fetched(more, "more"))
