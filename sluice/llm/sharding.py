@@ -2,11 +2,12 @@
 
 What has to stay together, rows of equal text, is one group with three sizes: bytes,
 tokens and rows. Each group goes to the shard where the dot product of its sizes with
-the shard's free room is highest, largest groups first.
+the shard's free room is highest, largest groups first. The smallest ones count with their
+bytes alone, so that they even out what the other two sizes have cost.
 
-A group that takes a noticeable part of a shard is placed first, on the driver; there
-can only be a fixed number of those, however large the input. A group larger than a
-shard's share is divided by a hash of the ids. All other groups are dealt into blocks by
+A group larger than a shard's share is divided evenly over all shards. A group that takes
+a noticeable part of a shard is placed next, on the driver; there
+can only be a fixed number of those, however large the input. All other groups are dealt into blocks by
 a hash, and every block fills its own part of the room that is left. The blocks are
 placed in parallel, and their small errors even out over the shards.
 """
@@ -25,19 +26,26 @@ from sluice.llm.tables import Workspace
 SIZES = ["bytes", "tokens", "rows"]
 #: A group with this part of a shard's share is placed on its own: at most 3 * 64 * shards of them.
 LARGE = 1 / 64
+#: Groups that hold this part of the bytes, from the smallest on, are placed by their bytes alone.
+EVENING = 0.5
 #: Groups placed together by one call, and rows numbered together.
 BLOCK = 20_000
 
 
-def place(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
+def place(sizes: np.ndarray, room: np.ndarray, evening: float = 0.0) -> np.ndarray:
     """The shard of each group, for groups (n, 3) and free room (shards, 3), both in parts of the whole.
 
-    ``room`` is reduced by what is placed.
+    ``room`` is reduced by what is placed. The last groups that hold the part ``evening`` of the
+    bytes are placed by their bytes alone.
     """
     out = np.zeros(len(sizes), np.int32)
-    for i in np.argsort(-sizes.max(axis=1), kind="stable"):
-        out[i] = shard = int(np.argmax(room @ sizes[i]))
-        room[shard] -= sizes[i]
+    order = np.argsort(-sizes.max(axis=1), kind="stable")
+    first = int(np.searchsorted(sizes[order, 0].cumsum(), (1 - evening) * sizes[:, 0].sum())) if evening else len(order)
+    last = order[first:][np.argsort(-sizes[order[first:], 0], kind="stable")]
+    for own, counted in ((order[:first], np.array([1, 1, 1])), (last, np.array([1, 0, 0]))):
+        for i in own:
+            out[i] = shard = int(np.argmax(room @ (sizes[i] * counted)))
+            room[shard] -= sizes[i]
     return out
 
 
@@ -64,18 +72,21 @@ def shard_documents(documents: DataFrame, shards: int, row_bytes: int = 16, toke
     part = F.greatest(*(F.col(c) / float(v) for c, v in zip(SIZES, whole)))
     groups = work.store(rows.groupBy("text_key").agg(*(F.sum(c).alias(c) for c in SIZES)).withColumn("part", part), "groups")
 
-    # Groups beyond a shard's share are divided; there are fewer than 3 * shards of them.
-    divided = groups.where(F.col("part") > 1 / shards).select("text_key", F.ceil(F.col("part") * 2 * shards).alias("pieces"))
-    rows = rows.join(F.broadcast(divided), "text_key", "left").withColumn(
-        "piece", F.when(F.col("pieces").isNotNull(), F.pmod(F.xxhash64("doc_id"), "pieces")).otherwise(F.lit(0))).drop("pieces")
-    pieces = rows.join(F.broadcast(divided.select("text_key")), "text_key", "left_semi").groupBy("text_key", "piece").agg(*(F.sum(c).alias(c) for c in SIZES))
-    single = groups.where((F.col("part") <= 1 / shards) & (F.col("part") > LARGE / shards)).select("text_key", F.lit(0).cast("long").alias("piece"), *SIZES)
-    large = pieces.union(single).orderBy("text_key", "piece").toPandas()
+    # There are fewer than 3 * shards groups beyond a shard's share. Their rows are numbered in blocks, so none has to fit into one task.
+    divided = groups.where(F.col("part") > 1 / shards).select("text_key", F.ceil(F.col("rows") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    in_order = Window.partitionBy("text_key", "block").orderBy("doc_id")
+    spread = rows.join(F.broadcast(divided), "text_key").withColumn("block", block).withColumn(
+        "shard", F.pmod(F.row_number().over(in_order) + F.xxhash64("text_key", "block"), F.lit(shards)).cast("int"))
+    spread = work.store(spread.select("doc_id", *SIZES, "text_crc32", "shard"), "divided")
     room = np.full((shards, 3), 1 / shards)
-    large["shard"] = place(large[SIZES].to_numpy(float) / whole, room)
+    for taken in spread.groupBy("shard").agg(*(F.sum(c).alias(c) for c in SIZES)).collect():
+        room[taken["shard"]] -= np.array([taken[c] for c in SIZES]) / whole
+    large = groups.where((F.col("part") <= 1 / shards) & (F.col("part") > LARGE / shards)).select("text_key", *SIZES).orderBy("text_key").toPandas()
+    large["shard"] = place(large[SIZES].to_numpy(float) / whole, room, EVENING)
     room = np.maximum(room, 0)
     room /= np.maximum(room.sum(axis=0), 1e-12)
-    placed_large = spark.createDataFrame(large[["text_key", "piece", "shard"]], "text_key string, piece long, shard int")
+    placed_large = spark.createDataFrame(large[["text_key", "shard"]], "text_key string, shard int")
 
     small = groups.where(F.col("part") <= LARGE / shards)
     blocks = max(1, math.ceil(small.count() / BLOCK))
@@ -86,14 +97,15 @@ def shard_documents(documents: DataFrame, shards: int, row_bytes: int = 16, toke
         sizes /= np.maximum(sizes.sum(axis=0), 1)
         # Starts at another shard in each block, so that ties don't favour the first shards.
         turn = (key[0] * 7) % shards
-        return pd.DataFrame({"text_key": own["text_key"], "piece": 0, "shard": (place(sizes, np.roll(room, -turn, axis=0)) + turn) % shards})
+        return pd.DataFrame({"text_key": own["text_key"], "shard": (place(sizes, np.roll(room, -turn, axis=0), EVENING) + turn) % shards})
 
     placed_small = small.groupBy(F.pmod(F.xxhash64("text_key"), F.lit(blocks)).alias("block")).applyInPandas(
-        place_block, "text_key string, piece long, shard int")
-    in_large = rows.join(F.broadcast(placed_large), ["text_key", "piece"], "left")
+        place_block, "text_key string, shard int")
+    in_large = rows.join(F.broadcast(divided.select("text_key")), "text_key", "left_anti").join(F.broadcast(placed_large), "text_key", "left")
     dealt = in_large.where("shard is not null").union(
-        in_large.where("shard is null").drop("shard").join(placed_small, ["text_key", "piece"]).select(*in_large.columns))
-    dealt = work.store(dealt.select("doc_id", F.col("bytes").alias("size"), "text_crc32", "shard"), "dealt")
+        in_large.where("shard is null").drop("shard").join(placed_small, "text_key").select(*in_large.columns))
+    columns = ["doc_id", F.col("bytes").alias("size"), "text_crc32", "shard"]
+    dealt = work.store(dealt.select(*columns).union(spread.select(*columns)), "dealt")
     return numbered(dealt, int(totals["sum(rows)"] or 0) if totals else 0, shards)
 
 
