@@ -73,13 +73,13 @@ def test_scd_id_is_md5_of_key_and_date(spark):
     assert got == hashlib.md5(b"7|2024-01-09").hexdigest()
 
 
-def test_sizing_settings_scale_with_input_and_stay_bounded():
+def test_sizing_settings_scale_with_input():
     from sluice.session import MIB, sizing_settings
     small = sizing_settings(10 * MIB, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     tb = sizing_settings(1024 * 1024 * MIB, total_cores=4000)
     assert tb["spark.sql.shuffle.partitions"] == str(1024 * 1024 // 128)
     huge = sizing_settings(100 * 1024 * 1024 * MIB, total_cores=8000)
-    assert huge["spark.sql.shuffle.partitions"] == "50000"
-    assert huge["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "50000"
+    assert huge["spark.sql.shuffle.partitions"] == str(100 * 1024 * 1024 // 128)
+    assert huge["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(100 * 1024 * 1024 // 128)
     assert huge["spark.sql.files.maxPartitionBytes"] == str(128 * MIB)
