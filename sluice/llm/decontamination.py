@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.columns import packed, unpacked
 from sluice.llm.spans import without_spans
 from sluice.llm.tables import Workspace
 from sluice.llm.words import ALNUM, Words, chunks, split_words, utf8
@@ -245,7 +246,6 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     A document of which more than the share ``most_covered`` of its words is benchmark
     text is removed. The columns stay as they are; texts without a hit are unchanged.
     """
-    found = benchmark_overlaps(documents, benchmark, window)
-    return (found.where("n_hit <= n_words * {}".format(float(most_covered)))
-            .withColumn("text", F.when(F.col("n_hit") > 0, without_spans("text", "spans")).otherwise(F.col("text")))
-            .select(*documents.columns))
+    found = benchmark_overlaps(packed(documents), benchmark, window)
+    return unpacked(found.where("n_hit <= n_words * {}".format(float(most_covered)))
+                    .withColumn("text", F.when(F.col("n_hit") > 0, without_spans("text", "spans")).otherwise(F.col("text"))), documents)

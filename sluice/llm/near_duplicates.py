@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import packed, unpacked
 from sluice.llm.tables import Workspace, connected_components
 from sluice.llm.words import SPACED, _mix, chunks, split_words, stable_hash, word_windows
 
@@ -246,4 +247,4 @@ def without_near_duplicates(documents: DataFrame, percent: int = 80, shingle_wor
     """
     found = near_duplicate_components(documents, percent, shingle_words)
     dropped = found.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id").cast("long") == F.col("dropped"), "left_anti")
+    return unpacked(packed(documents).join(dropped, F.col("doc_id").cast("long") == F.col("dropped"), "left_anti"), documents)

@@ -30,19 +30,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sluice.llm.columns import packed, unpacked
 from sluice.llm.spans import cut, without_spans
 from sluice.llm.tables import Workspace
 from sluice.llm.words import BASE, BYTE_CODES, _mix, chunks, powers, utf8
 
 INVERSE = pow(BASE, -1, 2**64)
 #: Bytes of contexts in one suffix array, and contexts of one anchor that may share one.
-ARRAY_BYTES = 2_000_000
+ARRAY_BYTES = 500_000
 CONTEXTS = 5_000
 #: Low bits that hold a place within a chunk of text.
 PLACE_BITS = 31
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def _tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(1 << bits), powers(1 << bits, INVERSE)
 
@@ -51,7 +52,7 @@ class RollingHash:
     """Hashes of any stretches of one byte array."""
 
     def __init__(self, data: np.ndarray):
-        self.power, self.inverse = _tables(max(22, len(data).bit_length()))
+        self.power, self.inverse = _tables(max(16, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[data] * self.power[:len(data)], out=self.sums[1:])
 
@@ -300,9 +301,11 @@ def with_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     """``documents`` with a column ``spans``: the repeated byte ranges of each text, or null.
 
     A null text, or one shorter than ``length``, has none. Rows that repeat exactly are
-    repeats of each other. A column ``spans`` or ``row`` of the input is replaced.
+    repeats of each other. A column ``spans`` of the input is replaced; other columns stay.
     """
-    return _identified(documents.drop("spans")).join(repeated_spans(documents, length), "row", "left").drop("row")
+    documents = documents.drop("spans")
+    found = _identified(packed(documents)).join(repeated_spans(documents, length), "row", "left")
+    return unpacked(found, documents, "spans")
 
 
 def repeat_digests(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -316,5 +319,6 @@ def repeat_digests(documents: DataFrame, length: int = 200) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
-    """``documents`` with repeated byte ranges cut out of their texts; no row goes."""
-    return with_repeats(documents, length).withColumn("text", without_spans("text", "spans")).select(*documents.columns)
+    """``documents`` with repeated byte ranges cut out of their texts; no row goes, and all columns stay."""
+    found = with_repeats(packed(documents), length)
+    return unpacked(found.withColumn("text", without_spans("text", "spans")), documents)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from sluice.llm.columns import packed, unpacked
 from sluice.llm.samples import labelled_sample
 from sluice.llm.words import ALNUM, chunks, split_words, stems
 
@@ -171,5 +172,4 @@ def score_toxicity(documents: DataFrame, model: WordModel) -> DataFrame:
 
 def without_toxic(documents: DataFrame, model: WordModel, most: float = 0.5) -> DataFrame:
     """The documents whose score stays under ``most``, with their columns as they are."""
-    scored = score_toxicity(documents.withColumnRenamed("score", "own score"), model).where(F.col("score") < most).drop("score")
-    return scored.withColumnRenamed("own score", "score") if "own score" in scored.columns else scored
+    return unpacked(score_toxicity(packed(documents), model).where(F.col("score") < most), documents)

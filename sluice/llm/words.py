@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+#: Text that is worked on at once; the arrays for it take up to a hundred times as much memory.
+CHUNK_BYTES = 500_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
