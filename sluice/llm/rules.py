@@ -120,6 +120,9 @@ def estimate(patterns: list[tuple[list, int]], rules: int, rounds: int = ROUNDS)
     bad ones that it looks for. So a document without a bad vote is always held to be
     good, and a single bad vote of a rule that rarely casts one is held to be a mistake. A
     vote for clearly bad is next to never one, so junk of a rare kind is found by it.
+
+    The rates come out right when several rules find each kind. With a few rules, or with
+    kinds that only one rule finds, documents that it misses look like good ones and its rate comes out too high.
     """
     shares = [0.85] + [0.15 / rules] * rules
     rates = [[MISTAKEN[1]] * rules] + [[0.9 if i == kind else 0.1 for i in range(rules)] for kind in range(rules)]

@@ -53,15 +53,17 @@ def test_rare_but_clear_junk_goes(spark):
 
 
 def test_rates_of_made_up_votes():
+    """Seven rules, and seven kinds of bad documents that three of the rules find each."""
     rng, rows = random.Random(5), Counter()
-    kinds = [(0.8, (0.003, 0.008, 0.005)), (0.12, (0.9, 0.3, 0.01)), (0.08, (0.02, 0.01, 0.8))]
+    good = [0.003, 0.008, 0.005, 0.004, 0.006, 0.005, 0.003]
+    bad = [[{0: 0.85, 1: 0.7, 3: 0.7}.get((rule - kind) % 7, 0.02) for rule in range(7)] for kind in range(7)]
     for _ in range(50_000):
-        rates = rng.choices([r for _, r in kinds], [share for share, _ in kinds])[0]
+        rates = good if rng.random() < 0.8 else rng.choice(bad)
         rows[tuple(None if rng.random() < 0.1 else int(rng.random() < rate) for rate in rates)] += 1
-    found = estimate(list(rows.items()), 3)
-    assert abs(found.shares[0] - 0.8) < 0.03
+    found = estimate(list(rows.items()), 7, rounds=200)
+    assert abs(found.shares[0] - 0.8) < 0.01
     assert all(MISTAKEN[0] <= rate <= MISTAKEN[1] for rate in found.rates[0])
-    assert abs(found.rates[1][0] - 0.9) < 0.08 and abs(found.rates[3][2] - 0.8) < 0.08
+    assert all(abs(rate - true) < 0.05 for own, truth in zip(found.rates[1:], bad) for rate, true in zip(own, truth))
 
 
 def test_no_documents(spark):
