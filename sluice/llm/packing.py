@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,8 +31,8 @@ from sluice.llm.words import chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Marks that have ids of their own, also where they stand in a text.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-#: Beyond so many open windows in a task, all of them are refilled by cutting.
-OPEN_WINDOWS = 4096
+#: Runs of white space that are too long for the tokenizer's pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -46,14 +47,30 @@ def encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(tokenizer, text: str) -> list[int]:
+    """The ids of a text of any kind and length."""
+    try:
+        return tokenizer.encode(text, allowed_special="all")
+    except ValueError:
+        # The pattern takes a run of white space as one piece, but for the last sign if a word follows.
+        out, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            out += tokenizer.encode(text[at:run.start()], allowed_special="all") + tokenizer._encode_single_piece(text[run.start():end])
+            at = end
+        if not at:
+            raise
+        return out + tokenizer.encode(text[at:], allowed_special="all")
+
+
 class SumOfSquaresPacker:
     """Places pieces into windows of ``size`` ids and returns the windows that are full.
 
     A piece is (document, start, ids, ids of the document); a window is a list of pieces.
     """
 
-    def __init__(self, size: int, most_open: int = OPEN_WINDOWS):
-        self.size, self.most_open, self.open = size, most_open, 0
+    def __init__(self, size: int):
+        self.size = size
         self.levels = np.zeros(size + 1, np.int64)
         self.windows: dict[int, list] = defaultdict(list)
 
@@ -76,49 +93,41 @@ class SumOfSquaresPacker:
         level = len(growth) - 1 - int(np.argmin(growth[::-1]))
         window = self.windows[level].pop() if level else []
         window.append(piece)
-        self.open += (level == 0)
         if level:
             self.levels[level] -= 1
         level += length
         if level == self.size:
-            self.open -= 1
             return [window]
         self.levels[level] += 1
         self.windows[level].append(window)
-        return self.refill() if self.open > self.most_open else []
+        return []
 
-    def refill(self, last: bool = False) -> list[list]:
+    def finish(self) -> list[list]:
         """Empty all open windows and fill them up by cutting.
 
-        What is left over stays open, or with ``last`` goes into windows whose lengths
-        are powers of two, which need no padding.
+        What is left over goes into windows whose lengths are powers of two, which need no padding.
         """
         pieces = [p for level in sorted(self.windows, reverse=True) for window in self.windows[level] for p in window]
         left = sum(len(p[2]) for p in pieces)
-        self.levels[:], self.open = 0, 0
+        self.levels[:] = 0
         self.windows.clear()
         full, window, room = [], [], self.size
         for document, start, ids, total in pieces:
             while len(ids):
                 if not window:
-                    room = self.size if left >= self.size else 1 << (left.bit_length() - 1) if last else left
-                    goal = room
+                    room = self.size if left >= self.size else 1 << (left.bit_length() - 1)
                 part = ids[:room]
                 window.append((document, start, part, total))
                 start, ids, room, left = start + len(part), ids[len(part):], room - len(part), left - len(part)
                 if not room:
-                    if last or goal == self.size:
-                        full.append(window)
-                    else:
-                        self.levels[goal], self.open = 1, 1
-                        self.windows[goal] = [window]
+                    full.append(window)
                     window = []
         return full
 
 
 def _pack(ranks_path: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(encoding(ranks_path).encode, allowed_special="all")
+        tokenizer = encoding(ranks_path)
         packer = SumOfSquaresPacker(size)
         number = TaskContext.get().partitionId() << 36
 
@@ -140,9 +149,9 @@ def _pack(ranks_path: str, size: int, end_id: int):
             for part in chunks(batch):
                 full = []
                 for document, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    full += packer.add(document, np.array([*encode(text or ""), end_id], "<u4"))
+                    full += packer.add(document, np.array([*token_ids(tokenizer, text or ""), end_id], "<u4"))
                 yield rows(full)
-        yield rows(packer.refill(last=True))
+        yield rows(packer.finish())
     return run
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from odd_documents import documents, odd_texts, sentence
-from sluice.llm.packing import SumOfSquaresPacker, pack_documents
+from sluice.llm.packing import SumOfSquaresPacker, encoding, pack_documents, token_ids
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +60,11 @@ def test_a_place_with_the_least_sum_of_squares():
         assert int((packer.levels[:64]**2).sum()) == min(sums)
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "a\n" + "\n " * 600_000 + "\tb c" + " " * 20_000])
+def test_very_long_blank_runs(byte_ranks, text):
+    assert token_ids(encoding(byte_ranks), text) == list(text.encode())
+
+
 def test_no_documents_and_a_wrong_size(spark, byte_ranks):
     assert pack_documents(documents(spark, ["x"]).limit(0), byte_ranks).count() == 0
     with pytest.raises(ValueError):
