@@ -20,28 +20,38 @@ def _recounted(documents: DataFrame) -> DataFrame:
     return documents.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
+def _sized(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, of which each worker holds one at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity classifier accepts."""
+    _sized(spark)
     return toxicity.without_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose sets of five-word shingles have 80 % in common."""
+    _sized(spark)
     return near_duplicates.without_near_duplicates(docs, percent=80, shingle_words=5)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without strings of 200 bytes that occur more than once."""
+    _sized(spark)
     return _recounted(repeats.without_repeats(docs, length=200))
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without runs of ten words of a benchmark item; those made up mostly of them go."""
+    _sized(spark)
     return _recounted(decontamination.decontaminate(docs, scan_source(spark, "benchmark", sf_dir), window=10))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the documents in training windows of 2048 tokens."""
+    _sized(spark)
     return packing.pack_documents(docs, jobs.ranks_file(), size=2048, end_id=1)
 
 
