@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import api_loads, checks, crew, loads, mart_history, pipelines, series, shop
+from sluice.plans import api_loads, checks, crew, loads, mart_history, pipelines, publish, series, shop
 from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
                             RAW_SERIES, SERIES_API_REPLIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
 from sluice.session import new_work_dir
@@ -267,6 +267,13 @@ def crew_greetings(spark: SparkSession, base: str) -> DataFrame:
     return crew.crew_greetings(crew.crew_roster_or_default(_crew_payloads(spark, base)))
 
 
+def publish_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """All sources and models published by name, with the rows that another session finds there."""
+    wh = Warehouse(spark, new_work_dir(spark, "published"))
+    published = publish.publish_warehouse(wh, {name: f"{base.rstrip('/')}/{name}.parquet" for name in publish.SOURCES})
+    return publish.published_rows(spark, published)
+
+
 # Whole shop runs --------------------------------------------------------
 
 def _seed_paths(base: str) -> dict[str, str]:
