@@ -9,13 +9,15 @@ checkpoint root (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluice.plans import api_loads, checks, crew, loads, mart_history, pipelines, publish, series, shop
+from sluice.plans import (api_loads, balance, checks, compaction, crew, forecast, loads, mart_history, order_changes, pipelines,
+                          publish, series, shop)
 from sluice.schemas import (CREW_PAYLOADS, FEEDS, ORDER_BATCHES, RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS,
                             RAW_SERIES, SERIES_API_REPLIES, SERIES_PAYLOADS, raw_table_name, staged_model_name)
 from sluice.session import new_work_dir
 from sluice.sources import payloads, series_api
-from sluice.sources.warehouse import Warehouse, path_exists, scan_source
+from sluice.sources.warehouse import Warehouse, path_exists, publish_model, scan_source
 
 
 def raw_series_table(spark: SparkSession, base: str, feed: str) -> DataFrame:
@@ -67,6 +69,27 @@ def stale_mart_rows(spark: SparkSession, base: str) -> DataFrame:
     return mart_history.stale_mart_rows(raw_series_table(spark, base, "consumption"))
 
 
+def consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's monthly consumption for the next twelve months, and the same forecast made a year before."""
+    wh = Warehouse(spark, new_work_dir(spark, "forecast"))
+    # Stored, because the forecast reads the mart more than once.
+    mart = publish_model(consumption_monthly_mart(spark, base), pipelines.MONTHLY_MART, "marts", "table", wh)
+    return forecast.consumption_forecast(mart)
+
+
+def petroleum_balance_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly supply balance of all feeds, written to the marts of a new warehouse."""
+    wh = Warehouse(spark, new_work_dir(spark, "balance"))
+    rows = balance.monthly_balance({feed: series.stage_series(raw_series_table(spark, base, feed)) for feed in FEEDS})
+    return spark.read.parquet(wh.write_version(rows, "marts", balance.MONTHLY_BALANCE))
+
+
+def compact_raw_series(spark: SparkSession, base: str) -> DataFrame:
+    """The raw rows of all feeds that told something new when they were loaded, written as new raw tables."""
+    wh = Warehouse(spark, new_work_dir(spark, "compacted"))
+    return compaction.compact_raw_series(wh, {feed: raw_series_table(spark, base, feed) for feed in FEEDS})
+
+
 def newest_consumption_page(spark: SparkSession, base: str) -> DataFrame:
     """The newest 5000 staged consumption observations, newest period first."""
     return series.newest_series_page(stg_petroleum_consumption(spark, base), length=5000)
@@ -193,6 +216,24 @@ def orders_snapshot_from_seed(spark: SparkSession, base: str) -> DataFrame:
     return shop.orders_snapshot(shop.single_batch(stg_orders(spark, base)))
 
 
+def daily_order_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each daily batch adds to or alters in the stored current orders: first the backlog, then the newest day."""
+    wh = Warehouse(spark, new_work_dir(spark, "current-orders"))
+    feed = _order_feed(spark, base)
+    newest = feed.agg(F.max("batch_date")).first()[0]
+    order_changes.apply_batches(wh, feed.where(F.col("batch_date") < F.lit(newest)))
+    order_changes.apply_batches(wh, feed)
+    return order_changes.read_order_changes(wh)
+
+
+def repair_order_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that the incremental order fact lost or holds outdated; the stored fact is repaired."""
+    wh = Warehouse(spark, new_work_dir(spark, "order-fact"))
+    feed = _order_feed(spark, base)
+    wh.write_version(shop.fct_orders(feed)[0], "marts", "fct_orders")
+    return order_changes.repair_fact(wh, feed)
+
+
 # Landed series pages and loads -------------------------------------------
 
 def series_payloads_table(spark: SparkSession, base: str) -> DataFrame:
