@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,12 +39,9 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> Dat
               .agg(F.count(F.lit(1)).alias("n_records")))
 
 
-def check_non_empty(df: DataFrame) -> int:
-    """Row count of a batch; raises when it is zero."""
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if n == 0:
-        raise ValueError("the batch has no rows")
-    return n
+def has_rows() -> Column:
+    """True for a table with at least one row; an aggregate that a write can require."""
+    return F.count(F.lit(1)) > 0
 
 
 def count_new_rows(source: DataFrame, col: str, mark) -> tuple[int, str]:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.quality import enforce, run_checks
+from sluice.operators.quality import enforce, has_rows, run_checks
 from sluice.plans import series, shop
 from sluice.plans.checks import series_checks
 from sluice.plans.loads import load_series
@@ -162,12 +162,16 @@ def refresh_series(wh: Warehouse, feed: str, payloads: DataFrame, on_failure: st
     return RunResult(mart, report, loaded)
 
 
-def load_seeds(wh: Warehouse, seeds: dict[str, str], format: str = "csv") -> dict[str, DataFrame]:
-    """Load the seed files with declared types into the raw layer."""
+def load_seeds(wh: Warehouse, seeds: dict[str, str], format: str = "csv", need_rows: bool = False) -> dict[str, DataFrame]:
+    """Load the seed files with declared types into the raw layer.
+
+    With ``need_rows`` a seed without any row raises an error, and its table stays as it was.
+    """
     out = {}
     for name, path in seeds.items():
         df = load_seed(wh.spark, path, SEED_SCHEMAS[name], format=format)
-        out[name] = publish_model(df, name, layer="raw", materialized="table", warehouse=wh)
+        out[name] = publish_model(df, name, layer="raw", materialized="table", warehouse=wh,
+                                  require={"has rows": has_rows()} if need_rows else None)
     return out
 
 
@@ -196,11 +200,11 @@ def build_shop(wh: Warehouse, seeds: dict[str, str], format: str = "csv", on_fai
     """The whole shop build: seeds, staging, checks, marts and the first order history.
 
     Checks run and are reported before any mart is written. With
-    ``on_failure="raise"`` a failing check stops the build there with an
+    ``on_failure="raise"`` a failing check or an empty seed stops the build there with an
     error; with ``on_failure="stop"`` it stops there quietly and the result's
     frame is the stored check report instead of the customer dimension.
     """
-    raw = load_seeds(wh, seeds, format=format)
+    raw = load_seeds(wh, seeds, format=format, need_rows=on_failure == "raise")
     staged = _stage_shop(raw)
     stored_report, report = _report(wh, run_checks(staged, shop.SHOP_CHECKS), "checks_shop", on_failure)
     if _stopped(report, on_failure):
@@ -235,9 +239,3 @@ def gated_shop_build(wh: Warehouse, seeds: dict[str, str], format: str = "csv")
     written = wh.read("marts", "dim_customers") is not None
     report = wh.read("audit", "checks_shop")
     return RunResult(report.withColumn("marts_written", F.lit(written)), result.report)
-
-
-def refresh_all_series(wh: Warehouse, payloads: DataFrame, on_failure: str = "report",
-                       null_safe: bool = False) -> dict[str, RunResult]:
-    """Every feed's weekly run over the same landed pages."""
-    return {feed: refresh_series(wh, feed, payloads, on_failure, null_safe) for feed in FEEDS}

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -173,29 +179,43 @@ class Warehouse:
         return None if path is None else self.spark.read.parquet(path)
 
     def write_version(self, df: DataFrame, layer: str, name: str,
-                      partition_by: list[str] | None = None) -> str:
+                      partition_by: list[str] | None = None, require: Mapping[str, Column] | None = None) -> str:
         """Write a new version of a table and return its path.
 
         The new version is numbered above every existing folder, committed or
         not, so a retried run never writes into a folder a failed run left.
+
+        ``require`` names aggregates over the rows that must be true. They are computed while the
+        rows are written, without a second scan. If one is not true, an error
+        names it and the version stays uncommitted, so readers keep the one before.
         """
         existing = self._all_versions(layer, name)
         path = f"{self.path(layer, name)}/v{(max(existing) + 1 if existing else 1):08d}"
+        seen = Observation()
+        if require:
+            df = df.observe(seen, *(rule.alias(rule_name) for rule_name, rule in require.items()))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if require:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+            broken = [rule_name for rule_name in require if seen.get.get(rule_name) is not True]
+            if broken:
+                raise ValueError(f"{layer}.{name} is not written, because this does not hold: {', '.join(broken)}")
+            touch(self.spark, f"{path}/_SUCCESS")
+        else:
+            writer.parquet(path)
         return path
 
 
 def publish_model(df: DataFrame, name: str, layer: str | None = None, materialized: str = "view",
-                  warehouse: Warehouse | None = None) -> DataFrame:
+                  warehouse: Warehouse | None = None, require: Mapping[str, Column] | None = None) -> DataFrame:
     """Make a model queryable by name with ``spark.sql``.
 
     A view is registered as a session temporary view (views carry no layer).
     A table is first written as a new version in ``layer`` of the warehouse
     and the view then points at the stored rows, so later readers do not
-    recompute the model.
+    recompute the model. ``require`` is what must hold for its rows (see ``Warehouse.write_version``).
     """
     if materialized == "view":
         df.createOrReplaceTempView(name)
@@ -204,7 +224,7 @@ def publish_model(df: DataFrame, name: str, layer: str | None = None, materializ
         raise ValueError(f"unknown materialization {materialized!r}")
     if warehouse is None or layer is None:
         raise ValueError("a table needs a warehouse and a layer")
-    path = warehouse.write_version(df, layer, name)
+    path = warehouse.write_version(df, layer, name, require=require)
     stored = df.sparkSession.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored

@@ -22,7 +22,7 @@ from sluice.plans import series, shop
 from sluice.plans.loads import load_series
 from sluice.plans.pipelines import raw_rows_of_months, read_monthly_mart, replace_mart_months
 from sluice.schemas import FEEDS, ORDER_BATCHES, RAW_SERIES, SERIES_PAYLOADS, raw_table_name, staged_model_name
-from sluice.sources.warehouse import Warehouse, path_exists, publish_model, replace_partitions
+from sluice.sources.warehouse import Warehouse, path_exists, publish_model, replace_partitions, touch
 
 # Without a cursor every valid record loads: the start is before any period.
 NO_CURSOR = {feed: "0001-01-01" for feed in FEEDS}
@@ -36,15 +36,8 @@ def _epoch_done(wh: Warehouse, stream: str, epoch: int) -> bool:
     return path_exists(wh.spark, _epoch_marker(wh, stream, epoch))
 
 
-def _touch(spark: SparkSession, marker: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()
-
-
 def _mark_epoch(wh: Warehouse, stream: str, epoch: int) -> None:
-    _touch(wh.spark, _epoch_marker(wh, stream, epoch))
+    touch(wh.spark, _epoch_marker(wh, stream, epoch))
 
 
 def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> None:

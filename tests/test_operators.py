@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import parse_date
-from sluice.operators.incremental import incremental_load, scd2_snapshot
+from sluice.operators.incremental import incremental_load, incremental_upsert, scd2_snapshot
+from sluice.operators.quality import check_not_null, count_new_rows
+from sluice.operators.relational import entity_totals, expand_and_format, left_join_chain
 from sluice.sources.payloads import unwrap_records
 from sluice.sources.warehouse import append_raw
 from sluice.streaming.refresh import stream_refresh
@@ -114,3 +116,32 @@ def test_stream_refresh_replayed_after_a_stop_appends_once(spark, tmp_path):
     assert spark.read.parquet(raw).count() == 5
     stream_refresh(stream(landing), raw, lambda session: None, ckpt)
     assert spark.read.parquet(raw).count() == 5
+
+
+def test_incremental_upsert_takes_only_rows_past_the_watermark(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "id int, day int")
+
+    old, new = table((1, 5), (2, 3), (None, 1)), table((1, 6), (2, 5), (3, 7), (3, 7), (None, 8), (4, None))
+    assert rows_of(incremental_upsert(old, new, ["id"], "day")) == rows_of(table((2, 3), (None, 1), (1, 6), (3, 7), (3, 7), (None, 8)))
+    assert rows_of(incremental_upsert(None, new, ["id"], "day")) == rows_of(new)
+    assert rows_of(incremental_upsert(table((1, None)), new, ["id"], "day")) == rows_of(table((1, None)))
+
+
+def test_joins_totals_and_sentences(spark):
+    people = spark.createDataFrame([(1, "Ada"), (2, "Ben")], "person int, name string")
+    orders = spark.createDataFrame([(1, 10), (1, 11), (3, 12)], "person int, ordered int")
+    paid = spark.createDataFrame([(10, 5), (10, 6), (11, None)], "ordered int, amount int")
+    joined = left_join_chain(people, [(orders, "person"), (paid, "ordered")])
+    assert joined.count() == 4
+    assert {tuple(r) for r in entity_totals(joined, ["name"], "ordered", "amount", "n", "total").collect()} == {("Ada", 3, 11), ("Ben", 0, None)}
+    assert {r.n for r in entity_totals(joined, ["name"], "ordered", "amount", "n", "total", distinct=True).collect()} == {2, 0}
+    lists = spark.createDataFrame([(1, ["x", "y"]), (2, []), (3, None)], "id int, items array<string>")
+    found = expand_and_format(lists, "items", ["id"], "place", "text", ["item ", F.col("e")])
+    assert [tuple(r) for r in found.sort("place").collect()] == [(1, 0, "item x"), (1, 1, "item y")]
+
+
+def test_null_rows_and_new_rows_are_counted(spark):
+    days = spark.createDataFrame([(1,), (2,), (None,)], "day int")
+    assert check_not_null(days, "day").count() == 1
+    assert [count_new_rows(days, "day", mark) for mark in (1, 2, None)] == [(1, "process"), (0, "skip"), (0, "skip")]

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sluice.operators.quality import has_rows
 from sluice.plans import jobs, pipelines, series
 from sluice.schemas import MONTHLY_MART, RAW_ORDERS
 from sluice.sources.seeds import load_seed
@@ -35,6 +36,28 @@ def test_versions_ignore_uncommitted_folders(spark, tmp_path):
     assert path.endswith("v00000003") and wh.read("marts", "m").count() == 5
 
 
+def test_a_version_that_breaks_a_requirement_is_not_committed(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rules = {"has rows": has_rows(), "days are known": F.count_if(F.col("id").isNull()) == 0}
+    wh.write_version(spark.range(3), "marts", "days", require=rules)
+    for rows, broken in ((spark.range(0), "has rows"), (spark.range(9).where("id < 0"), "has rows"), (spark.sql("select cast(null as bigint) as id"), "days are known")):
+        with pytest.raises(ValueError, match=broken):
+            wh.write_version(rows, "marts", "days", require=rules)
+    assert wh.read("marts", "days").count() == 3
+    wh.write_version(spark.range(4), "marts", "days", require=rules)
+    assert wh.read("marts", "days").count() == 4
+
+
+def test_an_empty_seed_stops_a_strict_build(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    seeds = {name: f"{data_dir('sf0.001')}/{name}.parquet" for name in pipelines.SEED_SCHEMAS}
+    empty = f"{tmp_path}/no_orders"
+    spark.read.parquet(seeds["raw_orders"]).limit(0).write.parquet(empty)
+    with pytest.raises(ValueError, match="raw.raw_orders is not written.*has rows"):
+        pipelines.build_shop(wh, seeds | {"raw_orders": empty}, format="parquet", on_failure="raise")
+    assert wh.read("raw", "raw_orders") is None and wh.read("marts", "dim_customers") is None
+
+
 def test_publish_model_view_and_table(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     publish_model(spark.range(4), "four_rows")
