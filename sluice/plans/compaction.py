@@ -16,12 +16,24 @@ from pyspark.sql import functions as F
 from sluice.functions import parse_date, parse_numeric
 from sluice.operators.relational import dedup_latest
 from sluice.plans.publish import publish_files
-from sluice.plans.series import STAGED_COLUMNS, stage_series
+from sluice.plans.series import SERIES_ID, STAGED_COLUMNS, latest_row_first, typed_series
 from sluice.schemas import FEEDS, RAW_SERIES, SERIES_KEY, raw_table_name
 from sluice.sources.warehouse import Warehouse
 
 _NAMES = ["product_name", "area_name", "process_name", "series_description", "units"]
 
+#: An observation's key, and the year of its period.
+_KEY = [*SERIES_KEY, "year"]
+
+
+def _weeks_together(rows: DataFrame) -> DataFrame:
+    """All loads of an observation in one task, dealt out once for every window over ``_KEY``.
+
+    Rows are sorted before they are dealt out, and a year of a series stays together, so that
+    repeated texts are next to each other and compress well. A task never gets more than the loads of some years of series.
+    """
+    return rows.withColumn("year", F.substring("period", 1, 4)).sortWithinPartitions(*SERIES_KEY).repartition(*SERIES_ID, "year")
+
 
 def informative_rows(raw: DataFrame) -> DataFrame:
     """The raw rows, unchanged, that first deliver an observation or change what its preceding load said.
@@ -32,20 +44,24 @@ def informative_rows(raw: DataFrame) -> DataFrame:
     Text that staging can't parse fails the query.
     """
     typed = raw.select(*RAW_SERIES.names, parse_numeric("value").alias("number"), parse_date("period").alias("day"))
+    by_load = Window.partitionBy(*_KEY).orderBy(F.col("loaded_at").asc_nulls_last())
     # The parsed day is the same for all rows of an observation; as part of the order it is parsed for each of them.
-    best = dedup_latest(typed, [*SERIES_KEY, "loaded_at"], [F.col(c).desc_nulls_last() for c in ["number", *_NAMES, "value", "day"]])
+    best_first = Window.partitionBy(*_KEY).orderBy(
+        F.col("loaded_at").asc_nulls_last(), *(F.col(c).desc_nulls_last() for c in ["number", *_NAMES, "value", "day"]))
+    preceding = F.lag(F.struct("loaded_at")).over(best_first)
+    best = (_weeks_together(typed).withColumn("preceding", preceding)
+            .where(F.col("preceding").isNull() | ~F.col("preceding").eqNullSafe(F.struct("loaded_at"))))
     said = F.struct("number", *_NAMES)
-    before = F.lag(said).over(Window.partitionBy(*SERIES_KEY).orderBy(F.col("loaded_at").asc_nulls_last()))
-    kept = best.withColumn("said", said).withColumn("before", before).where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("said")))
+    kept = best.withColumn("said", said).withColumn("before", F.lag(said).over(by_load)).where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("said")))
     return kept.select(*RAW_SERIES.names)
 
 
 def staging_differs(old: DataFrame, new: DataFrame) -> bool:
     """Whether two raw tables stage to different rows, load times aside."""
-    columns = [c for c in STAGED_COLUMNS if c != "loaded_at"]
-    both = (stage_series(old).select(*columns, F.lit(1).alias("side"))
-            .unionByName(stage_series(new).select(*columns, F.lit(-1).alias("side"))))
-    return not both.groupBy(*columns).agg(F.sum("side").alias("excess")).where("excess <> 0").isEmpty()
+    both = typed_series(old).withColumn("side", F.lit(1)).unionByName(typed_series(new).withColumn("side", F.lit(-1)))
+    staged = dedup_latest(_weeks_together(both), [*_KEY, "side"], latest_row_first())
+    columns = [c for c in STAGED_COLUMNS if c != "loaded_at" and c not in _KEY]
+    return not staged.groupBy(*_KEY, *columns).agg(F.sum("side").alias("excess")).where("excess <> 0").isEmpty()
 
 
 def compact_raw_series(wh: Warehouse, raws: Mapping[str, DataFrame]) -> DataFrame:
