@@ -60,7 +60,7 @@ def _touched_months(wh: Warehouse, feed: str, reader: str) -> tuple[set[str], se
 
 def in_months(month: Column, months: Collection) -> Column:
     """Whether a month is one of the given ones, of which None stands for no month."""
-    return F.coalesce(month.isin([m for m in months if m is not None]), F.lit(None in months))
+    return F.when(month.isNull(), None in months).otherwise(month.isin([m for m in months if m is not None]))
 
 
 def raw_rows_of_months(raw: DataFrame, months: Collection) -> DataFrame:
@@ -85,16 +85,14 @@ def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
     raw = wh.read_log("raw", raw_table_name(feed), RAW_SERIES)
     if raw is None:
         raw = wh.spark.createDataFrame([], RAW_SERIES)
-    staged = series.stage_series(raw)
-    schema = staged.schema
+    schema = series.stage_series(raw).schema
     if full or not wh.batches("audit", f"{raw_table_name(feed)}_seen_by_staging"):
         new, months = wh.batches("raw", raw_table_name(feed)), None
     else:
         new, months = _touched_months(wh, feed, "staging")
-        staged = series.stage_series(raw_rows_of_months(raw, months))
+        raw = raw_rows_of_months(raw, months)
     if new:
-        # Gathered by month, so that each gets few files; Spark splits a month that is too large for one task.
-        wh.replace_parts(staged.withColumn("month", month_start("period_date")).hint("rebalance", "month"), "staging", model, "month")
+        wh.replace_parts(series.stage_by_month(raw), "staging", model, "month")
         wh.mark_seen(raw_table_name(feed), "staging", new)
     stored = wh.read_parts("staging", model, schema)
     return publish_model(wh.spark.createDataFrame([], schema) if stored is None else stored, model)

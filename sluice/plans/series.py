@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions import is_decimal_text, is_iso_date, parse_date, parse_numeric
+from sluice.functions import is_decimal_text, is_iso_date, month_start, parse_date, parse_numeric
 from sluice.operators.incremental import upsert_by_key
 from sluice.operators.relational import dedup_latest, exclude_like, newest_page, period_sum
 from sluice.schemas import SERIES_KEY, staged_model_name
@@ -27,6 +27,11 @@ STAGED_KEY = ["period_date", "duoarea", "product", "process", "series"]
 
 MART_KEY = ["month", "product_name", "units"]
 
+SERIES_ID = ["duoarea", "product", "process", "series"]
+
+#: Tasks that stage the rows of one month.
+MONTH_TASKS = 4
+
 # Staged rows carrying these product names are pre-aggregated totals.
 TOTAL_ROWS_PATTERN = "%Total%"
 
@@ -45,6 +50,17 @@ def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFra
     return dedup_latest(typed_series(raw, precision, scale), SERIES_KEY, latest_row_first()).select(*STAGED_COLUMNS)
 
 
+def stage_by_month(raw: DataFrame) -> DataFrame:
+    """The rows of ``stage_series`` with their ``month``, dealt out and sorted so that a table partitioned by month can be written from them.
+
+    An observation lies in one month, so the rows are dealt out once for both the dedup and
+    the write. A month goes to at most ``MONTH_TASKS`` tasks, which bounds its files.
+    """
+    rows = typed_series(raw).withColumn("month", month_start("period_date")).withColumn("part", F.pmod(F.hash(*SERIES_ID), F.lit(MONTH_TASKS)))
+    near = rows.sortWithinPartitions("month", *SERIES_KEY).repartition("month", "part")
+    return dedup_latest(near, ["month", "part", *SERIES_KEY], latest_row_first()).select(*STAGED_COLUMNS, "month")
+
+
 def typed_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFrame:
     """Raw series rows with ``period_date`` and a decimal ``value``; malformed text fails the query."""
     return raw.select(
@@ -96,9 +112,6 @@ def series_revisions(raws: Mapping[str, DataFrame], precision: int = 28, scale:
     return out
 
 
-SERIES_ID = ["duoarea", "product", "process", "series"]
-
-
 def series_week_coverage(raws: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and series, which weeks between its first and last load are missing.
 

@@ -257,6 +257,17 @@ def test_a_month_without_rows_is_empty_in_the_mart(spark, tmp_path):
     assert [r.product_name for r in pipelines.read_monthly_mart(wh).collect()] == ["B"]
 
 
+def test_restage_takes_over_a_batch_without_any_month(spark, tmp_path):
+    from sluice.schemas import RAW_SERIES
+    # Made-up rows, the second of them without a period.
+    wh = Warehouse(spark, str(tmp_path))
+    raw = _raw_rows([("2024-01-05", "R1", "1", _LOADS[0]), (None, "R1", "1", _LOADS[0])])
+    for row in raw:
+        wh.append(spark.createDataFrame([row], RAW_SERIES), "raw", "raw_petroleum_consumption")
+        pipelines.restage_series(wh, "consumption")
+    assert staged_rows(wh) == rows_of(series.stage_series(spark.createDataFrame(raw, RAW_SERIES)))
+
+
 _PERIODS = ["2024-01-05", "2024-01-26", "2024-02-02", "2024-03-29", None]
 _LOADS = [dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 8), None]
 
