@@ -30,9 +30,11 @@ def _weeks_together(rows: DataFrame) -> DataFrame:
     """All loads of an observation in one task, dealt out once for every window over ``_KEY``.
 
     Rows are sorted before they are dealt out, and a year of a series stays together, so that
-    repeated texts are next to each other and compress well. A task never gets more than the loads of some years of series.
+    repeated texts are next to each other and compress well. The number of tasks is given, because Spark would merge
+    tasks by their compressed size, and their rows would no longer fit in memory.
     """
-    return rows.withColumn("year", F.substring("period", 1, 4)).sortWithinPartitions(*SERIES_KEY).repartition(*SERIES_ID, "year")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("year", F.substring("period", 1, 4)).sortWithinPartitions(*SERIES_KEY).repartition(tasks, *SERIES_ID, "year")
 
 
 def informative_rows(raw: DataFrame) -> DataFrame:
