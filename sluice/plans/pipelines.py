@@ -85,7 +85,7 @@ def restage_series(wh: Warehouse, feed: str, full: bool = False) -> DataFrame:
     raw = wh.read_log("raw", raw_table_name(feed), RAW_SERIES)
     if raw is None:
         raw = wh.spark.createDataFrame([], RAW_SERIES)
-    schema = series.stage_series(raw).schema
+    schema = series.typed_series(raw).select(*series.STAGED_COLUMNS).schema
     if full or not wh.batches("audit", f"{raw_table_name(feed)}_seen_by_staging"):
         new, months = wh.batches("raw", raw_table_name(feed)), None
     else:

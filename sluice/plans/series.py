@@ -12,9 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import is_decimal_text, is_iso_date, month_start, parse_date, parse_numeric
-from sluice.operators.incremental import upsert_by_key
+from sluice.operators.incremental import key_match, upsert_by_key
 from sluice.operators.relational import dedup_latest, exclude_like, newest_page, period_sum
 from sluice.schemas import SERIES_KEY, staged_model_name
 
@@ -29,6 +30,15 @@ MART_KEY = ["month", "product_name", "units"]
 
 SERIES_ID = ["duoarea", "product", "process", "series"]
 
+#: The texts that a series repeats in every week. The first five, after its latest load and value, decide between rows.
+SERIES_TEXTS = ["product_name", "area_name", "process_name", "series_description", "units", *SERIES_ID]
+
+#: Up to so many different rows of such texts (some 20 MB) are broadcast.
+BROADCAST_TEXTS = 50_000
+
+#: Fewer rows than these are sorted in memory with all their texts.
+MANY_ROWS = 1_000_000
+
 #: Tasks that stage the rows of one month.
 MONTH_TASKS = 4
 
@@ -36,7 +46,7 @@ MONTH_TASKS = 4
 TOTAL_ROWS_PATTERN = "%Total%"
 
 
-def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFrame:
+def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6, survey_texts: bool = True) -> DataFrame:
     """Typed, deduplicated series: the latest loaded row per observation key.
 
     The key is the raw text of (period, duoarea, product, process, series); a
@@ -46,8 +56,13 @@ def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFra
     name, process name, description and units, NULL lowest. Malformed period
     or value text fails the query (ANSI casts), because typing happens before
     the dedup decides anything.
+
+    The call reads the texts of the series at once, to move less in a large query (see
+    ``number_texts``). Without ``survey_texts`` it reads nothing, which suits a view that may never be queried.
     """
-    return dedup_latest(typed_series(raw, precision, scale), SERIES_KEY, latest_row_first()).select(*STAGED_COLUMNS)
+    typed = typed_series(raw, precision, scale)
+    rows, texts = number_texts(typed) if survey_texts else (typed, None)
+    return restore_texts(dedup_latest(rows, *_observation(texts)), texts).select(*STAGED_COLUMNS)
 
 
 def stage_by_month(raw: DataFrame) -> DataFrame:
@@ -56,9 +71,47 @@ def stage_by_month(raw: DataFrame) -> DataFrame:
     An observation lies in one month, so the rows are dealt out once for both the dedup and
     the write. A month goes to at most ``MONTH_TASKS`` tasks, which bounds its files.
     """
-    rows = typed_series(raw).withColumn("month", month_start("period_date")).withColumn("part", F.pmod(F.hash(*SERIES_ID), F.lit(MONTH_TASKS)))
-    near = rows.sortWithinPartitions("month", *SERIES_KEY).repartition("month", "part")
-    return dedup_latest(near, ["month", "part", *SERIES_KEY], latest_row_first()).select(*STAGED_COLUMNS, "month")
+    rows, texts = number_texts(typed_series(raw))
+    key, order = _observation(texts)
+    part = F.pmod(F.hash(*(c for c in key if c != "period")), F.lit(MONTH_TASKS))
+    rows = rows.withColumn("month", month_start("period_date")).withColumn("part", part)
+    near = rows.sortWithinPartitions("month", *key).repartition("month", "part")
+    return restore_texts(dedup_latest(near, ["month", "part", *key], order), texts).select(*STAGED_COLUMNS, "month")
+
+
+def number_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with two numbers in place of their series' texts, and the texts of each number.
+
+    The texts are most of a row, and a series has the same ones in nearly every week. Rows without
+    them are sorted in memory where whole rows would spill. ``series_number`` stands for the
+    series and ``text_number`` for all its texts, in the order in which staging prefers them. With more than
+    ``BROADCAST_TEXTS`` different texts, or fewer than ``MANY_ROWS`` rows, the rows stay as they are and
+    the second result is None.
+    """
+    texts = rows.select(*SERIES_TEXTS)
+    counts = texts.groupBy(*SERIES_TEXTS).agg(F.count(F.lit(1)).alias("n_rows")).limit(BROADCAST_TEXTS + 1).collect()
+    if len(counts) > BROADCAST_TEXTS or sum(r.n_rows for r in counts) < MANY_ROWS:
+        return rows, None
+    found = [tuple(r)[:-1] for r in counts]
+    found.sort(key=lambda r: [(text is not None, text or "") for text in r])
+    series_numbers: dict[tuple, int] = {}
+    numbered = [(*r, series_numbers.setdefault(r[-len(SERIES_ID):], len(series_numbers)), i) for i, r in enumerate(found)]
+    schema = T.StructType([*texts.schema.fields, *(T.StructField(c, T.IntegerType()) for c in ("series_number", "text_number"))])
+    numbers = F.broadcast(rows.sparkSession.createDataFrame(numbered, schema))
+    found_in = rows.join(numbers, key_match(rows, numbers, SERIES_TEXTS, null_safe=True))
+    return found_in.drop(*(side[c] for side in (rows, numbers) for c in SERIES_TEXTS)), numbers
+
+
+def restore_texts(rows: DataFrame, texts: DataFrame | None) -> DataFrame:
+    """Rows of ``number_texts`` with their texts again."""
+    return rows if texts is None else rows.join(texts.drop("series_number"), "text_number")
+
+
+def _observation(texts: DataFrame | None) -> tuple[list[str], list[Column]]:
+    """The key of an observation and the order of its rows, as ``number_texts`` left them."""
+    if texts is None:
+        return SERIES_KEY, latest_row_first()
+    return ["series_number", "period"], [*latest_row_first()[:2], F.col("text_number").desc()]
 
 
 def typed_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFrame:

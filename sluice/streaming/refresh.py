@@ -76,7 +76,7 @@ def refresh_staged_views(wh: Warehouse) -> None:
     for feed in FEEDS:
         raw = wh.read_log("raw", raw_table_name(feed), RAW_SERIES)
         if raw is not None:
-            publish_model(series.stage_series(raw), staged_model_name(feed))
+            publish_model(series.stage_series(raw, survey_texts=False), staged_model_name(feed))
 
 
 def apply_series_pages(wh: Warehouse, pages: DataFrame, batch_id: str | None = None) -> None:
