@@ -12,12 +12,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluice.functions import is_decimal_text, is_iso_date, month_start, parse_date, parse_numeric
-from sluice.operators.incremental import key_match, upsert_by_key
+from sluice.operators.incremental import upsert_by_key
 from sluice.operators.relational import dedup_latest, exclude_like, newest_page, period_sum
 from sluice.schemas import SERIES_KEY, staged_model_name
+from sluice.session import new_work_dir
 
 STAGED_COLUMNS = [
     "period_date", "duoarea", "area_name", "product", "product_name", "process",
@@ -36,6 +36,9 @@ SERIES_TEXTS = ["product_name", "area_name", "process_name", "series_description
 #: Up to so many different rows of such texts (some 20 MB) are broadcast.
 BROADCAST_TEXTS = 50_000
 
+#: Up to so many numbers of such texts (some 150 MB) are broadcast.
+BROADCAST_NUMBERS = 2_000_000
+
 #: Fewer rows than these are sorted in memory with all their texts.
 MANY_ROWS = 1_000_000
 
@@ -57,7 +60,7 @@ def stage_series(raw: DataFrame, precision: int = 28, scale: int = 6, survey_tex
     or value text fails the query (ANSI casts), because typing happens before
     the dedup decides anything.
 
-    The call reads the texts of the series at once, to move less in a large query (see
+    The call reads the texts of the series at once, and stores those of a large table, to move less in its query (see
     ``number_texts``). Without ``survey_texts`` it reads nothing, which suits a view that may never be queried.
     """
     typed = typed_series(raw, precision, scale)
@@ -69,12 +72,17 @@ def stage_by_month(raw: DataFrame) -> DataFrame:
     """The rows of ``stage_series`` with their ``month``, dealt out and sorted so that a table partitioned by month can be written from them.
 
     An observation lies in one month, so the rows are dealt out once for both the dedup and
-    the write. A month goes to at most ``MONTH_TASKS`` tasks, which bounds its files.
+    the write. With more than ``BROADCAST_TEXTS`` different texts, only the rows that the dedup keeps are dealt out by month.
+    A month goes to at most ``MONTH_TASKS`` tasks, which bounds its files.
     """
     rows, texts = number_texts(typed_series(raw))
     key, order = _observation(texts)
+    month = month_start("period_date")
+    if texts is not None and texts.count() > BROADCAST_TEXTS:
+        staged = restore_texts(dedup_latest(rows, key, order), texts).select(*STAGED_COLUMNS, month.alias("month"))
+        return staged.repartition("month", F.pmod(F.hash(*SERIES_ID), F.lit(MONTH_TASKS)))
     part = F.pmod(F.hash(*(c for c in key if c != "period")), F.lit(MONTH_TASKS))
-    rows = rows.withColumn("month", month_start("period_date")).withColumn("part", part)
+    rows = rows.withColumn("month", month).withColumn("part", part)
     near = rows.sortWithinPartitions("month", *key).repartition("month", "part")
     return restore_texts(dedup_latest(near, ["month", "part", *key], order), texts).select(*STAGED_COLUMNS, "month")
 
@@ -84,27 +92,33 @@ def number_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     The texts are most of a row, and a series has the same ones in nearly every week. Rows without
     them are sorted in memory where whole rows would spill. ``series_number`` stands for the
-    series and ``text_number`` for all its texts, in the order in which staging prefers them. With more than
-    ``BROADCAST_TEXTS`` different texts, or fewer than ``MANY_ROWS`` rows, the rows stay as they are and
-    the second result is None.
+    series and ``text_number`` for all its texts, in the order in which staging prefers those of one series. The
+    texts are stored in the shared work folder, so that their numbers stay the same. Fewer than
+    ``MANY_ROWS`` rows stay as they are, and the second result is None.
     """
-    texts = rows.select(*SERIES_TEXTS)
-    counts = texts.groupBy(*SERIES_TEXTS).agg(F.count(F.lit(1)).alias("n_rows")).limit(BROADCAST_TEXTS + 1).collect()
-    if len(counts) > BROADCAST_TEXTS or sum(r.n_rows for r in counts) < MANY_ROWS:
+    if rows.count() < MANY_ROWS:
+        return rows, None
+    # A hash leaves out NULLs, so it gets their places too.
+    text_hash = F.xxhash64(*SERIES_TEXTS, *(F.isnull(c) for c in SERIES_TEXTS))
+    near = rows.select(*SERIES_TEXTS).distinct().repartition(*SERIES_ID).sortWithinPartitions(*SERIES_ID, *SERIES_TEXTS)
+    numbered = near.select("*", F.monotonically_increasing_id().alias("text_number"), text_hash.alias("text_hash"))
+    numbered = numbered.withColumn("series_number", F.min("text_number").over(Window.partitionBy(*SERIES_ID)))
+    path = new_work_dir(rows.sparkSession, "series-texts")
+    numbered.write.parquet(path)
+    texts = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    n_texts, n_hashes = texts.agg(F.count(F.lit(1)), F.count_distinct("text_hash")).first()
+    if n_hashes < n_texts:
+        # Two texts share a hash, which would mix up their rows.
         return rows, None
-    found = [tuple(r)[:-1] for r in counts]
-    found.sort(key=lambda r: [(text is not None, text or "") for text in r])
-    series_numbers: dict[tuple, int] = {}
-    numbered = [(*r, series_numbers.setdefault(r[-len(SERIES_ID):], len(series_numbers)), i) for i, r in enumerate(found)]
-    schema = T.StructType([*texts.schema.fields, *(T.StructField(c, T.IntegerType()) for c in ("series_number", "text_number"))])
-    numbers = F.broadcast(rows.sparkSession.createDataFrame(numbered, schema))
-    found_in = rows.join(numbers, key_match(rows, numbers, SERIES_TEXTS, null_safe=True))
-    return found_in.drop(*(side[c] for side in (rows, numbers) for c in SERIES_TEXTS)), numbers
+    numbers = texts.select("text_hash", "series_number", "text_number")
+    found = rows.withColumn("text_hash", text_hash).join(F.broadcast(numbers) if n_texts <= BROADCAST_NUMBERS else numbers, "text_hash")
+    texts = texts.drop("text_hash", "series_number")
+    return found.drop("text_hash", *SERIES_TEXTS), F.broadcast(texts) if n_texts <= BROADCAST_TEXTS else texts
 
 
 def restore_texts(rows: DataFrame, texts: DataFrame | None) -> DataFrame:
     """Rows of ``number_texts`` with their texts again."""
-    return rows if texts is None else rows.join(texts.drop("series_number"), "text_number")
+    return rows if texts is None else rows.join(texts, "text_number")
 
 
 def _observation(texts: DataFrame | None) -> tuple[list[str], list[Column]]:
