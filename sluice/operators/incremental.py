@@ -93,8 +93,16 @@ def scd2_snapshot(history: DataFrame | None, source: DataFrame, key: str, update
     their versions. Output: the source columns, ``scd_id``, ``updated_at``,
     ``valid_from`` and ``valid_to``.
     """
-    batch = source.withColumn("__run", F.lit(0))
-    return scd2_fold(batch, "__run", key, updated_at, source.columns, list(tie_break), history=history)
+    return scd2_fold(source, None, key, updated_at, source.columns, list(tie_break), history=history)
+
+
+def _versions(rows: DataFrame, key: str, updated_at: str, columns: Sequence[str]) -> DataFrame:
+    """New versions of a type-2 history, from rows that have their ``valid_to``."""
+    return rows.select(*columns,
+                       scd_id(key, updated_at).alias("scd_id"),
+                       F.col(updated_at).alias("updated_at"),
+                       F.col(updated_at).alias("valid_from"),
+                       "valid_to")
 
 
 def fold_incremental_batches(batches: DataFrame, batch_col: str, key: str, watermark_col: str,
@@ -158,8 +166,8 @@ def _marks(batches: DataFrame, batch_col: str, watermark_col: str, target: DataF
     return per_batch.select(batch_col, mark.alias("mark"), F.lit(False).alias("first"))
 
 
-def scd2_fold(batches: DataFrame, batch_col: str, key: str, updated_at: str,
-              columns: Sequence[str], tie_break: Sequence[Column],
+def scd2_fold(batches: DataFrame, batch_col: str | None, key: str, updated_at: str,
+              columns: Sequence[str], tie_break: Sequence[Column | str],
               history: DataFrame | None = None) -> DataFrame:
     """Type-2 history with the timestamp strategy over a sequence of batches.
 
@@ -175,12 +183,21 @@ def scd2_fold(batches: DataFrame, batch_col: str, key: str, updated_at: str,
     beats every earlier one. After one row per key and batch, a key has at
     most one row per batch, which bounds each window partition by the number
     of batches, however hot the key.
+
+    Without ``batch_col`` all rows are one batch. On a first run that one row per key
+    is the history, so the rows are shuffled once.
     """
+    if batch_col is None and history is not None:
+        batches, batch_col = batches.withColumn("__run", F.lit(0)), "__run"
     clean = batches.where(F.col(key).isNotNull() & F.col(updated_at).isNotNull())
-    best = F.max(F.struct(F.col(updated_at).alias("__u"), *[c.alias(f"__t{i}") for i, c in enumerate(tie_break)],
-                          *[F.col(c).alias(c) for c in columns if c not in (key,)]))
-    per_batch = clean.groupBy(key, batch_col).agg(best.alias("__best"))
-    rows = per_batch.select(key, batch_col, *[F.col(f"__best.{c}").alias(c) for c in columns if c != key])
+    ties = [F.col(c) if isinstance(c, str) else c.alias(f"__t{i}") for i, c in enumerate(tie_break)]
+    compared = [key, updated_at, *(c for c in tie_break if isinstance(c, str))]
+    best = F.max(F.struct(F.col(updated_at), *ties, *[F.col(c) for c in columns if c not in compared]))
+    batch = [] if batch_col is None else [batch_col]
+    per_batch = clean.groupBy(key, *batch).agg(best.alias("__best"))
+    rows = per_batch.select(key, *batch, *[F.col(f"__best.{c}").alias(c) for c in columns if c != key])
+    if batch_col is None:
+        return _versions(rows.withColumn("valid_to", F.lit(None).cast(batches.schema[updated_at].dataType)), key, updated_at, columns)
     rows = rows.withColumn("__new", F.lit(True))
     closed = None
     if history is not None:
@@ -203,11 +220,7 @@ def scd2_fold(batches: DataFrame, batch_col: str, key: str, updated_at: str,
         fresh = versions.where(F.col("__new"))
     else:
         fresh = versions
-    out = fresh.select(*columns,
-                       scd_id(key, updated_at).alias("scd_id"),
-                       F.col(updated_at).alias("updated_at"),
-                       F.col(updated_at).alias("valid_from"),
-                       "valid_to")
+    out = _versions(fresh, key, updated_at, columns)
     if history is not None:
         out = closed.unionByName(reopened.select(*out.columns)).unionByName(out)
     return out

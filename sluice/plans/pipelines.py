@@ -208,7 +208,7 @@ def build_shop(wh: Warehouse, seeds: dict[str, str], format: str = "csv", on_fai
     if _stopped(report, on_failure):
         return RunResult(stored_report, report)
     dim = _shop_marts(wh, staged)
-    snapshot = shop.orders_snapshot(shop.single_batch(staged["stg_orders"]))
+    snapshot = shop.orders_snapshot(staged["stg_orders"], batch_col=None)
     publish_model(snapshot, "orders_snapshot", layer="snapshots", materialized="table", warehouse=wh)
     return RunResult(dim, report)
 

@@ -51,7 +51,7 @@ def publish_warehouse(wh: Warehouse, sources: Mapping[str, str]) -> list[tuple[s
     enriched = build("staging", "int_customer_orders", shop.int_customer_orders(orders, customers))
     build("marts", "dim_customers", shop.dim_customers(customers, enriched, payments))
     build("marts", "fct_orders", orders)
-    build("snapshots", "orders_snapshot", shop.orders_snapshot(shop.single_batch(orders)))
+    build("snapshots", "orders_snapshot", shop.orders_snapshot(orders, batch_col=None))
     return published
 
 

@@ -33,6 +33,9 @@ SERIES_ID = ["duoarea", "product", "process", "series"]
 #: The texts that a series repeats in every week. The first five, after its latest load and value, decide between rows.
 SERIES_TEXTS = ["product_name", "area_name", "process_name", "series_description", "units", *SERIES_ID]
 
+#: The columns of an observation's key that don't name its series.
+PERIOD_COLUMNS = ["period", "period_date", "odd_period"]
+
 #: Up to so many different rows of such texts (some 20 MB) are broadcast.
 BROADCAST_TEXTS = 50_000
 
@@ -81,7 +84,7 @@ def stage_by_month(raw: DataFrame) -> DataFrame:
     if texts is not None and texts.count() > BROADCAST_TEXTS:
         staged = restore_texts(dedup_latest(rows, key, order), texts).select(*STAGED_COLUMNS, month.alias("month"))
         return staged.repartition("month", F.pmod(F.hash(*SERIES_ID), F.lit(MONTH_TASKS)))
-    part = F.pmod(F.hash(*(c for c in key if c != "period")), F.lit(MONTH_TASKS))
+    part = F.pmod(F.hash(*(c for c in key if c not in PERIOD_COLUMNS)), F.lit(MONTH_TASKS))
     rows = rows.withColumn("month", month).withColumn("part", part)
     near = rows.sortWithinPartitions("month", *key).repartition("month", "part")
     return restore_texts(dedup_latest(near, ["month", "part", *key], order), texts).select(*STAGED_COLUMNS, "month")
@@ -93,7 +96,8 @@ def number_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     The texts are most of a row, and a series has the same ones in nearly every week. Rows without
     them are sorted in memory where whole rows would spill. ``series_number`` stands for the
     series and ``text_number`` for all its texts, in the order in which staging prefers those of one series. The
-    texts are stored in the shared work folder, so that their numbers stay the same. Fewer than
+    texts are stored in the shared work folder, so that their numbers stay the same. ``period_date`` also stands
+    for the period's text, which ``odd_period`` keeps only where it is written in another way. Fewer than
     ``MANY_ROWS`` rows stay as they are, and the second result is None.
     """
     if rows.count() < MANY_ROWS:
@@ -113,7 +117,9 @@ def number_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     numbers = texts.select("text_hash", "series_number", "text_number")
     found = rows.withColumn("text_hash", text_hash).join(F.broadcast(numbers) if n_texts <= BROADCAST_NUMBERS else numbers, "text_hash")
     texts = texts.drop("text_hash", "series_number")
-    return found.drop("text_hash", *SERIES_TEXTS), F.broadcast(texts) if n_texts <= BROADCAST_TEXTS else texts
+    odd_period = F.when(F.col("period") != F.col("period_date").cast("string"), F.col("period"))
+    found = found.withColumn("odd_period", odd_period).drop("text_hash", "period", *SERIES_TEXTS)
+    return found, F.broadcast(texts) if n_texts <= BROADCAST_TEXTS else texts
 
 
 def restore_texts(rows: DataFrame, texts: DataFrame | None) -> DataFrame:
@@ -125,7 +131,7 @@ def _observation(texts: DataFrame | None) -> tuple[list[str], list[Column]]:
     """The key of an observation and the order of its rows, as ``number_texts`` left them."""
     if texts is None:
         return SERIES_KEY, latest_row_first()
-    return ["series_number", "period"], [*latest_row_first()[:2], F.col("text_number").desc()]
+    return ["series_number", "period_date", "odd_period"], [*latest_row_first()[:2], F.col("text_number").desc()]
 
 
 def typed_series(raw: DataFrame, precision: int = 28, scale: int = 6) -> DataFrame:

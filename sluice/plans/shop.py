@@ -123,19 +123,15 @@ def fct_orders(batches: DataFrame, target: DataFrame | None = None,
 
 
 def orders_snapshot(batches: DataFrame, history: DataFrame | None = None,
-                    batch_col: str = "batch_date") -> DataFrame:
+                    batch_col: str | None = "batch_date") -> DataFrame:
     """Type-2 order history, versioned by ``order_date``.
 
     Within a batch an order's latest date wins, ties going to the greatest
-    status (NULL lowest); a status change alone makes no version.
+    status (NULL lowest); a status change alone makes no version. Without
+    ``batch_col`` all orders are one batch.
     """
     return scd2_fold(batches, batch_col, "order_id", "order_date", ORDER_COLUMNS,
-                     tie_break=[F.col("status"), F.col("customer_id")], history=history)
-
-
-def single_batch(orders: DataFrame, batch_col: str = "batch_date") -> DataFrame:
-    """Staged orders as one batch of the order feed."""
-    return orders.select(*ORDER_COLUMNS, F.lit(0).alias(batch_col))
+                     tie_break=["status", "customer_id"], history=history)
 
 
 def order_batches_as_staged(raw_batches: DataFrame) -> DataFrame:

@@ -167,3 +167,16 @@ SHOP_QUERIES = [
 def test_shop_jobs_match_sql(spark, job, sql):
     folder = data_dir("sf0.001")
     assert_same_as_sql(job(spark, folder), folder, sql)
+
+
+def test_a_first_history_of_one_batch_shuffles_its_orders_once(spark):
+    # Made-up orders: repeated ones, ties, and parts without a value.
+    orders = [(k, c, d, s) for k in (1, 2, None) for c in (1, None) for d in (D(2024, 1, 1), D(2024, 1, k or 3), None) for s in ("placed", "shipped", None)]
+    whole = shop.orders_snapshot(feed(spark, [(*o, 1) for o in orders]))
+    first = shop.orders_snapshot(spark.createDataFrame(orders, STG_ORDERS), batch_col=None)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert first.schema == whole.schema and rows_of(first) == rows_of(whole)
+    later = spark.createDataFrame([(1, 5, D(2024, 2, 1), "returned"), (7, 5, D(2024, 2, 1), None)], STG_ORDERS)
+    history = spark.createDataFrame(first.collect(), ORDERS_SNAPSHOT)
+    assert {(r.order_id, r.valid_to) for r in shop.orders_snapshot(later, history=history, batch_col=None).collect()} == {
+        (1, D(2024, 2, 1)), (1, None), (2, None), (7, None)}

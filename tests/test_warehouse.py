@@ -4,6 +4,7 @@ import datetime as dt
 import pathlib
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,12 @@ def test_versions_ignore_uncommitted_folders(spark, tmp_path):
     assert path.endswith("v00000003") and wh.read("marts", "m").count() == 5
 
 
+def test_versions_are_compressed_well(spark, tmp_path):
+    path = Warehouse(spark, str(tmp_path)).write_version(spark.range(3), "marts", "m")
+    files = list(pathlib.Path(path).glob("*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
+
+
 def test_a_version_that_breaks_a_requirement_is_not_committed(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     rules = {"has rows": has_rows(), "days are known": F.count_if(F.col("id").isNull()) == 0}
